@@ -50,6 +50,18 @@ def access_fields(line: Column) -> list[Column]:
     ]
 
 
+def parsed_once(df: DataFrame, keep: tuple[str, ...], fields: list[Column]) -> DataFrame:
+    """Project parsed fields so that later filters cannot re-run the parse.
+
+    Catalyst pushes a filter on a computed column below its projection by
+    substituting the expression, which would evaluate every regular
+    expression twice (once in the filter, once in the projection). Emitting
+    the fields through a one-row ``inline`` makes them the output of a
+    generator, which filters on them cannot be pushed beneath.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse CLF lines into ``access_log`` rows, one per input line.
 
@@ -58,7 +70,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str
     reports can count.
     """
     stripped = lines.select(*keep, clf.strip(F.col(value_col)).alias("_line"))
-    return stripped.select(*keep, *access_fields(F.col("_line")))
+    return parsed_once(stripped, keep, access_fields(F.col("_line")))
 
 
 def with_event_time(lines: DataFrame, value_col: str = "value", honor_offset: bool = False,
@@ -129,7 +141,7 @@ def parse_behavior_lines(judged: DataFrame, keep: tuple[str, ...] = ("partition"
     """Parse the valid rows of ``split_valid_lines`` into ``behavior_log`` rows."""
     fields = compat_behavior_fields if compat else behavior_fields
     valid = judged.filter(F.col("valid"))
-    return valid.select(*keep, *fields(F.col("line")))
+    return parsed_once(valid, keep, fields(F.col("line")))
 
 
 def parse_behavior_log(records: DataFrame, value_col: str = "value",

@@ -16,14 +16,14 @@ from loglens.functions.labels import endwindow, millis_range
 from loglens.operators import quality, report, windows
 from loglens.operators.parse import eligible_lines, parse_access_log
 from loglens.session import configure
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, spread
 
 KEY = ("file_path", "line_no")
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return eligible_lines(read_table(spark, root, "access_lines"))
+    return spread(eligible_lines(read_table(spark, root, "access_lines")))
 
 
 def access_log(spark: SparkSession, root: str, keep: tuple[str, ...] = KEY) -> DataFrame:

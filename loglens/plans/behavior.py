@@ -15,7 +15,7 @@ from loglens.operators import geo, messages, ranking, series, windows
 from loglens.operators.lateness import late_row_audit as audit_late_rows
 from loglens.operators.parse import parse_behavior_lines, split_valid_lines
 from loglens.session import configure
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, spread
 from loglens.sources.topics import decode_lines
 
 KEY = ("partition", "offset")
@@ -23,7 +23,7 @@ KEY = ("partition", "offset")
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, root, "behavior_records")
+    return spread(read_table(spark, root, "behavior_records"))
 
 
 def behavior_log(spark: SparkSession, root: str, keep: tuple[str, ...] = KEY, compat: bool = False) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import messages
 from loglens.session import configure
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, spread
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, root, "metric_feed")
+    return spread(read_table(spark, root, "metric_feed"))
 
 
 def metric_feed_json_read(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from loglens.session import configure
 from loglens.sources.legacy import legacy_log_ingest as ingest_lines
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, spread
 
 
 def legacy_log_ingest(spark: SparkSession, root: str, charset: str = "GB2312") -> DataFrame:
     configure(spark)
-    return ingest_lines(read_table(spark, root, "legacy_lines"), charset)
+    return ingest_lines(spread(read_table(spark, root, "legacy_lines")), charset)
 
 
 def write_legacy_ingest(result: DataFrame, out: str) -> tuple[str, str]:
