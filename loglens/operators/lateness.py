@@ -1,10 +1,12 @@
 """Audit which records a watermark would have dropped.
 
 The watermark seen by a record is the largest event time of all records that
-arrived strictly before it, minus the allowed delay. That is a running maximum
-in arrival order. Rather than one unpartitioned window over the whole log, it
-is computed in two levels: a running maximum inside each arrival-time chunk,
-and a prefix maximum over the (small) table of per-chunk maxima.
+arrived strictly before it, minus the allowed delay: a running maximum in
+arrival order. Rather than one unpartitioned window over the whole log, the
+records are range-partitioned on arrival order into chunks of equal size
+(range partitioning samples the keys, so a burst of arrivals is split like any
+other stretch). Each chunk computes its own running maximum, and a prefix
+maximum over the small table of per-chunk maxima carries the earlier chunks in.
 """
 
 from __future__ import annotations
@@ -19,14 +21,17 @@ ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
 
 def late_row_audit(log: DataFrame, delay: str = "60 seconds", size: str = "1 minute",
-                   chunk: str = "hour") -> DataFrame:
+                   chunks: int | None = None) -> DataFrame:
     """Records whose watermark is at or after the end of their event-time window.
 
     ``log`` needs the record ``timestamp``, ``partition``, ``offset`` and the
-    parsed ``event_time``.
+    parsed ``event_time``. ``chunks`` defaults to the shuffle partition count.
     """
-    rows = timed(log).select(*ARRIVAL_ORDER, "event_time").withColumn(
-        "_chunk", F.date_trunc(chunk, F.col("timestamp")))
+    spark = log.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = (timed(log).select(*ARRIVAL_ORDER, "event_time")
+            .repartitionByRange(n, *ARRIVAL_ORDER)
+            .withColumn("_chunk", F.spark_partition_id()))
 
     chunk_max = rows.groupBy("_chunk").agg(F.max("event_time").alias("_chunk_max"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -35,7 +40,8 @@ def late_row_audit(log: DataFrame, delay: str = "60 seconds", size: str = "1 min
     in_chunk = (Window.partitionBy("_chunk").orderBy(*ARRIVAL_ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))
     running = rows.withColumn("_before_in_chunk", F.max("event_time").over(in_chunk))
-    joined = running.join(carried, "_chunk")
+    # At most ``n`` rows, one per chunk: a proven bound for broadcasting.
+    joined = running.join(F.broadcast(carried), "_chunk")
     highest = F.greatest(F.col("_before_chunk"), F.col("_before_in_chunk"))
     watermark = highest - F.expr(f"INTERVAL {delay}")
     window_end = F.window("event_time", size).end

@@ -40,14 +40,19 @@ def eligible_lines(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
     return lines.filter(is_eligible_file(F.col(path_col)))
 
 
-def access_fields(line: Column) -> list[Column]:
-    return [
-        clf.host(line).alias("host"),
-        clf.event_time(line).alias("event_time"),
-        clf.path(line).alias("path"),
-        clf.status(line).alias("status"),
-        clf.content_size(line).alias("content_size"),
-    ]
+def access_field_map(line: Column) -> dict[str, Column]:
+    return {
+        "host": clf.host(line),
+        "event_time": clf.event_time(line),
+        "path": clf.path(line),
+        "status": clf.status(line),
+        "content_size": clf.content_size(line),
+    }
+
+
+def access_fields(line: Column, fields: tuple[str, ...] = ACCESS_FIELDS) -> list[Column]:
+    m = access_field_map(line)
+    return [m[name].alias(name) for name in fields]
 
 
 def parsed_once(df: DataFrame, keep: tuple[str, ...], fields: list[Column]) -> DataFrame:
@@ -57,20 +62,22 @@ def parsed_once(df: DataFrame, keep: tuple[str, ...], fields: list[Column]) -> D
     substituting the expression, which would evaluate every regular
     expression twice (once in the filter, once in the projection). Emitting
     the fields through a one-row ``inline`` makes them the output of a
-    generator, which filters on them cannot be pushed beneath.
+    generator, which filters on them cannot be pushed beneath. A generator's
+    fields are not pruned, so callers ask only for the fields they read.
     """
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
-def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse CLF lines into ``access_log`` rows, one per input line.
+def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),
+                     fields: tuple[str, ...] = ACCESS_FIELDS) -> DataFrame:
+    """Parse CLF lines into ``access_log`` rows (or the listed ``fields``), one per line.
 
     The line is stripped of surrounding white space first. Unparseable parts are
     NULL, so blank and junk lines survive as rows of NULLs that data-quality
     reports can count.
     """
     stripped = lines.select(*keep, clf.strip(F.col(value_col)).alias("_line"))
-    return parsed_once(stripped, keep, access_fields(F.col("_line")))
+    return parsed_once(stripped, keep, access_fields(F.col("_line"), fields))
 
 
 def with_event_time(lines: DataFrame, value_col: str = "value", honor_offset: bool = False,
@@ -114,40 +121,47 @@ def behavior_field_map(line: Column) -> dict[str, Column]:
     return fields
 
 
-def behavior_fields(line: Column) -> list[Column]:
-    fields = behavior_field_map(line)
-    return [fields[name].alias(name) for name in BEHAVIOR_FIELDS]
+def behavior_fields(line: Column, fields: tuple[str, ...] = BEHAVIOR_FIELDS) -> list[Column]:
+    m = behavior_field_map(line)
+    return [m[name].alias(name) for name in fields]
 
 
-def compat_behavior_fields(line: Column) -> list[Column]:
+def compat_behavior_field_map(line: Column) -> dict[str, Column]:
     """The old search-the-whole-line reading of the trailing fields."""
-    return [
-        clf.host(line).alias("host"),
-        clf.event_time(line).alias("event_time"),
-        clf.path(line).alias("path"),
-        clf.status(line).alias("status"),
-        clf.behavior_size(line).alias("content_size"),
-        clf.last_match(line, r"user_\d+").alias("user_id"),
-        clf.last_match(line, r"mid_\d+").alias("mid_id"),
-        clf.last_match(line, COMPAT_EVENTS).alias("user_event"),
-        clf.last_match(line, COMPAT_STATUSES).alias("device_status"),
-        clf.first_match(line, NON_LATIN_RUN).alias("province"),
-        F.nullif(F.regexp_extract(line, f"({NON_LATIN_RUN})$", 1), F.lit("")).alias("city"),
-    ]
+    return {
+        "host": clf.host(line),
+        "event_time": clf.event_time(line),
+        "path": clf.path(line),
+        "status": clf.status(line),
+        "content_size": clf.behavior_size(line),
+        "user_id": clf.last_match(line, r"user_\d+"),
+        "mid_id": clf.last_match(line, r"mid_\d+"),
+        "user_event": clf.last_match(line, COMPAT_EVENTS),
+        "device_status": clf.last_match(line, COMPAT_STATUSES),
+        "province": clf.first_match(line, NON_LATIN_RUN),
+        "city": F.nullif(F.regexp_extract(line, f"({NON_LATIN_RUN})$", 1), F.lit("")),
+    }
+
+
+def compat_behavior_fields(line: Column, fields: tuple[str, ...] = BEHAVIOR_FIELDS) -> list[Column]:
+    m = compat_behavior_field_map(line)
+    return [m[name].alias(name) for name in fields]
 
 
 def parse_behavior_lines(judged: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
-                         compat: bool = False) -> DataFrame:
-    """Parse the valid rows of ``split_valid_lines`` into ``behavior_log`` rows."""
-    fields = compat_behavior_fields if compat else behavior_fields
+                         compat: bool = False, fields: tuple[str, ...] = BEHAVIOR_FIELDS) -> DataFrame:
+    """Parse the valid rows of ``split_valid_lines`` into ``behavior_log`` rows
+    (or only the listed ``fields``)."""
+    build = compat_behavior_fields if compat else behavior_fields
     valid = judged.filter(F.col("valid"))
-    return parsed_once(valid, keep, fields(F.col("line")))
+    return parsed_once(valid, keep, build(F.col("line"), fields))
 
 
 def parse_behavior_log(records: DataFrame, value_col: str = "value",
-                       keep: tuple[str, ...] = ("partition", "offset"), compat: bool = False) -> DataFrame:
+                       keep: tuple[str, ...] = ("partition", "offset"), compat: bool = False,
+                       fields: tuple[str, ...] = BEHAVIOR_FIELDS) -> DataFrame:
     """Validate and parse behaviour records in one pass over the topic."""
-    return parse_behavior_lines(split_valid_lines(records, value_col, keep), keep, compat)
+    return parse_behavior_lines(split_valid_lines(records, value_col, keep), keep, compat, fields)
 
 
 def timed(log: DataFrame) -> DataFrame:

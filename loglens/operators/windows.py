@@ -162,11 +162,19 @@ def running_window_count(log: DataFrame, size: str = "1 minute",
                          keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Rows of the same window at or before each row's event time.
 
-    Rows with equal event times share a count (a RANGE frame), so the result
-    depends on event time only, never on arrival order.
+    Rows with equal event times share a count, so the result depends on event
+    time only, never on arrival order. Instead of one window-function
+    partition per time window (a burst minute would land in one task), rows
+    are first counted per (window, event time), the running sum is taken over
+    those few distinct times per window, and the sums are joined back to the
+    rows; a hot event time is then an ordinary skewed join key that adaptive
+    execution splits.
     """
     w = window_of(F.col("event_time"), size)
     rows = timed(log).select(*keep, w.start.alias("window_start"), w.end.alias("window_end"), "event_time")
+    per_time = rows.groupBy("window_start", "event_time").agg(F.count(F.lit(1)).alias("_n"))
     frame = (Window.partitionBy("window_start").orderBy("event_time")
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.withColumn("running_count", F.count(F.lit(1)).over(frame))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = per_time.select("window_start", "event_time", F.sum("_n").over(frame).alias("running_count"))
+    joined = rows.join(running, ["window_start", "event_time"])
+    return joined.select(*keep, "window_start", "window_end", "event_time", "running_count")

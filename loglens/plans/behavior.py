@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 from loglens.functions import clf
 from loglens.operators import geo, messages, ranking, series, windows
 from loglens.operators.lateness import late_row_audit as audit_late_rows
-from loglens.operators.parse import parse_behavior_lines, split_valid_lines
+from loglens.operators.parse import BEHAVIOR_FIELDS, parse_behavior_lines, split_valid_lines
 from loglens.session import configure
 from loglens.sources.tables import read_table, spread
 from loglens.sources.topics import decode_lines
 
 KEY = ("partition", "offset")
 
+# Fields each query reads; only these are parsed.
+STATUS = ("event_time", "device_status")
+EVENTS = ("event_time", "user_event")
+PROVINCE_DEVICES = ("event_time", "province", "mid_id")
+CITY_DEVICES = ("event_time", "city", "mid_id")
+FEED = ("event_time", "mid_id", "device_status", "province", "city")
+
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return spread(read_table(spark, root, "behavior_records"))
 
 
-def behavior_log(spark: SparkSession, root: str, keep: tuple[str, ...] = KEY, compat: bool = False) -> DataFrame:
+def behavior_log(spark: SparkSession, root: str, keep: tuple[str, ...] = KEY, compat: bool = False,
+                 fields: tuple[str, ...] = BEHAVIOR_FIELDS) -> DataFrame:
+    """Valid parsed records; ``fields`` limits parsing to the columns a query reads."""
     judged = split_valid_lines(records(spark, root), keep=keep)
-    return parse_behavior_lines(judged, keep=keep, compat=compat)
+    return parse_behavior_lines(judged, keep=keep, compat=compat, fields=fields)
 
 
 def topic_line_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -48,60 +57,60 @@ def behavior_log_parse_compat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_status_counts(spark: SparkSession, root: str, size: str = "1 day") -> DataFrame:
-    return windows.device_status_counts(behavior_log(spark, root, ()), size)
+    return windows.device_status_counts(behavior_log(spark, root, (), fields=STATUS), size)
 
 
 def user_event_counts(spark: SparkSession, root: str, size: str = "1 day") -> DataFrame:
-    return windows.user_event_counts(behavior_log(spark, root, ()), size)
+    return windows.user_event_counts(behavior_log(spark, root, (), fields=EVENTS), size)
 
 
 def user_event_counts_compat(spark: SparkSession, root: str, size: str = "1 day") -> DataFrame:
-    return windows.user_event_counts(behavior_log(spark, root, (), compat=True), size, compat=True)
+    return windows.user_event_counts(behavior_log(spark, root, (), compat=True, fields=EVENTS), size, compat=True)
 
 
 def user_event_share(spark: SparkSession, root: str, size: str = "1 day") -> DataFrame:
-    return windows.user_event_share(behavior_log(spark, root, ()), size)
+    return windows.user_event_share(behavior_log(spark, root, (), fields=EVENTS), size)
 
 
 def distinct_devices_by_region(spark: SparkSession, root: str, by: str = "province",
                                size: str = "1 hour") -> DataFrame:
-    return windows.distinct_devices_by_region(behavior_log(spark, root, ()), by, size)
+    return windows.distinct_devices_by_region(behavior_log(spark, root, (), fields=("event_time", by, "mid_id")), by, size)
 
 
 def approx_region_devices_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return windows.approx_region_devices(behavior_log(spark, root, ()), "province", "1 hour")
+    return windows.approx_region_devices(behavior_log(spark, root, (), fields=PROVINCE_DEVICES), "province", "1 hour")
 
 
 def order_window_counts(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
-    return windows.order_window_counts(behavior_log(spark, root, ()), size)
+    return windows.order_window_counts(behavior_log(spark, root, (), fields=EVENTS), size)
 
 
 def order_window_counts_compat(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
-    return windows.order_window_counts(behavior_log(spark, root, ()), size, compat=True)
+    return windows.order_window_counts(behavior_log(spark, root, (), fields=EVENTS), size, compat=True)
 
 
 def order_conversion(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
-    return windows.order_conversion(behavior_log(spark, root, ()), size)
+    return windows.order_conversion(behavior_log(spark, root, (), fields=EVENTS), size)
 
 
 def host_window_counts(spark: SparkSession, root: str, size: str = "1 hour") -> DataFrame:
-    return windows.host_window_counts(behavior_log(spark, root, ()), size)
+    return windows.host_window_counts(behavior_log(spark, root, (), fields=("event_time", "host")), size)
 
 
 def first_seen_devices(spark: SparkSession, root: str) -> DataFrame:
-    return windows.first_seen_devices(behavior_log(spark, root, ()))
+    return windows.first_seen_devices(behavior_log(spark, root, (), fields=("event_time", "mid_id")))
 
 
 def running_window_count(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
-    return windows.running_window_count(behavior_log(spark, root), size)
+    return windows.running_window_count(behavior_log(spark, root, fields=("event_time",)), size)
 
 
 def top_provinces_hourly(spark: SparkSession, root: str, n: int | None = 11, size: str = "1 hour") -> DataFrame:
-    return ranking.top_provinces(behavior_log(spark, root, ()), n, size)
+    return ranking.top_provinces(behavior_log(spark, root, (), fields=PROVINCE_DEVICES), n, size)
 
 
 def top_cities_hourly(spark: SparkSession, root: str, n: int | None = 8, size: str = "1 hour") -> DataFrame:
-    return ranking.top_cities(behavior_log(spark, root, ()), n, size)
+    return ranking.top_cities(behavior_log(spark, root, (), fields=CITY_DEVICES), n, size)
 
 
 def ratio_to_leader(spark: SparkSession, root: str) -> DataFrame:
@@ -109,11 +118,11 @@ def ratio_to_leader(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_device_events(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return ranking.recent_device_events(behavior_log(spark, root, ()), n)
+    return ranking.recent_device_events(behavior_log(spark, root, (), fields=FEED), n)
 
 
 def recent_alerts(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return ranking.recent_alerts(behavior_log(spark, root, ()), n)
+    return ranking.recent_alerts(behavior_log(spark, root, (), fields=FEED), n)
 
 
 def order_count_series(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
@@ -129,12 +138,12 @@ def series_peak(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
 
 
 def late_row_audit(spark: SparkSession, root: str, delay: str = "60 seconds", size: str = "1 minute") -> DataFrame:
-    log = behavior_log(spark, root, ("partition", "offset", "timestamp"))
+    log = behavior_log(spark, root, ("partition", "offset", "timestamp"), fields=("event_time",))
     return audit_late_rows(log, delay, size)
 
 
 def metric_messages(spark: SparkSession, root: str) -> DataFrame:
-    log = behavior_log(spark, root, ())
+    log = behavior_log(spark, root, (), fields=("event_time", "device_status", "user_event"))
     return messages.metric_feed(
         messages.device_count_messages(windows.device_status_counts(log)),
         messages.user_count_messages(windows.user_event_counts(log)),
@@ -147,13 +156,13 @@ def region_count_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def region_centroid_counts(spark: SparkSession, root: str) -> DataFrame:
     features = read_table(spark, root, "map_features")
-    return geo.region_centroid_counts(behavior_log(spark, root, ()), features)
+    return geo.region_centroid_counts(behavior_log(spark, root, (), fields=PROVINCE_DEVICES), features)
 
 
 def busiest_province_code(spark: SparkSession, root: str) -> int | None:
     """Level-1 region code of the province with the most behaviour rows."""
     regions = read_table(spark, root, "regions").filter(F.col("level") == 1)
-    counts = behavior_log(spark, root, ()).groupBy("province").count()
+    counts = behavior_log(spark, root, (), fields=("province",)).groupBy("province").count()
     joined = counts.join(regions.select("code", clf.strip(F.col("name")).alias("province")), "province")
     best = joined.orderBy(F.col("count").desc(), F.col("code").asc()).select("code").first()
     return None if best is None else int(best["code"])
@@ -164,4 +173,5 @@ def province_city_drilldown(spark: SparkSession, root: str, code: int | None = N
     if code is None:
         code = busiest_province_code(spark, root)
     regions = read_table(spark, root, "regions")
-    return geo.province_city_drilldown(behavior_log(spark, root, ()), regions, -1 if code is None else code)
+    log = behavior_log(spark, root, (), fields=("event_time", "province", "city", "mid_id"))
+    return geo.province_city_drilldown(log, regions, -1 if code is None else code)

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keep_together: str) -> DataFrame:
     """Spread a batch scan over all cores when its files yield fewer splits.
 
     Parsing log text is CPU-bound. A table written as one large row group
-    scans in a single task; a round-robin repartition of the (column-pruned)
-    raw rows lets every core parse. Large inputs already have at least one
-    split per core, and for them this is a no-op, so no shuffle is added.
+    scans in a single task; repartitioning the (column-pruned) raw rows lets
+    every core parse. ``keep_together`` names columns whose values should stay
+    in one task, such as the log file a line came from, which keeps a day's
+    lines together for day-partitioned output. Large inputs already have at
+    least one split per core, and for them this is a no-op, so no shuffle is
+    added.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keep_together) if keep_together else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -90,7 +90,8 @@ def start_dashboard(records: DataFrame, out: str, delay: str | None = "60 second
     quarantine = quarantine.trigger(processingTime="1 minute") if realtime else quarantine.trigger(availableNow=True)
     queries = [quarantine.start()]
 
-    log = with_lateness(parse_behavior_lines(judged, keep=()), delay)
+    fields = ("event_time", "device_status", "user_event", "province", "city", "mid_id")
+    log = with_lateness(parse_behavior_lines(judged, keep=(), fields=fields), delay)
     every = (lambda e: e) if realtime else (lambda e: None)
     ck = f"{out}/checkpoints"
     queries.append(emit_early(device_status_counts(log, "1 day"), f"{ck}/device_count",

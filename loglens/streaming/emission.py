@@ -23,7 +23,8 @@ from loglens.streaming.emit import emit_early, emit_on_close, emit_snapshots, wi
 
 
 def _log(records: DataFrame, delay: str | None) -> DataFrame:
-    return with_lateness(parse_behavior_log(records, keep=()), delay)
+    fields = ("event_time", "device_status", "user_event")
+    return with_lateness(parse_behavior_log(records, keep=(), fields=fields), delay)
 
 
 def start_running_updates(records: DataFrame, out: str, size: str = "1 hour", delay: str | None = "60 seconds",

@@ -63,7 +63,8 @@ def _table_writer(out: str, table: str):
 def start_metric_tables(records: DataFrame, out: str, delay: str | None = "60 seconds",
                         every: str | None = None) -> list[StreamingQuery]:
     """One streaming query per table, each with its own checkpoint."""
-    log = with_lateness(parse_behavior_log(records, keep=()), delay)
+    fields = ("event_time", "device_status", "user_event", "province", "city", "mid_id")
+    log = with_lateness(parse_behavior_log(records, keep=(), fields=fields), delay)
     ck = f"{out}/checkpoints"
     return [
         emit_early(device_status_counts(log), f"{ck}/t_device", _table_writer(out, "t_device"), every),

@@ -23,6 +23,7 @@ from loglens.operators.windows import order_conversion
 from loglens.sinks.batches import latest_per_key, read_batches, table_exists, write_batch
 from loglens.streaming.emit import emit_on_close, with_lateness
 
+ORDER_FIELDS = ("event_time", "user_event")
 HISTORY_COLUMNS = ("window_start", "window_end", "order_count", "follow_count", "order_prop")
 
 
@@ -59,7 +60,7 @@ def _on_closed_windows(out: str, n: int):
 
 def start_order_series(records: DataFrame, out: str, delay: str = "60 seconds", size: str = "1 minute",
                        n: int = 6, every: str | None = None) -> StreamingQuery:
-    log = with_lateness(parse_behavior_log(records, keep=()), delay)
+    log = with_lateness(parse_behavior_log(records, keep=(), fields=ORDER_FIELDS), delay)
     return emit_on_close(order_windows(log, size), f"{out}/checkpoints/order_series",
                          _on_closed_windows(out, n), every)
 
@@ -67,7 +68,7 @@ def start_order_series(records: DataFrame, out: str, delay: str = "60 seconds",
 def flush_open_windows(batch_records: DataFrame, out: str, size: str = "1 minute", n: int = 6) -> None:
     """Close the windows a finished bounded input left open, as one more batch."""
     spark = batch_records.sparkSession
-    windows = order_windows(parse_behavior_log(batch_records, keep=()), size)
+    windows = order_windows(parse_behavior_log(batch_records, keep=(), fields=ORDER_FIELDS), size)
     if table_exists(spark, f"{out}/history"):
         history = read_batches(spark, f"{out}/history")
         last = history.agg(F.max("window_end"), F.max("batch_id")).first()

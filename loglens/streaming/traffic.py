@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions import clf
-from loglens.operators.parse import access_fields, decode_records
+from loglens.operators.parse import access_fields, decode_records, parsed_once
 from loglens.operators.windows import traffic_counts
 from loglens.sinks.batches import latest_per_key, read_batches, snapshot_writer
 from loglens.streaming.emit import emit_early, with_lateness
@@ -21,7 +21,7 @@ from loglens.streaming.emit import emit_early, with_lateness
 def records_as_access_log(records: DataFrame) -> DataFrame:
     """Every topic record read as an access line (invalid lines included)."""
     line = clf.strip(clf.strip_end(decode_records(records)))
-    return records.select(line.alias("_line")).select(*access_fields(F.col("_line")))
+    return parsed_once(records.select(line.alias("_line")), (), access_fields(F.col("_line"), ("event_time", "status")))
 
 
 def start_traffic_windows(records: DataFrame, out: str, delay: str | None = "5 minutes",
