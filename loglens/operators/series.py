@@ -55,11 +55,13 @@ def trailing_series(rows: DataFrame, n: int, order_col: str = "window_end",
     return combined.filter(~F.col("_is_carry")).select(*rows.columns, "series")
 
 
-def order_count_series(order_counts: DataFrame, n: int = 6) -> DataFrame:
-    """Per window: ``HHmm`` labels, order counts and zeros of the trailing series, newest first."""
-    s = trailing_series(order_counts.select("window_end", "order_count"), n, value_cols=("order_count",))
+CONVERSION_VALUES = ("order_count", "follow_count", "order_prop")
+
+
+def count_series_columns(trailing: DataFrame) -> DataFrame:
+    """``dateList``, ``numList`` and ``numList2`` from a ``trailing_series`` result."""
     newest = F.reverse(F.col("series"))
-    return s.select(
+    return trailing.select(
         "window_end",
         F.transform(newest, lambda x: axis_label(x["window_end"])).alias("dateList"),
         F.transform(newest, lambda x: x["order_count"]).alias("numList"),
@@ -67,12 +69,10 @@ def order_count_series(order_counts: DataFrame, n: int = 6) -> DataFrame:
     )
 
 
-def conversion_series(conversion: DataFrame, n: int = 6) -> DataFrame:
-    """Per window: labels, orders, follows and order percentages of the trailing series."""
-    s = trailing_series(conversion.select("window_end", "order_count", "follow_count", "order_prop"), n,
-                        value_cols=("order_count", "follow_count", "order_prop"))
+def conversion_series_columns(trailing: DataFrame) -> DataFrame:
+    """``category``, ``barData``, ``lineData`` and ``rateData`` from a ``trailing_series`` result."""
     newest = F.reverse(F.col("series"))
-    return s.select(
+    return trailing.select(
         "window_end",
         F.transform(newest, lambda x: axis_label(x["window_end"])).alias("category"),
         F.transform(newest, lambda x: x["order_count"]).alias("barData"),
@@ -81,6 +81,18 @@ def conversion_series(conversion: DataFrame, n: int = 6) -> DataFrame:
     )
 
 
+def order_count_series(order_counts: DataFrame, n: int = 6) -> DataFrame:
+    """Per window: ``HHmm`` labels, order counts and zeros of the trailing series, newest first."""
+    return count_series_columns(
+        trailing_series(order_counts.select("window_end", "order_count"), n, value_cols=("order_count",)))
+
+
+def conversion_series(conversion: DataFrame, n: int = 6) -> DataFrame:
+    """Per window: labels, orders, follows and order percentages of the trailing series."""
+    return conversion_series_columns(
+        trailing_series(conversion.select("window_end", *CONVERSION_VALUES), n, value_cols=CONVERSION_VALUES))
+
+
 def series_peak(order_counts: DataFrame, n: int = 6) -> DataFrame:
     """Highest order count of each trailing series; ties go to the newest window."""
     s = trailing_series(order_counts.select("window_end", "order_count"), n, value_cols=("order_count",))

@@ -1,17 +1,18 @@
 """The batch access-log report job.
 
-Parse the log folder once and store the parsed rows as Parquet partitioned
-by day; every later step scans that table (pruned to the columns it needs)
-instead of re-running the regular expressions over raw text. Then profile
-NULLs before and after filling sizes, and replace the seven report tables.
+Parse the log folder once and store the parsed rows as Parquet; every later
+step scans that table (pruned to the columns it needs) instead of re-running
+the regular expressions over raw text, and the stored table cuts the lineage,
+so a lost executor costs a re-read, not a re-parse. Then profile NULLs before
+and after filling sizes, and replace the seven report tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglens.operators import quality, report
 from loglens.plans.access_logs import access_log
@@ -37,16 +38,21 @@ def run_access_report(spark: SparkSession, root: str, target: str) -> DataFrame:
     """
     staged = f"{target.rstrip('/')}/_parsed" if not target.startswith("jdbc:") else scratch_path(
         spark, "access_report", _digest(root), "_parsed")
-    parsed = access_log(spark, root, ()).withColumn("day", F.to_date("event_time"))
-    parsed.write.mode("overwrite").partitionBy("day").parquet(staged)
+    access_log(spark, root, ()).write.mode("overwrite").parquet(staged)
     log = spark.read.parquet(staged)
-
-    write_report(quality.null_profile(log.drop("day")), target, "null_profile")
     cleaned = quality.fill_content_size(log)
-    counts = []
-    for name, build in REPORTS.items():
-        write_report(build(cleaned), target, name)
-        counts.append((name, _stored_rows(spark, target, name)))
+    jobs = {"null_profile": quality.null_profile(log)}
+    jobs.update({name: build(cleaned) for name, build in REPORTS.items()})
+
+    def store(name: str) -> tuple[str, int]:
+        write_report(jobs[name], target, name)
+        return name, _stored_rows(spark, target, name)
+
+    # The report tables are small, independent jobs; submitting them together
+    # keeps the executors busy between their short stages.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        stored = dict(pool.map(store, list(jobs)))
+    counts = [(name, stored[name]) for name in REPORTS]
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 

@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch under ``path``; a rerun of ``batch_id`` replaces it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (),
+                aggregated: bool = False) -> None:
+    """Write one micro-batch under ``path``; a rerun of ``batch_id`` replaces it.
+
+    ``aggregated`` marks rows whose number is bounded by windows and keys
+    (metric results, messages) rather than by input volume; they are written
+    as one file per partition value instead of one per task.
+    """
+    if aggregated:
+        df = df.repartition(*partition_cols) if partition_cols else df.coalesce(1)
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols, "batch_id").parquet(path))
@@ -43,9 +51,9 @@ def latest_per_key(df: DataFrame, keys: list[str] | tuple[str, ...], order: str
 
 
 def snapshot_writer(path: str, partition_cols: tuple[str, ...] = ()):
-    """A ``foreachBatch`` function that stores every batch's rows with its id."""
+    """A ``foreachBatch`` function that stores every batch's metric rows with its id."""
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id, partition_cols)
+        write_batch(df, path, batch_id, partition_cols, aggregated=True)
     return write
 
 

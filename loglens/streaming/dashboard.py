@@ -42,7 +42,7 @@ class MessagePublisher:
         self.servers, self.topic = servers, topic
 
     def __call__(self, msgs: DataFrame, batch_id: int, key: str) -> None:
-        write_batch(msgs.drop("key"), f"{self.path}/key={key}", batch_id)
+        write_batch(msgs.drop("key"), f"{self.path}/key={key}", batch_id, aggregated=True)
         if self.servers:
             write_kafka(msgs, self.servers, self.topic)
 
@@ -57,7 +57,7 @@ def _ranking_publisher(counts_path: str, n: int, name: str, to_messages, key: st
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         write_batch(changed.withColumn("window_day", F.to_date("window_start")), counts_path, batch_id,
-                    ("window_day",))
+                    ("window_day",), aggregated=True)
         # Read the batch back from storage rather than evaluating the stateful
         # micro-batch plan a second time.
         if not table_exists(spark, counts_path):

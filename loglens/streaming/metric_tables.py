@@ -56,7 +56,7 @@ def layout(table: str, metric: DataFrame) -> DataFrame:
 
 def _table_writer(out: str, table: str):
     def on_batch(metric: DataFrame, batch_id: int) -> None:
-        write_batch(layout(table, metric), f"{out}/{table}", batch_id)
+        write_batch(layout(table, metric), f"{out}/{table}", batch_id, aggregated=True)
     return on_batch
 
 

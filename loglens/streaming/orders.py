@@ -44,16 +44,16 @@ def _publish_series(spark: SparkSession, out: str, batch_id: int, n: int) -> Non
     before = (history.filter((F.col("batch_id") != batch_id) & (F.col("window_end") < earliest))
               .orderBy(F.col("window_end").desc()).limit(max(n - 1, 0)))
     frame = new.unionByName(before).drop("batch_id")
-    counts = series.order_count_series(frame, n).join(new.select("window_end"), "window_end", "left_semi")
-    conv = series.conversion_series(frame, n).join(new.select("window_end"), "window_end", "left_semi")
-    msgs = messages.metric_feed(messages.order_series_messages(counts),
-                                messages.conversion_series_messages(conv))
-    write_batch(msgs, f"{out}/messages", batch_id, ("key",))
+    trailing = series.trailing_series(frame, n, value_cols=series.CONVERSION_VALUES)
+    trailing = trailing.join(new.select("window_end"), "window_end", "left_semi")
+    msgs = messages.metric_feed(messages.order_series_messages(series.count_series_columns(trailing)),
+                                messages.conversion_series_messages(series.conversion_series_columns(trailing)))
+    write_batch(msgs, f"{out}/messages", batch_id, ("key",), aggregated=True)
 
 
 def _on_closed_windows(out: str, n: int):
     def on_batch(closed: DataFrame, batch_id: int) -> None:
-        write_batch(closed, f"{out}/history", batch_id)
+        write_batch(closed, f"{out}/history", batch_id, aggregated=True)
         _publish_series(closed.sparkSession, out, batch_id, n)
     return on_batch
 
@@ -77,7 +77,7 @@ def flush_open_windows(batch_records: DataFrame, out: str, size: str = "1 minute
         batch_id = (last_batch or 0) + 1
     else:
         remaining, batch_id = windows, 0
-    write_batch(remaining, f"{out}/history", batch_id)
+    write_batch(remaining, f"{out}/history", batch_id, aggregated=True)
     _publish_series(spark, out, batch_id, n)
 
 
