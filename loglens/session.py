@@ -24,6 +24,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Settings for the streaming jobs, applied before a query first starts.
+
+    De-duplication state grows with distinct (window, region, device) keys, so
+    it is kept in RocksDB on local disk instead of the executor heap, with
+    changelog checkpointing so each batch uploads only its changes. A provider
+    the session already chose is left alone. Both settings are fixed in a
+    query's checkpoint when it first starts.
+    """
+    configure(spark)
+    if spark.conf.get(_STATE_PROVIDER_KEY, _DEFAULT_STATE_PROVIDER) == _DEFAULT_STATE_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

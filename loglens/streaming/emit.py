@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loglens.session import configure_streaming
+
 
 def with_lateness(stream: DataFrame, delay: str | None, column: str = "event_time") -> DataFrame:
     """Set the watermark; rows behind it whose window has closed are dropped."""
@@ -21,6 +23,7 @@ def with_lateness(stream: DataFrame, delay: str | None, column: str = "event_tim
 def start(metric: DataFrame, mode: str, checkpoint: str, batch_fn: Callable[[DataFrame, int], None],
           every: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start ``metric`` with one checkpoint; ``every`` None processes what is available and stops."""
+    configure_streaming(metric.sparkSession)
     writer = (metric.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(batch_fn))
     if name:
