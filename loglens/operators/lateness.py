@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loglens.operators.parse import timed
+from loglens.session import checkpoint_root
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -29,9 +30,14 @@ def late_row_audit(log: DataFrame, delay: str = "60 seconds", size: str = "1 min
     """
     spark = log.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    # Chunk ids come from the range partitioning; the four narrow columns are
+    # checkpointed so both uses below see the same chunks, and a lost executor
+    # re-reads them instead of re-parsing and re-sampling.
     rows = (timed(log).select(*ARRIVAL_ORDER, "event_time")
             .repartitionByRange(n, *ARRIVAL_ORDER)
-            .withColumn("_chunk", F.spark_partition_id()))
+            .withColumn("_chunk", F.spark_partition_id())
+            .checkpoint())
 
     chunk_max = rows.groupBy("_chunk").agg(F.max("event_time").alias("_chunk_max"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
