@@ -29,7 +29,7 @@ OVERVIEW = ("event_time", "host", "status", "content_size")
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return spread(eligible_lines(read_table(spark, root, "access_lines")))
+    return spread(eligible_lines(read_table(spark, root, "access_lines")), "file_path", "line_no")
 
 
 def access_log(spark: SparkSession, root: str, keep: tuple[str, ...] = KEY,

@@ -30,7 +30,7 @@ FEED = ("event_time", "mid_id", "device_status", "province", "city")
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return spread(read_table(spark, root, "behavior_records"))
+    return spread(read_table(spark, root, "behavior_records"), "partition", "offset")
 
 
 def behavior_log(spark: SparkSession, root: str, keep: tuple[str, ...] = KEY, compat: bool = False,

@@ -11,7 +11,7 @@ from loglens.sources.tables import read_table, spread
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return spread(read_table(spark, root, "metric_feed"))
+    return spread(read_table(spark, root, "metric_feed"), "partition", "offset")
 
 
 def metric_feed_json_read(spark: SparkSession, root: str) -> DataFrame:

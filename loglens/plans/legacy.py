@@ -12,7 +12,7 @@ from loglens.sources.tables import read_table, spread
 
 def legacy_log_ingest(spark: SparkSession, root: str, charset: str = "GB2312") -> DataFrame:
     configure(spark)
-    return ingest_lines(spread(read_table(spark, root, "legacy_lines")), charset)
+    return ingest_lines(spread(read_table(spark, root, "legacy_lines"), "file_path", "line_no"), charset)
 
 
 def write_legacy_ingest(result: DataFrame, out: str) -> tuple[str, str]:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame, *keep_together: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a batch scan over all cores when its files yield fewer splits.
 
     Parsing log text is CPU-bound. A table written as one large row group
-    scans in a single task; repartitioning the (column-pruned) raw rows lets
-    every core parse. ``keep_together`` names columns whose values should stay
-    in one task, such as the log file a line came from, which keeps a day's
-    lines together for day-partitioned output. Large inputs already have at
+    scans in a single task; hash-repartitioning the (column-pruned) raw rows
+    on their record key (``keys``, e.g. file and line number) lets every core
+    parse. A unique key spreads evenly and deterministically without the sort
+    a keyless round-robin repartition performs. Large inputs already have at
     least one split per core, and for them this is a no-op, so no shuffle is
     added.
     """
@@ -21,7 +21,7 @@ def spread(df: DataFrame, *keep_together: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keep_together) if keep_together else df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
