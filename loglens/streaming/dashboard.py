@@ -6,9 +6,8 @@ they change, and publish dashboard messages tagged with the batch id.
 
 Ranked lists need care on a stream: update mode delivers only the regions
 whose count changed, so ranking a micro-batch alone would be wrong. Each batch
-therefore stores its changed counts (partitioned by window day and batch id),
-re-reads the newest count of every region in the windows it touched, and ranks
-those windows again.
+therefore merges its changed counts into a table of current counts
+(partitioned by window day) and ranks the windows it touched again.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from loglens.operators import messages
 from loglens.operators.parse import parse_behavior_lines, split_valid_lines
 from loglens.operators.ranking import rank_regions
 from loglens.operators.windows import device_status_counts, user_event_counts
+from loglens.session import checkpoint_root
 from loglens.sinks.batches import latest_per_key, read_batches, table_exists, write_batch
 from loglens.sinks.topics import write_kafka
 from loglens.streaming.emit import emit_early, with_lateness
@@ -54,22 +54,41 @@ def _count_publisher(to_messages, key: str, publish: MessagePublisher):
 
 
 def _ranking_publisher(counts_path: str, n: int, name: str, to_messages, key: str, publish: MessagePublisher):
+    """Merge a batch's changed counts into the current counts and re-rank the
+    windows it touched.
+
+    ``<counts_path>/current`` holds the newest count of every (window, region),
+    partitioned by window day; each batch rewrites only the days it touched,
+    so a batch reads and writes at most a few days of windows x regions, not
+    the history of all batches. Update mode emits whole counts, so a changed
+    count simply replaces the stored one and a replayed batch merges to the
+    same result.
+    """
+    current_path = f"{counts_path}/current"
+
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        write_batch(changed.withColumn("window_day", F.to_date("window_start")), counts_path, batch_id,
-                    ("window_day",), aggregated=True)
-        # Read the batch back from storage rather than evaluating the stateful
-        # micro-batch plan a second time.
-        if not table_exists(spark, counts_path):
-            return
-        stored = read_batches(spark, counts_path)
-        mine = stored.filter(F.col("batch_id") == batch_id)
+        # Store the micro-batch once and read it back, rather than evaluating
+        # the stateful plan again for every use below.
+        batch_path = f"{counts_path}/changes/batch_id={batch_id}"
+        changed.withColumn("window_day", F.to_date("window_start")).coalesce(1).write.mode("overwrite").parquet(
+            batch_path)
+        mine = spark.read.parquet(batch_path)
         days = [r["window_day"] for r in mine.select("window_day").distinct().collect()]
         if not days:
             return
+        incoming = mine.withColumn("_newer", F.lit(1))
+        if table_exists(spark, current_path):
+            stored = (spark.read.parquet(current_path).filter(F.col("window_day").isin(days))
+                      .withColumn("_newer", F.lit(0)))
+            incoming = incoming.unionByName(stored)
+        merged = latest_per_key(incoming, ["window_start", "region"], order="_newer").drop("_newer")
+        checkpoint_root(spark)
+        merged = merged.checkpoint()
+        (merged.repartition("window_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_day").parquet(current_path))
         touched = mine.select("window_start").distinct()
-        stored = stored.filter(F.col("window_day").isin(days))
-        current = latest_per_key(stored.join(touched, "window_start", "left_semi"), ["window_start", "region"])
+        current = merged.join(touched, "window_start", "left_semi")
         publish(to_messages(rank_regions(current, n, name)), batch_id, key)
     return on_batch
 
