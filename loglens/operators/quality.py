@@ -14,7 +14,9 @@ def line_quality(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(value.isNull()).alias("null_lines"),
-        F.count_if(value.isNotNull() & ~value.rlike(r"[0-9]$")).alias("non_numeric_tail"),
+        # \z is the very end of the text; $ would also match before a final
+        # line terminator.
+        F.count_if(value.isNotNull() & ~value.rlike(r"[0-9]\z")).alias("non_numeric_tail"),
     )
 
 

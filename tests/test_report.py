@@ -113,3 +113,10 @@ def test_line_quality(spark, data_root):
     r = quality.line_quality(lines).first()
     tail_ok = pdf.value.dropna().str.contains(r"[0-9]$")
     assert (r.total_lines, r.null_lines, r.non_numeric_tail) == (len(pdf), pdf.value.isna().sum(), (~tail_ok).sum())
+
+
+def test_line_quality_counts_terminators(spark):
+    # Made-up lines: a trailing newline or blank means the line does not end in a digit.
+    lines = spark.createDataFrame([("a 1",), ("a 1\n",), ("a 1 ",), ("",), (None,)], "value string")
+    r = quality.line_quality(lines).first()
+    assert (r.total_lines, r.null_lines, r.non_numeric_tail) == (5, 1, 3)
