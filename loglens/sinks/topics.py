@@ -26,3 +26,14 @@ def write_kafka(messages: DataFrame, servers: str, topic: str | None = None) ->
     if topic is not None:
         writer = writer.option("topic", topic)
     writer.save()
+
+
+def preview(df: DataFrame, n: int = 20, checkpoint: str | None = None):
+    """Print the first rows of a batch result, or start a console stream."""
+    if not df.isStreaming:
+        df.show(n, truncate=False)
+        return None
+    writer = df.writeStream.format("console").option("numRows", n).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.outputMode("update").start()

@@ -25,6 +25,18 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str, starting_off
     return decode_lines(records)
 
 
+def read_kafka_json(spark: SparkSession, servers: str, topic: str, schema: str,
+                    starting_offsets: str = "latest", stream: bool = True) -> DataFrame:
+    """A JSON topic as a table of typed columns under a fixed ``schema``.
+
+    Older producers wrote numbers with leading zeros, which the reader accepts.
+    """
+    lines = read_kafka_lines(spark, servers, topic, starting_offsets, stream)
+    parsed = F.from_json("line", schema, {"allowNumericLeadingZeros": "true"})
+    return lines.select("partition", "offset", "timestamp", parsed.alias("message")).select(
+        "partition", "offset", "timestamp", "message.*")
+
+
 def read_landed_records(spark: SparkSession, path: str, schema, stream: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records landed as Parquet files below ``path``."""

@@ -20,3 +20,13 @@ def distinct_devices_stream(log: DataFrame, by: str = "province", size: str = "1
     counts = keyed.dropDuplicates(["w", "region", "mid_id"]).groupBy("w", "region").count()
     return counts.select(F.col("w.start").alias(WINDOW_COLS[0]), F.col("w.end").alias(WINDOW_COLS[1]),
                          "region", F.col("count").alias("device_count"))
+
+
+def first_seen_devices_stream(log: DataFrame) -> DataFrame:
+    """Earliest event time per device on a stream (update mode).
+
+    The state is one row per device and keeps the minimum, so the result does
+    not depend on arrival order; a device seen again never adds a row.
+    """
+    seen = log.filter(F.col("event_time").isNotNull() & F.col("mid_id").isNotNull())
+    return seen.groupBy("mid_id").agg(F.min("event_time").alias("first_seen"))

@@ -58,3 +58,20 @@ def test_log_folder_text_sources(spark, tmp_path):
     q.awaitTermination()
     streamed = spark.read.parquet(f"{out}/lines").select(F.col("value")).collect()
     assert sorted(r.value for r in streamed) == ["d1", "l1", "l2"]
+
+
+def test_encoded_log_files(spark, tmp_path):
+    from loglens.sources.legacy import legacy_log_ingest, read_encoded_logs
+    configure(spark)
+    # Made-up legacy log file: one GB2312 line, one UTF-8 line, a blank line, CRLF endings.
+    good = '192.0.2.1 - - [05/Mar/2024:09:04:01 +0800] "GET / HTTP/1.1" 200 100 mid_1 user_1 reg online 广东省 深圳市'
+    content = good.encode("gb2312") + b"\r\n" + "广东省".encode("utf-8") + b"\r\n\r\nlast"
+    (tmp_path / "gw").mkdir()
+    (tmp_path / "gw" / "behavior-20240305.log").write_bytes(content)
+    lines = read_encoded_logs(spark, str(tmp_path))
+    rows = {r.line_no: r for r in legacy_log_ingest(lines).collect()}
+    assert sorted(rows) == [1, 2, 3, 4]
+    assert rows[1].status == "valid" and rows[1].city == "深圳市"
+    assert rows[2].status == "undecodable"
+    assert rows[3].status == "rejected" and rows[3].line == ""
+    assert rows[4].line == "last"

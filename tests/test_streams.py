@@ -138,3 +138,16 @@ def test_merge_is_idempotent_and_order_free(spark, small):
     assert results[0] == results[1]
     names = lines.select(merge.file_name(F.col("file_path")).alias("n"), "line_no").distinct().count()
     assert len(results[0]) == names
+
+
+def test_first_seen_stream_equals_batch(spark, records):
+    from loglens.streaming.state import first_seen_devices_stream
+    run = _run(spark)
+    _land(records, f"{run}/in", 3)
+    log = parse_behavior_log(_stream(spark, f"{run}/in", records.schema, 1), keep=())
+    q = (first_seen_devices_stream(log).writeStream.outputMode("update").format("memory")
+         .queryName("first_seen_test").option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT mid_id, min(first_seen) AS first_seen FROM first_seen_test GROUP BY mid_id")
+    expected = windows.first_seen_devices(parse_behavior_log(records, keep=()))
+    assert _set(got, ["mid_id", "first_seen"]) == _set(expected, ["mid_id", "first_seen"])
