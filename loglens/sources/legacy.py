@@ -22,7 +22,7 @@ def decode_bytes(raw: Column, charset: str = "GB2312") -> Column:
     return F.when(~text.contains(REPLACEMENT_CHAR), text)
 
 
-def read_encoded_logs(spark, path: str, charset: str = "GB2312") -> DataFrame:
+def read_encoded_logs(spark, path: str) -> DataFrame:
     """Lines of legacy-encoded log files below ``path``: file_path, line_no, raw.
 
     Files are read whole as bytes (a rotated log file is bounded in size),
@@ -34,14 +34,12 @@ def read_encoded_logs(spark, path: str, charset: str = "GB2312") -> DataFrame:
              .select(F.col("path").alias("file_path"), "content"))
     # ISO-8859-1 maps every byte to one character and back, so splitting the
     # text splits the bytes without decoding them.
-    as_bytes = F.decode("content", "ISO-8859-1")
-    lines = files.select("file_path", F.posexplode(F.split(as_bytes, "\n")).alias("pos", "text"))
+    parts = files.select("file_path", F.split(F.decode("content", "ISO-8859-1"), r"\n").alias("parts"))
+    lines = parts.select("file_path", F.size("parts").alias("n"), F.posexplode("parts").alias("pos", "text"))
     # A final line feed ends the last line rather than starting an empty one.
-    last = F.max("pos").over(Window.partitionBy("file_path"))
-    return (lines.withColumn("_last", last)
-            .filter(~((F.col("pos") == F.col("_last")) & (F.col("text") == "")))
-            .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.encode("text", "ISO-8859-1").alias("raw")))
+    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("text") == "")
+    return lines.filter(~trailing).select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                                          F.encode("text", "ISO-8859-1").alias("raw"))
 
 
 def legacy_log_ingest(lines: DataFrame, charset: str = "GB2312", raw_col: str = "raw",
