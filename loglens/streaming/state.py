@@ -30,3 +30,16 @@ def first_seen_devices_stream(log: DataFrame) -> DataFrame:
     """
     seen = log.filter(F.col("event_time").isNotNull() & F.col("mid_id").isNotNull())
     return seen.groupBy("mid_id").agg(F.min("event_time").alias("first_seen"))
+
+
+def running_window_count_stream(log: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Running row count of each window on a stream.
+
+    Window functions are not available on streams; in update mode every
+    micro-batch re-emits the running total of each window it touched, and the
+    count restarts with every new window.
+    """
+    timed_rows = log.filter(F.col("event_time").isNotNull())
+    counts = timed_rows.groupBy(F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("running_count"))
+    return counts.select(F.col("w.start").alias(WINDOW_COLS[0]), F.col("w.end").alias(WINDOW_COLS[1]),
+                         "running_count")

@@ -151,3 +151,16 @@ def test_first_seen_stream_equals_batch(spark, records):
     got = spark.sql("SELECT mid_id, min(first_seen) AS first_seen FROM first_seen_test GROUP BY mid_id")
     expected = windows.first_seen_devices(parse_behavior_log(records, keep=()))
     assert _set(got, ["mid_id", "first_seen"]) == _set(expected, ["mid_id", "first_seen"])
+
+
+def test_running_count_stream_ends_at_window_totals(spark, records):
+    from loglens.streaming.state import running_window_count_stream
+    run = _run(spark)
+    _land(records, f"{run}/in", 2)
+    log = parse_behavior_log(_stream(spark, f"{run}/in", records.schema, 1), keep=())
+    q = (running_window_count_stream(log).writeStream.outputMode("update").format("memory")
+         .queryName("running_test").option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT window_start, max(running_count) AS n FROM running_test GROUP BY window_start")
+    expected = windows.order_window_counts(parse_behavior_log(records, keep=()), compat=True)
+    assert _set(got, ["window_start", "n"]) == _set(expected.withColumnRenamed("order_count", "n"), ["window_start", "n"])
