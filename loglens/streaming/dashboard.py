@@ -1,7 +1,7 @@
 """Live behaviour dashboard: device status, user events, top provinces and cities.
 
-Four streaming queries fan out from one parsed behaviour stream, each with its
-own checkpoint. They run in update mode, so open windows are re-emitted as
+Four streaming queries fan out from one parsed behaviour table (the topic is
+parsed once, see ``loglens.streaming.parsed``), each with its own checkpoint. They run in update mode, so open windows are re-emitted as
 they change, and publish dashboard messages tagged with the batch id.
 
 Ranked lists need care on a stream: update mode delivers only the regions
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import messages
-from loglens.operators.parse import parse_behavior_lines, split_valid_lines
 from loglens.operators.ranking import rank_regions
 from loglens.operators.windows import device_status_counts, user_event_counts
 from loglens.session import checkpoint_root
 from loglens.sinks.batches import latest_per_key, read_batches, table_exists, write_batch
 from loglens.sinks.topics import write_kafka
 from loglens.streaming.emit import emit_early, with_lateness
+from loglens.streaming.parsed import parsed_schema, read_parsed, start_parse_stage
 from loglens.streaming.state import distinct_devices_stream
 
 # Refresh intervals of the live panels.
@@ -96,34 +96,34 @@ def _ranking_publisher(counts_path: str, n: int, name: str, to_messages, key: st
 def start_dashboard(records: DataFrame, out: str, delay: str | None = "60 seconds",
                     top_provinces: int = 11, top_cities: int = 8, realtime: bool = False,
                     servers: str | None = None, topic: str | None = None) -> list[StreamingQuery]:
-    """Start the quarantine query and the four metric queries.
+    """Start the parse stage and the four metric queries.
 
-    ``realtime`` uses the panels' refresh intervals as processing-time
-    triggers; otherwise each query processes what is available and stops.
+    The topic is judged and parsed once (``loglens.streaming.parsed``); the
+    metric queries read the parsed rows. ``realtime`` uses the panels' refresh
+    intervals as processing-time triggers; otherwise each query processes what
+    is available and stops, the parse stage first.
     """
     publish = MessagePublisher(out, servers, topic)
-    judged = split_valid_lines(records, keep=("partition", "offset"))
-    rejected = judged.filter(~F.col("valid"))
-    quarantine = (rejected.writeStream.format("parquet").option("path", f"{out}/rejected")
-                  .option("checkpointLocation", f"{out}/checkpoints/rejected"))
-    quarantine = quarantine.trigger(processingTime="1 minute") if realtime else quarantine.trigger(availableNow=True)
-    queries = [quarantine.start()]
-
-    fields = ("event_time", "device_status", "user_event", "province", "city", "mid_id")
-    log = with_lateness(parse_behavior_lines(judged, keep=(), fields=fields), delay)
+    schema = parsed_schema(records)
+    parse = start_parse_stage(records, out, REGION_REFRESH if realtime else None)
+    if not realtime:
+        parse.awaitTermination()
+    log = with_lateness(read_parsed(records.sparkSession, out, schema), delay)
     every = (lambda e: e) if realtime else (lambda e: None)
     ck = f"{out}/checkpoints"
-    queries.append(emit_early(device_status_counts(log, "1 day"), f"{ck}/device_count",
-                              _count_publisher(messages.device_count_messages, "device_count", publish), every(DEVICE_REFRESH)))
-    queries.append(emit_early(user_event_counts(log, "1 day"), f"{ck}/user_count",
-                              _count_publisher(messages.user_count_messages, "user_count", publish), every(USER_REFRESH)))
-    queries.append(emit_early(distinct_devices_stream(log, "province", "1 hour"), f"{ck}/device_area",
-                              _ranking_publisher(f"{out}/province_counts", top_provinces, "province",
-                                                 messages.device_area_messages, "device_area", publish), every(REGION_REFRESH)))
-    queries.append(emit_early(distinct_devices_stream(log, "city", "1 hour"), f"{ck}/device_city",
-                              _ranking_publisher(f"{out}/city_counts", top_cities, "city",
-                                                 messages.device_city_messages, "device_city", publish), every(REGION_REFRESH)))
-    return queries
+    return [
+        parse,
+        emit_early(device_status_counts(log, "1 day"), f"{ck}/device_count",
+                   _count_publisher(messages.device_count_messages, "device_count", publish), every(DEVICE_REFRESH)),
+        emit_early(user_event_counts(log, "1 day"), f"{ck}/user_count",
+                   _count_publisher(messages.user_count_messages, "user_count", publish), every(USER_REFRESH)),
+        emit_early(distinct_devices_stream(log, "province", "1 hour"), f"{ck}/device_area",
+                   _ranking_publisher(f"{out}/province_counts", top_provinces, "province",
+                                      messages.device_area_messages, "device_area", publish), every(REGION_REFRESH)),
+        emit_early(distinct_devices_stream(log, "city", "1 hour"), f"{ck}/device_city",
+                   _ranking_publisher(f"{out}/city_counts", top_cities, "city",
+                                      messages.device_city_messages, "device_city", publish), every(REGION_REFRESH)),
+    ]
 
 
 def dashboard_messages(spark: SparkSession, out: str) -> DataFrame:

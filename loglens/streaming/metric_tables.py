@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.labels import endwindow, millis_range
-from loglens.operators.parse import parse_behavior_log
 from loglens.operators.windows import (device_status_counts, order_conversion, order_window_counts,
                                        user_event_counts)
 from loglens.sinks.batches import read_batches, table_exists, write_batch
 from loglens.streaming.emit import emit_early, emit_on_close, with_lateness
+from loglens.streaming.parsed import parsed_schema, read_parsed, start_parse_stage
 from loglens.streaming.state import distinct_devices_stream
 
 LAYOUTS = {
@@ -62,11 +62,18 @@ def _table_writer(out: str, table: str):
 
 def start_metric_tables(records: DataFrame, out: str, delay: str | None = "60 seconds",
                         every: str | None = None) -> list[StreamingQuery]:
-    """One streaming query per table, each with its own checkpoint."""
-    fields = ("event_time", "device_status", "user_event", "province", "city", "mid_id")
-    log = with_lateness(parse_behavior_log(records, keep=(), fields=fields), delay)
+    """A parse stage and one streaming query per table, each with its own checkpoint.
+
+    The topic is parsed once (``loglens.streaming.parsed``) and the six table
+    queries read the parsed rows.
+    """
+    parse = start_parse_stage(records, out, every)
+    if every is None:
+        parse.awaitTermination()
+    log = with_lateness(read_parsed(records.sparkSession, out, parsed_schema(records)), delay)
     ck = f"{out}/checkpoints"
     return [
+        parse,
         emit_early(device_status_counts(log), f"{ck}/t_device", _table_writer(out, "t_device"), every),
         emit_early(user_event_counts(log), f"{ck}/t_user", _table_writer(out, "t_user"), every),
         emit_early(distinct_devices_stream(log, "province"), f"{ck}/t_device_area",

@@ -81,7 +81,8 @@ def test_dashboard_messages_equal_batch(spark, records):
         messages.device_city_messages(ranking.top_cities(log)))
     expected = {(r.key, r.window_end): json.loads(r.value)["value"]["data"] for r in expected_msgs.collect()}
     assert got == expected
-    rejected = spark.read.parquet(f"{run}/rejected")
+    from loglens.streaming.parsed import parsed_schema, rejected_lines
+    rejected = rejected_lines(spark, run, parsed_schema(records))
     assert rejected.count() == records.count() - log.count()
 
 
