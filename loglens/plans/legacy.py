@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglens.session import configure
 from loglens.sources.legacy import legacy_log_ingest as ingest_lines
@@ -13,14 +12,3 @@ from loglens.sources.tables import read_table, spread
 def legacy_log_ingest(spark: SparkSession, root: str, charset: str = "GB2312") -> DataFrame:
     configure(spark)
     return ingest_lines(spread(read_table(spark, root, "legacy_lines"), "file_path", "line_no"), charset)
-
-
-def write_legacy_ingest(result: DataFrame, out: str) -> tuple[str, str]:
-    """Store valid rows and quarantined (undecodable or rejected) rows apart.
-
-    Both tables are overwritten, so a rerun replaces earlier output.
-    """
-    parsed_path, quarantine_path = f"{out}/parsed", f"{out}/quarantine"
-    result.filter(F.col("status") == "valid").write.mode("overwrite").parquet(parsed_path)
-    result.filter(F.col("status") != "valid").write.mode("overwrite").parquet(quarantine_path)
-    return parsed_path, quarantine_path
