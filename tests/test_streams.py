@@ -165,3 +165,18 @@ def test_running_count_stream_ends_at_window_totals(spark, records):
     got = spark.sql("SELECT window_start, max(running_count) AS n FROM running_test GROUP BY window_start")
     expected = windows.order_window_counts(parse_behavior_log(records, keep=()), compat=True)
     assert _set(got, ["window_start", "n"]) == _set(expected.withColumnRenamed("order_count", "n"), ["window_start", "n"])
+
+
+def test_sketch_estimates_on_a_stream(spark, records):
+    run = _run(spark)
+    _land(records, f"{run}/in", 3)
+    log = parse_behavior_log(_stream(spark, f"{run}/in", records.schema, 1), keep=())
+    q = (windows.approx_region_devices(log).writeStream.outputMode("complete").format("memory")
+         .queryName("sketch_test").option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(r.window_start, r.region): r.device_estimate for r in spark.sql("SELECT * FROM sketch_test").collect()}
+    exact = {(r.window_start, r.region): r.device_count
+             for r in windows.distinct_devices_by_region(parse_behavior_log(records, keep=())).collect()}
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= max(0.05 * n, 2)
