@@ -4,8 +4,8 @@ conversion series, published as dashboard messages.
 The window counts run in append mode behind a watermark, so every window is
 emitted exactly once, when the allowed lateness has passed its end. Each batch
 stores its closed windows in a history table (one row per window) and builds
-the series of the new windows from them plus the ``n - 1`` newest stored
-windows before them, found with a top-k over the history, never a full sort.
+the series of the new windows from them plus the ``n - 1`` windows before
+them, which the previous batch stored as its tail.
 
 When a bounded input ends, windows within the last ``delay`` are still open.
 ``flush_open_windows`` closes them from a batch read of the same input.
@@ -33,22 +33,36 @@ def order_windows(log: DataFrame, size: str = "1 minute") -> DataFrame:
     return conv.select(*HISTORY_COLUMNS)
 
 
+def _tail_path(out: str, batch_id: int) -> str:
+    return f"{out}/tail/batch_id={batch_id}"
+
+
 def _publish_series(spark: SparkSession, out: str, batch_id: int, n: int) -> None:
-    if not table_exists(spark, f"{out}/history"):
-        return
-    history = read_batches(spark, f"{out}/history")
-    new = history.filter(F.col("batch_id") == batch_id)
-    earliest = new.agg(F.min("window_end")).first()[0]
-    if earliest is None:
+    """Publish the series of the windows batch ``batch_id`` closed.
+
+    The frame is the batch's new windows plus the tail (last ``n - 1``
+    windows) stored by the previous batch, so a batch reads O(new + n) rows,
+    never the whole history. Every batch stores its own tail under its id; a
+    replayed batch reads the same previous tail and rewrites the same output.
+    """
+    prev = _tail_path(out, batch_id - 1)
+    new_path = f"{out}/history/batch_id={batch_id}"
+    parts = [spark.read.parquet(p) for p in (new_path, prev) if batch_id >= 0 and table_exists(spark, p)]
+    if not parts:
         return
-    before = (history.filter((F.col("batch_id") != batch_id) & (F.col("window_end") < earliest))
-              .orderBy(F.col("window_end").desc()).limit(max(n - 1, 0)))
-    frame = new.unionByName(before).drop("batch_id")
-    trailing = series.trailing_series(frame, n, value_cols=series.CONVERSION_VALUES)
-    trailing = trailing.join(new.select("window_end"), "window_end", "left_semi")
-    msgs = messages.metric_feed(messages.order_series_messages(series.count_series_columns(trailing)),
-                                messages.conversion_series_messages(series.conversion_series_columns(trailing)))
-    write_batch(msgs, f"{out}/messages", batch_id, ("key",), aggregated=True)
+    frame = parts[0]
+    for part in parts[1:]:
+        frame = frame.unionByName(part)
+    frame = frame.select(*HISTORY_COLUMNS)
+    if table_exists(spark, new_path):
+        new_ends = spark.read.parquet(new_path).select("window_end")
+        trailing = series.trailing_series(frame, n, value_cols=series.CONVERSION_VALUES)
+        trailing = trailing.join(new_ends, "window_end", "left_semi")
+        msgs = messages.metric_feed(messages.order_series_messages(series.count_series_columns(trailing)),
+                                    messages.conversion_series_messages(series.conversion_series_columns(trailing)))
+        write_batch(msgs, f"{out}/messages", batch_id, ("key",), aggregated=True)
+    tail = frame.orderBy(F.col("window_end").desc()).limit(max(n - 1, 1))
+    tail.coalesce(1).write.mode("overwrite").parquet(_tail_path(out, batch_id))
 
 
 def _on_closed_windows(out: str, n: int):
@@ -65,18 +79,29 @@ def start_order_series(records: DataFrame, out: str, delay: str = "60 seconds",
                          _on_closed_windows(out, n), every)
 
 
+def _last_tail(spark: SparkSession, out: str) -> int | None:
+    """Id of the newest batch that stored a tail."""
+    if not table_exists(spark, f"{out}/tail"):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{out}/tail")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+           if st.getPath().getName().startswith("batch_id=")]
+    return max(ids) if ids else None
+
+
 def flush_open_windows(batch_records: DataFrame, out: str, size: str = "1 minute", n: int = 6) -> None:
     """Close the windows a finished bounded input left open, as one more batch."""
     spark = batch_records.sparkSession
     windows = order_windows(parse_behavior_log(batch_records, keep=(), fields=ORDER_FIELDS), size)
-    if table_exists(spark, f"{out}/history"):
-        history = read_batches(spark, f"{out}/history")
-        last = history.agg(F.max("window_end"), F.max("batch_id")).first()
-        last_end, last_batch = last[0], last[1]
-        remaining = windows.filter(F.col("window_end") > F.lit(last_end)) if last_end is not None else windows
-        batch_id = (last_batch or 0) + 1
-    else:
+    last = _last_tail(spark, out)
+    if last is None:
         remaining, batch_id = windows, 0
+    else:
+        last_end = spark.read.parquet(_tail_path(out, last)).agg(F.max("window_end")).first()[0]
+        remaining = windows.filter(F.col("window_end") > F.lit(last_end)) if last_end is not None else windows
+        batch_id = last + 1
     write_batch(remaining, f"{out}/history", batch_id, aggregated=True)
     _publish_series(spark, out, batch_id, n)
 
