@@ -97,10 +97,10 @@ def decode_records(records: DataFrame, value_col: str = "value") -> Column:
 
 def split_valid_lines(records: DataFrame, value_col: str = "value",
                       keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Judge each record: ``line`` (trailing CR/LF/blanks removed) and ``valid``.
+    """Check each record: ``line`` (trailing CR/LF/blanks removed) and ``valid``.
 
     Rejected lines are kept, not dropped, so they can be quarantined. Only the
-    prefix up to the size is judged; impossible dates still pass.
+    prefix up to the size is checked; impossible dates still pass.
     """
     line = clf.strip_end(decode_records(records, value_col))
     with_line = records.select(*keep, line.alias("line"))
@@ -148,12 +148,12 @@ def compat_behavior_fields(line: Column, fields: tuple[str, ...] = BEHAVIOR_FIEL
     return [m[name].alias(name) for name in fields]
 
 
-def parse_behavior_lines(judged: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+def parse_behavior_lines(checked: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
                          compat: bool = False, fields: tuple[str, ...] = BEHAVIOR_FIELDS) -> DataFrame:
     """Parse the valid rows of ``split_valid_lines`` into ``behavior_log`` rows
     (or only the listed ``fields``)."""
     build = compat_behavior_fields if compat else behavior_fields
-    valid = judged.filter(F.col("valid"))
+    valid = checked.filter(F.col("valid"))
     return parsed_once(valid, keep, build(F.col("line"), fields))
 
 

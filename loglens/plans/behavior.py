@@ -1,6 +1,6 @@
 """Behaviour-topic queries over ``<root>/behavior_records.parquet``.
 
-The topic records are decoded, judged and parsed once per query with
+The topic records are decoded, checked and parsed once per query with
 built-in expressions; the metric functions are the same ones the streaming
 jobs run.
 """
@@ -36,8 +36,8 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 def behavior_log(spark: SparkSession, root: str, keep: tuple[str, ...] = KEY, compat: bool = False,
                  fields: tuple[str, ...] = BEHAVIOR_FIELDS) -> DataFrame:
     """Valid parsed records; ``fields`` limits parsing to the columns a query reads."""
-    judged = split_valid_lines(records(spark, root), keep=keep)
-    return parse_behavior_lines(judged, keep=keep, compat=compat, fields=fields)
+    checked = split_valid_lines(records(spark, root), keep=keep)
+    return parse_behavior_lines(checked, keep=keep, compat=compat, fields=fields)
 
 
 def topic_line_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -23,12 +23,12 @@ FROM rec
 """
 
 BEHAVIOR_LOG_SQL = f"""
-WITH judged AS ({LINE_VALIDATION_SQL}),
+WITH checked AS ({LINE_VALIDATION_SQL}),
 fields AS (
   SELECT "partition", "offset", line,
     string_split_regex(regexp_replace(regexp_extract(line, '{_PREFIX}(?s)(.*)$', 3), '^\\s+|\\s+$', '', 'g'),
                        '\\s+') AS f
-  FROM judged WHERE valid)
+  FROM checked WHERE valid)
 SELECT "partition", "offset",
   nullif(regexp_extract(line, '^(\\S+)\\s+\\S', 1), '') AS host,
   try_strptime(nullif(regexp_extract(line, '\\[(\\d{{2}}/[A-Za-z]{{3}}/\\d{{4}}:\\d{{2}}:\\d{{2}}:\\d{{2}}) [+-]\\d{{4}}\\]', 1), ''),

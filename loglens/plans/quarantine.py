@@ -28,7 +28,7 @@ def store_split(df: DataFrame, accepted: F.Column, out: str) -> DataFrame:
 
 
 def run_line_validation(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Judge the behaviour topic; rejected lines go to the quarantine table."""
+    """Validate the behaviour topic; rejected lines go to the quarantine table."""
     return store_split(behavior.line_validation_split(spark, root), F.col("valid"), out)
 
 

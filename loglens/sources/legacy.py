@@ -27,7 +27,7 @@ def read_encoded_logs(spark, path: str) -> DataFrame:
 
     Files are read whole as bytes (a rotated log file is bounded in size),
     split on line feeds with the bytes kept intact, and numbered from 1, so
-    ``legacy_log_ingest`` can decode and judge every line on its own. Carriage
+    ``legacy_log_ingest`` can decode and check every line on its own. Carriage
     returns stay on the line and are removed after decoding.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
@@ -44,13 +44,13 @@ def read_encoded_logs(spark, path: str) -> DataFrame:
 
 def legacy_log_ingest(lines: DataFrame, charset: str = "GB2312", raw_col: str = "raw",
                       keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
-    """Decode, judge and parse legacy lines; status is valid, rejected or undecodable."""
+    """Decode, check and parse legacy lines; status is valid, rejected or undecodable."""
     decoded = lines.select(*keep, clf.strip_end(decode_bytes(F.col(raw_col), charset)).alias("line"))
     valid = clf.is_valid_behavior_line(F.col("line"))
     status = (F.when(F.col("line").isNull(), F.lit("undecodable"))
               .when(valid, F.lit("valid")).otherwise(F.lit("rejected")))
-    judged = decoded.withColumn("status", status)
+    checked = decoded.withColumn("status", status)
     fields = behavior_field_map(F.col("line"))
     out = [F.when(F.col("status") == "valid", fields[n]).alias("http_status" if n == "status" else n)
            for n in BEHAVIOR_FIELDS]
-    return judged.select(*keep, "status", "line", *out)
+    return checked.select(*keep, "status", "line", *out)

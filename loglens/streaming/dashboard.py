@@ -98,7 +98,7 @@ def start_dashboard(records: DataFrame, out: str, delay: str | None = "60 second
                     servers: str | None = None, topic: str | None = None) -> list[StreamingQuery]:
     """Start the parse stage and the four metric queries.
 
-    The topic is judged and parsed once (``loglens.streaming.parsed``); the
+    The topic is checked and parsed once (``loglens.streaming.parsed``); the
     metric queries read the parsed rows. ``realtime`` uses the panels' refresh
     intervals as processing-time triggers; otherwise each query processes what
     is available and stops, the parse stage first.

@@ -2,7 +2,7 @@
 
 Structured Streaming queries do not share a scan: four metric queries over the
 raw topic would decode, validate and parse every record four times. Instead
-one query judges and parses the records into a Parquet file sink partitioned
+one query checks and parses the records into a Parquet file sink partitioned
 by ``valid`` (the ``valid=false`` partition is the quarantine of rejected
 lines), and the metric queries read the ``valid=true`` rows as a stream. The
 file sink commits each batch atomically in its metadata log and the file
@@ -21,19 +21,19 @@ from loglens.operators.parse import BEHAVIOR_FIELDS, behavior_field_map, split_v
 RECORD_KEY = ("partition", "offset", "timestamp")
 
 
-def judged_records(records: DataFrame) -> DataFrame:
+def checked_records(records: DataFrame) -> DataFrame:
     """Record key, ``valid``, the rejected line (NULL when valid) and the parsed
     fields (NULL when rejected)."""
-    judged = split_valid_lines(records, keep=RECORD_KEY)
+    checked = split_valid_lines(records, keep=RECORD_KEY)
     fields = behavior_field_map(F.col("line"))
     valid = F.col("valid")
-    return judged.select(*RECORD_KEY, valid, F.when(~valid, F.col("line")).alias("line"),
-                         *[F.when(valid, fields[name]).alias(name) for name in BEHAVIOR_FIELDS])
+    return checked.select(*RECORD_KEY, valid, F.when(~valid, F.col("line")).alias("line"),
+                          *[F.when(valid, fields[name]).alias(name) for name in BEHAVIOR_FIELDS])
 
 
 def start_parse_stage(records: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
-    """Write judged records to ``<out>/parsed`` (partitioned by ``valid``)."""
-    writer = (judged_records(records).writeStream.format("parquet").partitionBy("valid")
+    """Write checked records to ``<out>/parsed`` (partitioned by ``valid``)."""
+    writer = (checked_records(records).writeStream.format("parquet").partitionBy("valid")
               .option("path", f"{out}/parsed").option("checkpointLocation", f"{out}/checkpoints/parse"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
@@ -41,7 +41,7 @@ def start_parse_stage(records: DataFrame, out: str, every: str | None = None) ->
 
 def parsed_schema(records: DataFrame) -> StructType:
     """Schema of the parsed table, with ``valid`` as the partition column last."""
-    fields = [f for f in judged_records(records).schema.fields if f.name != "valid"]
+    fields = [f for f in checked_records(records).schema.fields if f.name != "valid"]
     return StructType(fields + [StructField("valid", BooleanType())])
 
 

@@ -75,9 +75,9 @@ def _records(spark):
 
 
 def test_validation_keeps_rejected_lines(spark):
-    judged = {r.offset: r for r in split_valid_lines(_records(spark)).collect()}
-    assert [judged[i].valid for i in range(len(BEHAVIOR))] == [True] * 5 + [False] * 4
-    assert judged[1].line.endswith("深圳市")
+    checked = {r.offset: r for r in split_valid_lines(_records(spark)).collect()}
+    assert [checked[i].valid for i in range(len(BEHAVIOR))] == [True] * 5 + [False] * 4
+    assert checked[1].line.endswith("深圳市")
 
 
 def test_behavior_fields_by_position(spark):

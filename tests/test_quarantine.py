@@ -11,11 +11,11 @@ def test_line_validation_job_splits_and_reruns(spark, small):
     out = scratch_path(spark, "quarantine-tests", uuid.uuid4().hex)
     first = quarantine.run_line_validation(spark, small, out).count()
     again = quarantine.run_line_validation(spark, small, out)
-    judged = behavior.line_validation_split(spark, small)
-    assert again.count() == first == judged.count()
+    checked = behavior.line_validation_split(spark, small)
+    assert again.count() == first == checked.count()
     stored = spark.read.parquet(f"{out}/quarantine")
     assert stored.filter("valid").count() == 0
-    assert stored.count() == judged.filter("NOT valid").count()
+    assert stored.count() == checked.filter("NOT valid").count()
 
 
 def test_legacy_ingest_job_quarantines(spark, small):
