@@ -33,7 +33,8 @@ def _count(name: str) -> Column:
     return F.count(F.lit(1)).alias(name)
 
 
-def _count_eq(column: str, value: str, name: str) -> Column:
+def _count_eq(column: str, value: str | int, name: str) -> Column:
+    """Rows whose ``column`` equals ``value`` exactly (NULL never counts)."""
     return F.count_if(F.col(column) == value).alias(name)
 
 
@@ -48,11 +49,7 @@ def tumbling_not_found(log: DataFrame, size: str = "5 minutes") -> DataFrame:
 
 def traffic_counts(log: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Page views and 404s of each window from one aggregation."""
-    return _windowed(timed(log), size, aggs=[_count("page_views"), _count_eq_int("status", 404, "not_found")])
-
-
-def _count_eq_int(column: str, value: int, name: str) -> Column:
-    return F.count_if(F.col(column) == value).alias(name)
+    return _windowed(timed(log), size, aggs=[_count("page_views"), _count_eq("status", 404, "not_found")])
 
 
 def sliding_page_views(log: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
