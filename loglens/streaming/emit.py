@@ -20,16 +20,32 @@ def with_lateness(stream: DataFrame, delay: str | None, column: str = "event_tim
     return stream.withWatermark(column, delay) if delay else stream
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def start(metric: DataFrame, mode: str, checkpoint: str, batch_fn: Callable[[DataFrame, int], None],
-          every: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start ``metric`` with one checkpoint; ``every`` None processes what is available and stops."""
-    configure_streaming(metric.sparkSession)
+          every: str | None = None, name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``metric`` with one checkpoint; ``every`` None processes what is available and stops.
+
+    A stateful query keeps the shuffle partition count it first started with
+    (it is stored in the checkpoint), and every partition is a state store
+    opened on every batch. The query is therefore started with
+    ``state_partitions`` (default: the cluster's cores) rather than whatever
+    the session uses for batch jobs; the session setting is restored after.
+    """
+    spark = metric.sparkSession
+    configure_streaming(spark)
     writer = (metric.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(batch_fn))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
 def emit_early(metric: DataFrame, checkpoint: str, batch_fn, every: str | None = "15 seconds",
