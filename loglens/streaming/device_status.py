@@ -20,11 +20,12 @@ COLUMNS = ("window_start", "window_end", "ttl_count", "online_count", "offline_c
 
 
 def start_device_status(records: DataFrame, out: str, size: str = "1 hour", delay: str | None = None,
-                        every: str | None = None) -> StreamingQuery:
+                        every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Device status counts per window; without ``delay`` no row is ever dropped."""
     log = with_lateness(parse_behavior_log(records, keep=(), fields=("event_time", "device_status")), delay)
     metric = device_status_counts(log, size)
-    return emit_early(metric, f"{out}/checkpoints/device_status", snapshot_writer(f"{out}/device_status"), every)
+    return emit_early(metric, f"{out}/checkpoints/device_status", snapshot_writer(f"{out}/device_status"), every,
+                      state_partitions=state_partitions)
 
 
 def device_status_table(spark: SparkSession, out: str) -> DataFrame:

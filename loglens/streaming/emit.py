@@ -49,18 +49,18 @@ def start(metric: DataFrame, mode: str, checkpoint: str, batch_fn: Callable[[Dat
 
 
 def emit_early(metric: DataFrame, checkpoint: str, batch_fn, every: str | None = "15 seconds",
-               name: str | None = None) -> StreamingQuery:
+               name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Re-emit the running results of changed, still-open windows every ``every``."""
-    return start(metric, "update", checkpoint, batch_fn, every, name)
+    return start(metric, "update", checkpoint, batch_fn, every, name, state_partitions)
 
 
 def emit_on_close(metric: DataFrame, checkpoint: str, batch_fn, every: str | None = None,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Emit each window once, when the watermark passes its end."""
-    return start(metric, "append", checkpoint, batch_fn, every, name)
+    return start(metric, "append", checkpoint, batch_fn, every, name, state_partitions)
 
 
 def emit_snapshots(metric: DataFrame, checkpoint: str, batch_fn, every: str | None = None,
-                   name: str | None = None) -> StreamingQuery:
+                   name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Re-emit every window on every batch (complete mode keeps all windows in state)."""
-    return start(metric, "complete", checkpoint, batch_fn, every, name)
+    return start(metric, "complete", checkpoint, batch_fn, every, name, state_partitions)

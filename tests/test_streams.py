@@ -180,3 +180,17 @@ def test_sketch_estimates_on_a_stream(spark, records):
     assert got.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(got[k] - n) <= max(0.05 * n, 2)
+
+
+def test_stream_start_keeps_session_partitions(spark, records):
+    run = _run(spark)
+    _land(records, f"{run}/in", 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        q = device_status.start_device_status(_stream(spark, f"{run}/in", records.schema), run, state_partitions=2)
+        q.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        assert q.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
