@@ -40,8 +40,19 @@ def start(metric: DataFrame, mode: str, checkpoint: str, batch_fn: Callable[[Dat
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return start_writer(spark, writer, state_partitions)
+
+
+def start_writer(spark, writer, partitions: int | None = None) -> StreamingQuery:
+    """Start a stream writer with ``partitions`` shuffle partitions (default:
+    the cluster's cores) and restore the session setting afterwards.
+
+    A query runs in a copy of the session taken when it starts, so the setting
+    applies to its stateful operators and to the batch jobs its
+    ``foreachBatch`` function runs, not to other work in the session.
+    """
     previous = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions or spark.sparkContext.defaultParallelism))
     try:
         return writer.start()
     finally:

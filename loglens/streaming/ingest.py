@@ -3,11 +3,12 @@
 Line forwarding reads landed line records ``(file_path, line_no, value)``
 with the file stream source, which remembers processed files in its
 checkpoint across restarts. Partial uploads and backup copies are skipped by
-path. Every line is forwarded once: the sink is bucketed by a hash of the
-file path, and each batch anti-joins its keys against the lines already
-forwarded in the same buckets (dynamic partition pruning limits the scan to
-those buckets), so a replayed batch or a repeated record never forwards a
-line twice.
+path. Every line is forwarded once. Files arrive whole, so a line can only
+repeat if its file was delivered before: each batch records the files it
+carried in a small file index (one row per file), looks up the earlier
+batches that carried the same files, and anti-joins its lines against those
+batches only (usually none). A replayed batch rewrites its own partitions and
+forwards nothing twice.
 """
 
 from __future__ import annotations
@@ -20,26 +21,34 @@ from loglens.operators.messages import route_messages
 from loglens.operators.parse import is_eligible_file
 from loglens.sinks.batches import read_batches, table_exists, write_batch
 from loglens.sinks.topics import write_kafka
+from loglens.streaming.emit import start_writer
 
-FILE_BUCKETS = 256
-LINE_KEY = ["bucket", "file_path", "line_no"]
+LINE_KEY = ["file_path", "line_no"]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("file_path"), F.lit(FILE_BUCKETS)).cast("int")
-
-
-def forward_new_lines(batch: DataFrame, batch_id: int, sink: str, servers: str | None = None,
+def forward_new_lines(batch: DataFrame, batch_id: int, out: str, servers: str | None = None,
                       topic: str | None = None) -> None:
-    """Append the lines of ``batch`` not forwarded before; replays change nothing."""
+    """Append the lines of ``batch`` not forwarded before to ``<out>/forwarded``."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(["file_path", "line_no"]).withColumn("bucket", _bucket())
-    if table_exists(spark, sink):
-        done = read_batches(spark, sink).filter(F.col("batch_id") != batch_id).select(*LINE_KEY)
-        lines = lines.join(done, LINE_KEY, "left_anti")
-    write_batch(lines, sink, batch_id, ("bucket",))
+    sink, index = f"{out}/forwarded", f"{out}/file_index"
+    lines = batch.dropDuplicates(LINE_KEY).persist()
+    try:
+        files = lines.select("file_path").distinct()
+        earlier = []
+        if table_exists(spark, index):
+            seen = read_batches(spark, index).filter(F.col("batch_id") != batch_id)
+            earlier = [r["batch_id"] for r in
+                       seen.join(files, "file_path", "left_semi").select("batch_id").distinct().collect()]
+        new = lines
+        if earlier:
+            done = read_batches(spark, sink).filter(F.col("batch_id").isin(earlier)).select(*LINE_KEY)
+            new = lines.join(done, LINE_KEY, "left_anti")
+        write_batch(new, sink, batch_id)
+        write_batch(files, index, batch_id, aggregated=True)
+    finally:
+        lines.unpersist()
     if servers:
-        sent = read_batches(spark, sink).filter(F.col("batch_id") == batch_id)
+        sent = spark.read.parquet(f"{sink}/batch_id={batch_id}")
         write_kafka(sent.select(F.col("file_path").alias("key"), F.col("line").alias("value")), servers, topic)
 
 
@@ -49,9 +58,9 @@ def start_line_forwarding(lines: DataFrame, out: str, every: str | None = None,
     eligible = lines.filter(is_eligible_file(F.col("file_path"))).select(
         "file_path", "line_no", F.col("value").alias("line"))
     writer = (eligible.writeStream.option("checkpointLocation", f"{out}/checkpoints/forward")
-              .foreachBatch(lambda df, bid: forward_new_lines(df, bid, f"{out}/forwarded", servers, topic)))
+              .foreachBatch(lambda df, bid: forward_new_lines(df, bid, out, servers, topic)))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    return start_writer(lines.sparkSession, writer)
 
 
 def forwarded_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -68,7 +77,7 @@ def start_feed_router(feed: DataFrame, out: str, every: str | None = None) -> St
     writer = (routed.writeStream.format("parquet").partitionBy("destination")
               .option("path", f"{out}/routed").option("checkpointLocation", f"{out}/checkpoints/router"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    return start_writer(feed.sparkSession, writer)
 
 
 def routed_feed(spark: SparkSession, out: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from loglens.operators.parse import BEHAVIOR_FIELDS, behavior_field_map, split_valid_lines
+from loglens.streaming.emit import start_writer
 
 RECORD_KEY = ("partition", "offset", "timestamp")
 
@@ -36,7 +37,7 @@ def start_parse_stage(records: DataFrame, out: str, every: str | None = None) ->
     writer = (checked_records(records).writeStream.format("parquet").partitionBy("valid")
               .option("path", f"{out}/parsed").option("checkpointLocation", f"{out}/checkpoints/parse"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    return start_writer(records.sparkSession, writer)
 
 
 def parsed_schema(records: DataFrame) -> StructType:
