@@ -7,8 +7,10 @@ stores its closed windows in a history table (one row per window) and builds
 the series of the new windows from them plus the ``n - 1`` windows before
 them, which the previous batch stored as its tail.
 
-When a bounded input ends, windows within the last ``delay`` are still open.
-``flush_open_windows`` closes them from a batch read of the same input.
+The topic is parsed once into a Parquet table (``loglens.streaming.parsed``)
+that the window query streams from. When a bounded input ends, windows within
+the last ``delay`` are still open; ``flush_open_windows`` closes them from a
+batch read of the parsed table.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import messages, series
-from loglens.operators.parse import parse_behavior_log
 from loglens.operators.windows import order_conversion
 from loglens.sinks.batches import latest_per_key, read_batches, table_exists, write_batch
 from loglens.streaming.emit import emit_on_close, with_lateness
+from loglens.streaming.parsed import parsed_schema, read_parsed, start_parse_stage
 
 ORDER_FIELDS = ("event_time", "user_event")
 HISTORY_COLUMNS = ("window_start", "window_end", "order_count", "follow_count", "order_prop")
@@ -73,10 +75,14 @@ def _on_closed_windows(out: str, n: int):
 
 
 def start_order_series(records: DataFrame, out: str, delay: str = "60 seconds", size: str = "1 minute",
-                       n: int = 6, every: str | None = None) -> StreamingQuery:
-    log = with_lateness(parse_behavior_log(records, keep=(), fields=ORDER_FIELDS), delay)
-    return emit_on_close(order_windows(log, size), f"{out}/checkpoints/order_series",
-                         _on_closed_windows(out, n), every)
+                       n: int = 6, every: str | None = None) -> list[StreamingQuery]:
+    """Start the parse stage and the window query (parse stage first unless ``every``)."""
+    parse = start_parse_stage(records, out, every)
+    if every is None:
+        parse.awaitTermination()
+    log = with_lateness(read_parsed(records.sparkSession, out, parsed_schema(records)), delay)
+    return [parse, emit_on_close(order_windows(log, size), f"{out}/checkpoints/order_series",
+                                 _on_closed_windows(out, n), every)]
 
 
 def _last_tail(spark: SparkSession, out: str) -> int | None:
@@ -91,10 +97,13 @@ def _last_tail(spark: SparkSession, out: str) -> int | None:
     return max(ids) if ids else None
 
 
-def flush_open_windows(batch_records: DataFrame, out: str, size: str = "1 minute", n: int = 6) -> None:
-    """Close the windows a finished bounded input left open, as one more batch."""
-    spark = batch_records.sparkSession
-    windows = order_windows(parse_behavior_log(batch_records, keep=(), fields=ORDER_FIELDS), size)
+def flush_open_windows(spark: SparkSession, out: str, size: str = "1 minute", n: int = 6) -> None:
+    """Close the windows a finished bounded input left open, as one more batch.
+
+    The windows are recounted from the parsed table (two narrow columns), not
+    from the raw topic.
+    """
+    windows = order_windows(read_parsed(spark, out, stream=False).select(*ORDER_FIELDS), size)
     last = _last_tail(spark, out)
     if last is None:
         remaining, batch_id = windows, 0

@@ -46,10 +46,16 @@ def parsed_schema(records: DataFrame) -> StructType:
     return StructType(fields + [StructField("valid", BooleanType())])
 
 
-def read_parsed(spark: SparkSession, out: str, schema: StructType, stream: bool = True) -> DataFrame:
-    """Valid parsed records from the parse stage, as a stream or a table."""
-    reader = spark.readStream.schema(schema) if stream else spark.read.schema(schema)
-    return reader.parquet(f"{out}/parsed").filter(F.col("valid")).drop("valid", "line")
+def read_parsed(spark: SparkSession, out: str, schema: StructType | None = None, stream: bool = True) -> DataFrame:
+    """Valid parsed records from the parse stage, as a stream or a table.
+
+    A stream needs the ``schema``; a table read may infer it from the files.
+    """
+    reader = spark.readStream if stream else spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    # Read without a schema, the partition value is inferred as text.
+    return reader.parquet(f"{out}/parsed").filter(F.col("valid").cast("boolean")).drop("valid", "line")
 
 
 def rejected_lines(spark: SparkSession, out: str, schema: StructType) -> DataFrame:

@@ -90,8 +90,9 @@ def test_order_series_stream_equals_batch(spark, records):
     run = _run(spark)
     # One batch: every row counts; the flush closes the windows left open at the end.
     _land(records, f"{run}/in", 1)
-    orders.start_order_series(_stream(spark, f"{run}/in", records.schema), run).awaitTermination()
-    orders.flush_open_windows(records, run)
+    for q in orders.start_order_series(_stream(spark, f"{run}/in", records.schema), run):
+        q.awaitTermination()
+    orders.flush_open_windows(spark, run)
     got = {(r.key, r.window_end): json.loads(r.value)["value"]["data"]
            for r in orders.order_series_messages(spark, run).collect()}
     log = parse_behavior_log(records, keep=())
