@@ -16,6 +16,9 @@ CLF_TIME_GROUP = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\]"
 CLF_CLOCK_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 CLF_INSTANT_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
+# White space as the line patterns use it (\s): space, tab, LF, VT, FF, CR.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 # The access-line prefix a behaviour record must start with to be valid: host,
 # "- -", bracketed time with offset, a quoted request with an HTTP protocol, a
 # three-digit status other than 000 and a numeric size.
@@ -31,12 +34,12 @@ def _null_if_empty(c: Column) -> Column:
 
 def strip(line: Column) -> Column:
     """Remove white space around a line."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    return F.trim(line, F.lit(WHITE_SPACE))
 
 
 def strip_end(line: Column) -> Column:
-    """Remove trailing CR, LF and blanks."""
-    return F.regexp_replace(line, r"\s+$", "")
+    """Remove trailing CR, LF, blanks and other white space."""
+    return F.rtrim(line, F.lit(WHITE_SPACE))
 
 
 def host(line: Column) -> Column:
