@@ -195,3 +195,17 @@ def test_stream_start_keeps_session_partitions(spark, records):
         assert q.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_merge_moves_a_line_out_of_an_emptied_day(spark):
+    configure(spark)
+    target = f"{_run(spark)}/merged"
+    # Made-up files: a partial upload whose only line is cut, then the live file.
+    cut = [("/srv/logs/a/access.log.1.filepart", 1, '10.0.0.1 - - [05/Mar/2026:09:0')]
+    live = [("/srv/logs/a/access.log.1", 1, '10.0.0.1 - - [05/Mar/2026:09:04:01 +0800] "GET / HTTP/1.1" 200 1')]
+    schema = "file_path string, line_no long, value string"
+    merge.merge_parsed_lines(spark, spark.createDataFrame(cut, schema), target)
+    merge.merge_parsed_lines(spark, spark.createDataFrame(live, schema), target)
+    rows = merge.merged_table(spark, target).collect()
+    assert [(r.file_name, r.line_no, str(r.day), r.status) for r in rows] == [
+        ("/srv/logs/a/access.log.1", 1, "2026-03-05", 200)]
