@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.text import SPACES, UPPER, count_chars, let, whole_text, words
+from loglens.session import checkpoint_root
 
 PHRASE = 5
+SYMBOLS, MARKS = "#*$%&|<>", "!?"
 #: Rule: its cutoffs, from lenient to strict. A document above the cutoff is rejected.
 CUTOFFS = {
     "symbol_rate": (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05),
@@ -51,29 +53,31 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     phrase = lambda h: F.when(F.size(h) >= PHRASE, F.transform(
         F.sequence(F.lit(0), F.size(h) - PHRASE), lambda i: F.xxhash64(*(h[i + k] for k in range(PHRASE)))
     )).otherwise(F.array().cast("array<bigint>"))
-    of_words = let(F.transform(words(body), lambda w: F.xxhash64(w)), lambda h: F.struct(
-        F.size(h).cast("long").alias("n_words"), let(phrase(h), _repeated_words).alias("n_repeat_words")))
+    of_words = let(words(body), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        let(F.transform(w, lambda v: F.xxhash64(v)), lambda h: let(phrase(h), _repeated_words)).alias("n_repeat_words")))
     of_lines = let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
-    chars = F.length(F.translate(body, SPACES, "")).cast("long")
+    # One pass leaves the few characters that are counted.
+    counted = let(F.regexp_replace(body, f"[^{UPPER}{SYMBOLS}{MARKS}]++", ""), lambda left: F.struct(
+        count_chars(left, SYMBOLS).alias("n_symbols"), count_chars(left, UPPER).alias("n_upper"),
+        count_chars(left, MARKS).alias("n_marks")))
     share = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
 
     def named(m: Column) -> Column:
         n_words, n_repeat = m["words"]["n_words"], m["words"]["n_repeat_words"]
         return F.struct(
-            n_words.alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
+            n_words.alias("n_words"), m["words"]["word_chars"].alias("word_chars"), m["chars"]["n_symbols"].alias("n_symbols"),
             m["lines"]["n_dup_lines"].alias("n_dup_lines"), n_repeat.alias("n_repeat_words"),
             ((n_words < 10) | (100 * n_repeat > 20 * n_words)).alias("base_failed"),
-            share(m["n_symbols"], m["word_chars"]).alias("symbol_rate"),
-            share(m["n_upper"], m["word_chars"]).alias("upper_rate"),
-            share(m["n_marks"], m["word_chars"]).alias("mark_rate"),
+            share(m["chars"]["n_symbols"], m["words"]["word_chars"]).alias("symbol_rate"),
+            share(m["chars"]["n_upper"], m["words"]["word_chars"]).alias("upper_rate"),
+            share(m["chars"]["n_marks"], m["words"]["word_chars"]).alias("mark_rate"),
             share(m["lines"]["n_dup_lines"], m["lines"]["n_lines"]).alias("dup_line_rate"),
             share(n_repeat, n_words).alias("repeat_rate"))
 
     return docs.withColumn("measures", let(F.struct(
-        of_words.alias("words"), of_lines.alias("lines"), chars.alias("word_chars"),
-        count_chars(body, "#*$%&|<>").alias("n_symbols"), count_chars(body, UPPER).alias("n_upper"),
-        count_chars(body, "!?").alias("n_marks")), named))
+        of_words.alias("words"), of_lines.alias("lines"), counted.alias("chars")), named))
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
@@ -117,24 +121,40 @@ def learn_cutoffs(labelled: DataFrame, stratum: str = "lang", quality: str = "qu
     return best.groupBy("stratum").pivot("rule", list(CUTOFFS)).agg(F.first("cutoff"))
 
 
+def with_verdict(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Adds ``kept`` to documents with ``measures``."""
+    limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct(*CUTOFFS).alias("_cutoffs"))
+    failed = F.col("measures.base_failed")
+    for rule in CUTOFFS:
+        failed = failed | F.coalesce(F.col("measures")[rule] > F.col("_cutoffs")[rule], F.lit(False))
+    judged = measured.join(limits, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    return judged.withColumn("kept", ~failed).drop("_stratum", "_cutoffs")
+
+
+def _one_label(labels: DataFrame, id_column: str) -> DataFrame:
+    """(id, quality): rows without an id are ignored, and of several the best counts."""
+    return labels.filter(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.max("quality").alias("quality"))
+
+
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id",
           text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with ``measures`` and ``kept``.
 
-    ``labels`` has the id and ``quality``; rows without a match are ignored, and
-    with too few labels only the fixed limits decide. A document is kept if it
-    has ten words or more, at most a fifth of them in repeated phrases, and no
-    rate above its stratum's cutoff. Columns of ``docs`` named ``measures`` or
-    ``kept`` are replaced.
+    ``labels`` has the id and ``quality``; with too few labels only the fixed
+    limits decide. A document is kept if it has ten words or more, at most a
+    fifth of them in repeated phrases, and no rate above its stratum's cutoff.
+    Columns of ``docs`` named ``measures`` or ``kept`` are replaced. Texts are
+    measured twice, for the cutoffs and for the verdict, and never shuffled.
     """
-    known = labels.filter(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.max("quality").alias("quality"))
-    labelled = docs.select(id_column, F.col(text).alias("text"), F.col(stratum).alias("stratum")).join(known, id_column)
-    cutoffs = learn_cutoffs(with_measures(labelled), "stratum")
-    limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct(*CUTOFFS).alias("_cutoffs"))
-    m = F.col("measures")
-    over = [F.coalesce(m[rule] > F.col("_cutoffs")[rule], F.lit(False)) for rule in CUTOFFS]
-    failed = m["base_failed"]
-    for rule in over:
-        failed = failed | rule
-    judged = with_measures(docs, text).join(limits, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-    return judged.withColumn("kept", ~failed).drop("_stratum", "_cutoffs")
+    measured = with_measures(docs, text)
+    known = measured.select(id_column, stratum, "measures").join(_one_label(labels, id_column), id_column)
+    return with_verdict(measured, learn_cutoffs(known, stratum), stratum)
+
+
+def verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id",
+             text: str = "text") -> DataFrame:
+    """As ``judge``, but only the id, the stratum, ``measures`` and ``kept``: each text is measured once."""
+    checkpoint_root(docs.sparkSession)
+    measured = with_measures(docs, text).select(id_column, stratum, "measures").checkpoint()
+    cutoffs = learn_cutoffs(measured.join(_one_label(labels, id_column), id_column), stratum)
+    return with_verdict(measured, cutoffs, stratum)

@@ -81,7 +81,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Each document's quality measures and whether it is kept."""
-    judged = quality.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    judged = quality.verdicts(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return judged.select("doc_id", "measures.*", "kept").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *quality.CUTOFFS)
