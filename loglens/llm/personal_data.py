@@ -5,7 +5,9 @@ a word reveals it is estimated from co-occurrence: their pointwise mutual
 information as a share of the entity's own information content. A word that
 reaches ``disclosure`` of it is removed like the identifier itself, wherever it
 stands. To be counted, a word must stand near the entity in ``support``
-different passages, so copies of one document are no evidence.
+different passages. Near copies of one document are no evidence: passages are
+told apart by the least hash of their words, which copies share, and weighed by
+how evenly they occur.
 Identifiers are generalised to what many of them share (a mail domain, a
 network, a country code), or removed if too few do.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.text import document_frequency, letter_words, matches, text_key, whole_text
+from loglens.llm.text import broadcast_if_small, document_frequency, letter_words, matches, text_key, whole_text
 from loglens.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -73,16 +75,21 @@ def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", discl
     """(term, kind, share): words of ``docs`` that reveal an identifier, with the most revealed kind.
 
     ``found`` has a row per document with ``spans`` and ``around``, the passage
-    around each span. Null where nothing is supported.
+    around each span. Without supported pairs there is nothing to count, and no rows.
     """
-    near = found.select("text_key", F.inline(F.arrays_zip("spans", "around"))).select(
-        "text_key", F.concat_ws(":", "spans.kind", F.lower("spans.value")).alias("entity"),
-        F.col("spans.kind").alias("kind"), F.xxhash64("around").alias("passage"), letter_words(F.col("around")).alias("w"))
+    near = (found.select("text_key", F.inline(F.arrays_zip("spans", "around")))
+            .select("text_key", F.concat_ws(":", "spans.kind", F.lower("spans.value")).alias("entity"),
+                    F.col("spans.kind").alias("kind"), letter_words(F.col("around")).alias("w"))
+            .withColumn("passage", F.array_min(F.transform("w", lambda w: F.xxhash64(w)))))
     n_entity = near.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
+    copies = F.col("copies")
     pairs = (near.select("entity", "kind", "passage", "text_key", F.explode("w").alias("term"))
+             .groupBy("entity", "kind", "term", "passage").agg(F.count_distinct("text_key").cast("double").alias("copies"))
              .groupBy("entity", "kind", "term")
-             .agg(F.count_distinct("passage").alias("passages"), F.count_distinct("text_key").alias("n_both"))
+             .agg((F.sum(copies) * F.sum(copies) / F.sum(copies * copies)).alias("passages"), F.sum(copies).alias("n_both"))
              .filter(F.col("passages") >= support).join(n_entity, "entity").checkpoint())
+    if pairs.isEmpty():
+        return pairs.select("term", "kind", F.lit(0.0).alias("share"))
     total = F.lit(float(max(2, docs.count())))
     # Information in bits: of the pair beyond chance, and of the entity alone.
     mutual = F.log2(total * F.col("n_both") / (F.col("n_entity") * F.col("n_docs")))
@@ -114,7 +121,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "
     if terms.isEmpty():
         return own.drop("around")
     spoken = (docs.select(text_key(text).alias("text_key"), F.explode(letter_words(body)).alias("term"))
-              .join(terms, "term").groupBy("text_key").agg(F.collect_set("term").alias("terms")))
+              .join(broadcast_if_small(terms), "term").groupBy("text_key").agg(F.collect_set("term").alias("terms")))
     hit = docs.select(text_key(text).alias("text_key"), body.alias("_text")).join(spoken, "text_key")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     placed = (hit.withColumn("_pattern", pattern).select("text_key", F.transform(

@@ -88,8 +88,12 @@ def letter_words(text: Column) -> Column:
 def document_frequency(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """(term, n_docs): in how many of all the documents each of ``terms`` (column ``term``) is a word.
 
-    Only words that are asked for reach the shuffle, already counted per task.
+    Words are counted per task before the shuffle, so it carries vocabularies, not texts.
     """
     spoken = docs.select(F.explode(letter_words(whole_text(text))).alias("term"))
-    return (spoken.join(terms.select("term").distinct(), "term", "left_semi")
-            .groupBy("term").agg(F.count("*").alias("n_docs")))
+    return spoken.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms.select("term").distinct(), "term", "left_semi")
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows; beyond that Spark joins by shuffle."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
