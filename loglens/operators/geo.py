@@ -73,6 +73,23 @@ def province_city_drilldown(log: DataFrame, regions: DataFrame, code: int, size:
     return counts.select("window_start", "window_end", F.col("region").alias("city"), "device_count")
 
 
+def region_drilldown(log: DataFrame, regions: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Distinct devices per city and window for every province, keyed by its region code.
+
+    Devices are counted per province name first; a name with several codes
+    appears under each of them.
+    """
+    named = log.filter("city IS NOT NULL AND mid_id IS NOT NULL AND event_time IS NOT NULL AND province IS NOT NULL")
+    w = F.window("event_time", size)
+    counts = (named.select(w.alias("w"), "province", "city", "mid_id").distinct()
+              .groupBy("w", "province", "city").agg(F.count("*").alias("device_count")))
+    codes = (regions.filter("level = 1").select(F.col("code").alias("province_code"),
+                                                clf.strip(F.col("name")).alias("province")).distinct())
+    return counts.join(codes, "province").select(
+        "province_code", "province", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "city", "device_count")
+
+
 def band_counts(counts: DataFrame, value_col: str = "device_count") -> DataFrame:
     """Add the legend band of each count."""
     value = F.col(value_col)

@@ -33,8 +33,10 @@ REJECTED_DESTINATION = "rejected"
 # A bare decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent.
 BARE_NUMBER = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
-# Older producers wrote axis labels such as 0905 as unquoted numbers.
-LEADING_ZERO_NUMBER = r"([\[,:]\s*)(0\d+)(?=\s*[,\]}])"
+# Older producers wrote axis labels such as 0905 as unquoted numbers. A match starts where the
+# previous one ended and skips quoted strings whole, so digits inside a text stay as they are.
+LEADING_ZERO_NUMBER = (r'\G((?:[^"\[,:]|"(?:[^"\\]|\\.)*+"|[\[,:](?!\s*-?0[0-9]))*+[\[,:]\s*)'
+                       r'(-?0[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]}])')
 
 DEVICE_COUNT_COLUMNS = ("ttl_count", "online_count", "offline_count", "warn_count")
 USER_COUNT_COLUMNS = ("ttl_count", "follow_count", "reg_count", "order_count", "common_count")

@@ -47,6 +47,7 @@ def access_field_map(line: Column) -> dict[str, Column]:
         "path": clf.path(line),
         "status": clf.status(line),
         "content_size": clf.content_size(line),
+        "event_instant": clf.event_instant(line),
     }
 
 
@@ -116,6 +117,7 @@ def behavior_field_map(line: Column) -> dict[str, Column]:
         "path": clf.path(line),
         "status": clf.status(line),
         "content_size": clf.behavior_size(line),
+        "event_instant": clf.event_instant(line),
     }
     fields.update({name: clf.tail_field(tail, i + 1) for i, name in enumerate(BEHAVIOR_TAIL)})
     return fields

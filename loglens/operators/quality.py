@@ -44,19 +44,13 @@ def null_counts(log: DataFrame, stage: str, fields: tuple[str, ...] = ACCESS_FIE
 
 
 def null_profile(log: DataFrame, fields: tuple[str, ...] = ACCESS_FIELDS) -> DataFrame:
-    """NULL counts before and after ``fill_content_size`` from a single scan.
-
-    Filling only changes ``content_size``, so the after-fill counts follow
-    from the same aggregate instead of a second pass over the log.
-    """
-    wide = log.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in fields])
-    rows = []
-    for stage in ("before_fill", "after_fill"):
-        for c in fields:
-            value = "0L" if (stage == "after_fill" and c == "content_size") else f"`{c}`"
-            rows.append(f"'{stage}', '{c}', {value}")
-    stacked = ", ".join(rows)
-    return wide.select(F.expr(f"stack({len(rows)}, {stacked}) AS (stage, column_name, null_count)"))
+    """NULL counts before and after ``fill_content_size``, both counted in one pass over the log."""
+    filled = fill_content_size(log.withColumn("_before", F.struct(*fields)))
+    missing = lambda stage, name, value: F.struct(
+        F.lit(stage).alias("stage"), F.lit(name).alias("column_name"), F.count_if(value.isNull()).alias("null_count"))
+    counts = filled.agg(F.array(*[missing("before_fill", c, F.col("_before")[c]) for c in fields],
+                                *[missing("after_fill", c, F.col(c)) for c in fields]).alias("counts"))
+    return counts.select(F.inline("counts"))
 
 
 def failed_requests(log: DataFrame) -> DataFrame:

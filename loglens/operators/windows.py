@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loglens.operators.parse import timed
+from loglens.session import checkpoint_root
 
 WINDOW_COLS = ("window_start", "window_end")
 
@@ -168,7 +169,8 @@ def running_window_count(log: DataFrame, size: str = "1 minute",
     execution splits.
     """
     w = window_of(F.col("event_time"), size)
-    rows = timed(log).select(*keep, w.start.alias("window_start"), w.end.alias("window_end"), "event_time")
+    checkpoint_root(log.sparkSession)
+    rows = timed(log).select(*keep, w.start.alias("window_start"), w.end.alias("window_end"), "event_time").checkpoint()
     per_time = rows.groupBy("window_start", "event_time").agg(F.count(F.lit(1)).alias("_n"))
     frame = (Window.partitionBy("window_start").orderBy("event_time")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import clf
 from loglens.functions.labels import endwindow, millis_range
-from loglens.operators import quality, report, windows
+from loglens.operators import cohorts, quality, report, windows
 from loglens.operators.parse import ACCESS_FIELDS, eligible_lines, parse_access_log
 from loglens.session import configure
 from loglens.sources.tables import read_table, spread
@@ -182,3 +182,7 @@ def window_labels(spark: SparkSession, root: str) -> DataFrame:
     views = windows.tumbling_page_views(access_log(spark, root, (), TIME))
     return views.select("window_start", "window_end", endwindow(F.col("window_end")).alias("endwindow"),
                         millis_range(F.col("window_start"), F.col("window_end")).alias("window"), "page_views")
+
+
+def visit_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    return cohorts.visit_sessions(access_log(spark, root, (), ("host", "event_instant", "path")), gap_minutes)

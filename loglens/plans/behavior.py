@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import clf
-from loglens.operators import geo, messages, ranking, series, windows
+from loglens.operators import cohorts, geo, messages, ranking, series, windows
 from loglens.operators.lateness import late_row_audit as audit_late_rows
 from loglens.operators.parse import BEHAVIOR_FIELDS, parse_behavior_lines, split_valid_lines
-from loglens.session import configure
+from loglens.session import checkpoint_root, configure
 from loglens.sources.tables import read_table, spread
 from loglens.sources.topics import decode_lines
 
@@ -143,7 +143,9 @@ def late_row_audit(spark: SparkSession, root: str, delay: str = "60 seconds", si
 
 
 def metric_messages(spark: SparkSession, root: str) -> DataFrame:
-    log = behavior_log(spark, root, (), fields=("event_time", "device_status", "user_event"))
+    checkpoint_root(spark)
+    # Stored once: both messages aggregate the same few parsed columns.
+    log = behavior_log(spark, root, (), fields=("event_time", "device_status", "user_event")).checkpoint()
     return messages.metric_feed(
         messages.device_count_messages(windows.device_status_counts(log)),
         messages.user_count_messages(windows.user_event_counts(log)),
@@ -159,19 +161,24 @@ def region_centroid_counts(spark: SparkSession, root: str) -> DataFrame:
     return geo.region_centroid_counts(behavior_log(spark, root, (), fields=PROVINCE_DEVICES), features)
 
 
-def busiest_province_code(spark: SparkSession, root: str) -> int | None:
-    """Level-1 region code of the province with the most behaviour rows."""
-    regions = read_table(spark, root, "regions").filter(F.col("level") == 1)
-    counts = behavior_log(spark, root, (), fields=("province",)).groupBy("province").count()
-    joined = counts.join(regions.select("code", clf.strip(F.col("name")).alias("province")), "province")
-    best = joined.orderBy(F.col("count").desc(), F.col("code").asc()).select("code").first()
-    return None if best is None else int(best["code"])
+def province_city_drilldown(spark: SparkSession, root: str, code: int) -> DataFrame:
+    """Distinct devices per city and hour of the province with this level-1 region code."""
+    log = behavior_log(spark, root, (), fields=("event_time", "province", "city", "mid_id"))
+    return geo.province_city_drilldown(log, read_table(spark, root, "regions"), code)
 
 
-def province_city_drilldown(spark: SparkSession, root: str, code: int | None = None) -> DataFrame:
-    """Cities of one province; by default the busiest province of the log."""
-    if code is None:
-        code = busiest_province_code(spark, root)
-    regions = read_table(spark, root, "regions")
+def region_drilldown_all(spark: SparkSession, root: str) -> DataFrame:
     log = behavior_log(spark, root, (), fields=("event_time", "province", "city", "mid_id"))
-    return geo.province_city_drilldown(log, regions, -1 if code is None else code)
+    return geo.region_drilldown(log, read_table(spark, root, "regions"))
+
+
+def registration_funnel(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    # Three steps read the same events, which are parsed once.
+    return cohorts.registration_funnel(
+        behavior_log(spark, root, (), fields=("event_instant", "event_time", "user_id", "user_event"))
+        .filter("event_time IS NOT NULL").checkpoint())
+
+
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.device_retention(behavior_log(spark, root, (), fields=("event_time", "mid_id")))

@@ -1,12 +1,13 @@
 """Jobs that keep rejected input apart instead of dropping it.
 
-Both jobs write the accepted rows and the quarantined rows as separate
-Parquet tables (replaced on every run) and return what they stored.
+Each run stores its rows in one pass, in a new folder of its own: accepted and
+quarantined rows lie in separate partitions (``accepted=true`` and ``false``).
+The result of an earlier run stays readable.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,31 +16,27 @@ from loglens.plans import behavior, legacy
 from loglens.session import scratch_path
 
 
-def _digest(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
-
-
 def store_split(df: DataFrame, accepted: F.Column, out: str) -> DataFrame:
-    """Write accepted rows to ``<out>/accepted`` and the rest to ``<out>/quarantine``."""
-    spark = df.sparkSession
-    df.filter(accepted).write.mode("overwrite").parquet(f"{out}/accepted")
-    df.filter(~accepted).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/accepted").unionByName(spark.read.parquet(f"{out}/quarantine"))
+    """Write ``df`` below ``out``, split by ``accepted``, and return what was stored with that column."""
+    path = f"{out}/run={uuid.uuid4().hex}"
+    df.withColumn("accepted", F.coalesce(accepted, F.lit(False))).write.partitionBy("accepted").parquet(path)
+    schema = df.schema.add("accepted", "boolean")
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def run_line_validation(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Validate the behaviour topic; rejected lines go to the quarantine table."""
+    """Validate the behaviour topic; rejected lines are quarantined."""
     return store_split(behavior.line_validation_split(spark, root), F.col("valid"), out)
 
 
 def run_legacy_ingest(spark: SparkSession, root: str, out: str, charset: str = "GB2312") -> DataFrame:
-    """Decode and parse legacy files; undecodable and rejected lines go to quarantine."""
+    """Decode and parse legacy files; undecodable and rejected lines are quarantined."""
     return store_split(legacy.legacy_log_ingest(spark, root, charset), F.col("status") == "valid", out)
 
 
 def line_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    return run_line_validation(spark, root, scratch_path(spark, "line_validation", _digest(root)))
+    return run_line_validation(spark, root, scratch_path(spark, "line_validation")).drop("accepted")
 
 
 def legacy_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    return run_legacy_ingest(spark, root, scratch_path(spark, "legacy_ingest", _digest(root)))
+    return run_legacy_ingest(spark, root, scratch_path(spark, "legacy_ingest")).drop("accepted")

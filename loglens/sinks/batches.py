@@ -22,10 +22,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
 
     ``aggregated`` marks rows whose number is bounded by windows and keys
     (metric results, messages) rather than by input volume; they are written
-    as one file per partition value instead of one per task.
+    as one file per partition value instead of one per task. They are shuffled
+    for that, as coalescing would run the whole aggregation in one task.
     """
     if aggregated:
-        df = df.repartition(*partition_cols) if partition_cols else df.coalesce(1)
+        df = df.repartition(*partition_cols) if partition_cols else df.repartition(1)
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols, "batch_id").parquet(path))

@@ -5,23 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+SCAN_PARTITIONS_KEY = "spark.loglens.scanPartitions"
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a batch scan over all cores when its files yield fewer splits.
-
-    Parsing log text is CPU-bound. A table written as one large row group
-    scans in a single task; hash-repartitioning the (column-pruned) raw rows
-    on their record key (``keys``, e.g. file and line number) lets every core
-    parse. A unique key spreads evenly and deterministically without the sort
-    a keyless round-robin repartition performs. Large inputs already have at
-    least one split per core, and for them this is a no-op, so no shuffle is
-    added.
+    """Deal the raw rows of a batch scan to as many partitions as the caller asks for.
+
+    Parsing log text is CPU-bound, and a table written as one row group scans in
+    one task. Setting ``spark.loglens.scanPartitions`` shuffles the column-pruned
+    rows by their record key first. Unset, as for inputs of many files, nothing
+    is shuffled. The plan depends on the setting only, never on the input's size.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS_KEY, None)
+    return df if df.isStreaming or not wanted else df.repartition(int(wanted), *keys)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

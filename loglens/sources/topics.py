@@ -16,13 +16,18 @@ def decode_lines(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("line"))
 
 
+def read_kafka_records(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                       stream: bool = True) -> DataFrame:
+    """A topic's records as they are, the input of every streaming job (needs the spark-sql-kafka package)."""
+    reader = spark.readStream if stream else spark.read
+    return (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+
+
 def read_kafka_lines(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
                      stream: bool = True) -> DataFrame:
-    """Subscribe to a topic (needs the spark-sql-kafka package on the classpath)."""
-    reader = spark.readStream if stream else spark.read
-    records = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-               .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return decode_lines(records)
+    """A topic's records with their values as text."""
+    return decode_lines(read_kafka_records(spark, servers, topic, starting_offsets, stream))
 
 
 def read_kafka_json(spark: SparkSession, servers: str, topic: str, schema: str,

@@ -21,7 +21,7 @@ from loglens.operators.ranking import rank_regions
 from loglens.operators.windows import device_status_counts, user_event_counts
 from loglens.session import checkpoint_root
 from loglens.sinks.batches import latest_per_key, read_batches, table_exists, write_batch
-from loglens.sinks.topics import write_kafka
+from loglens.sinks.topics import publish_batch
 from loglens.streaming.emit import emit_early, with_lateness
 from loglens.streaming.parsed import parsed_schema, read_parsed, start_parse_stage
 from loglens.streaming.state import distinct_devices_stream
@@ -42,9 +42,9 @@ class MessagePublisher:
         self.servers, self.topic = servers, topic
 
     def __call__(self, msgs: DataFrame, batch_id: int, key: str) -> None:
-        write_batch(msgs.drop("key"), f"{self.path}/key={key}", batch_id, aggregated=True)
-        if self.servers:
-            write_kafka(msgs, self.servers, self.topic)
+        path = f"{self.path}/key={key}"
+        write_batch(msgs.drop("key"), path, batch_id, aggregated=True)
+        publish_batch(msgs.sparkSession, path, batch_id, self.servers, self.topic, key)
 
 
 def _count_publisher(to_messages, key: str, publish: MessagePublisher):
@@ -71,7 +71,7 @@ def _ranking_publisher(counts_path: str, n: int, name: str, to_messages, key: st
         # Store the micro-batch once and read it back, rather than evaluating
         # the stateful plan again for every use below.
         batch_path = f"{counts_path}/changes/batch_id={batch_id}"
-        changed.withColumn("window_day", F.to_date("window_start")).coalesce(1).write.mode("overwrite").parquet(
+        changed.withColumn("window_day", F.to_date("window_start")).repartition(1).write.mode("overwrite").parquet(
             batch_path)
         mine = spark.read.parquet(batch_path)
         days = [r["window_day"] for r in mine.select("window_day").distinct().collect()]

@@ -34,22 +34,20 @@ def forward_new_lines(batch: DataFrame, batch_id: int, out: str, servers: str |
     lines = batch.dropDuplicates(LINE_KEY).persist()
     try:
         files = lines.select("file_path").distinct()
-        earlier = []
-        if table_exists(spark, index):
-            seen = read_batches(spark, index).filter(F.col("batch_id") != batch_id)
-            earlier = [r["batch_id"] for r in
-                       seen.join(files, "file_path", "left_semi").select("batch_id").distinct().collect()]
         new = lines
-        if earlier:
-            done = read_batches(spark, sink).filter(F.col("batch_id").isin(earlier)).select(*LINE_KEY)
+        if table_exists(spark, index) and table_exists(spark, sink):
+            seen = read_batches(spark, index).filter(F.col("batch_id") != batch_id)
+            again = seen.join(files, "file_path", "left_semi").select("batch_id").distinct()
+            done = read_batches(spark, sink).join(again, "batch_id", "left_semi").select(*LINE_KEY)
             new = lines.join(done, LINE_KEY, "left_anti")
         write_batch(new, sink, batch_id)
         write_batch(files, index, batch_id, aggregated=True)
     finally:
         lines.unpersist()
     if servers:
-        sent = spark.read.parquet(f"{sink}/batch_id={batch_id}")
-        write_kafka(sent.select(F.col("file_path").alias("key"), F.col("line").alias("value")), servers, topic)
+        sent = read_batches(spark, sink).filter(F.col("batch_id") == batch_id)
+        if not sent.isEmpty():  # a file delivered again has no new lines
+            write_kafka(sent.select(F.col("file_path").alias("key"), F.col("line").alias("value")), servers, topic)
 
 
 def start_line_forwarding(lines: DataFrame, out: str, every: str | None = None,

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators import messages, series
 from loglens.operators.windows import order_conversion
 from loglens.sinks.batches import latest_per_key, read_batches, table_exists, write_batch
+from loglens.sinks.topics import publish_batch
 from loglens.streaming.emit import emit_on_close, with_lateness
 from loglens.streaming.parsed import parsed_schema, read_parsed, start_parse_stage
 
@@ -39,7 +40,8 @@ def _tail_path(out: str, batch_id: int) -> str:
     return f"{out}/tail/batch_id={batch_id}"
 
 
-def _publish_series(spark: SparkSession, out: str, batch_id: int, n: int) -> None:
+def _publish_series(spark: SparkSession, out: str, batch_id: int, n: int, servers: str | None = None,
+                    topic: str | None = None) -> None:
     """Publish the series of the windows batch ``batch_id`` closed.
 
     The frame is the batch's new windows plus the tail (last ``n - 1``
@@ -63,26 +65,31 @@ def _publish_series(spark: SparkSession, out: str, batch_id: int, n: int) -> Non
         msgs = messages.metric_feed(messages.order_series_messages(series.count_series_columns(trailing)),
                                     messages.conversion_series_messages(series.conversion_series_columns(trailing)))
         write_batch(msgs, f"{out}/messages", batch_id, ("key",), aggregated=True)
+        publish_batch(spark, f"{out}/messages", batch_id, servers, topic)
     tail = frame.orderBy(F.col("window_end").desc()).limit(max(n - 1, 1))
     tail.coalesce(1).write.mode("overwrite").parquet(_tail_path(out, batch_id))
 
 
-def _on_closed_windows(out: str, n: int):
+def _on_closed_windows(out: str, n: int, servers: str | None, topic: str | None):
     def on_batch(closed: DataFrame, batch_id: int) -> None:
         write_batch(closed, f"{out}/history", batch_id, aggregated=True)
-        _publish_series(closed.sparkSession, out, batch_id, n)
+        _publish_series(closed.sparkSession, out, batch_id, n, servers, topic)
     return on_batch
 
 
 def start_order_series(records: DataFrame, out: str, delay: str = "60 seconds", size: str = "1 minute",
-                       n: int = 6, every: str | None = None) -> list[StreamingQuery]:
-    """Start the parse stage and the window query (parse stage first unless ``every``)."""
+                       n: int = 6, every: str | None = None, servers: str | None = None,
+                       topic: str | None = None) -> list[StreamingQuery]:
+    """Start the parse stage and the window query (parse stage first unless ``every``).
+
+    With ``servers``, each batch's messages also go to ``topic``.
+    """
     parse = start_parse_stage(records, out, every)
     if every is None:
         parse.awaitTermination()
     log = with_lateness(read_parsed(records.sparkSession, out, parsed_schema(records)), delay)
     return [parse, emit_on_close(order_windows(log, size), f"{out}/checkpoints/order_series",
-                                 _on_closed_windows(out, n), every)]
+                                 _on_closed_windows(out, n, servers, topic), every)]
 
 
 def _last_tail(spark: SparkSession, out: str) -> int | None:
@@ -97,7 +104,8 @@ def _last_tail(spark: SparkSession, out: str) -> int | None:
     return max(ids) if ids else None
 
 
-def flush_open_windows(spark: SparkSession, out: str, size: str = "1 minute", n: int = 6) -> None:
+def flush_open_windows(spark: SparkSession, out: str, size: str = "1 minute", n: int = 6,
+                       servers: str | None = None, topic: str | None = None) -> None:
     """Close the windows a finished bounded input left open, as one more batch.
 
     The windows are recounted from the parsed table (two narrow columns), not
@@ -112,7 +120,7 @@ def flush_open_windows(spark: SparkSession, out: str, size: str = "1 minute", n:
         remaining = windows.filter(F.col("window_end") > F.lit(last_end)) if last_end is not None else windows
         batch_id = last + 1
     write_batch(remaining, f"{out}/history", batch_id, aggregated=True)
-    _publish_series(spark, out, batch_id, n)
+    _publish_series(spark, out, batch_id, n, servers, topic)
 
 
 def order_series_messages(spark: SparkSession, out: str) -> DataFrame:

@@ -105,3 +105,14 @@ def test_late_row_audit_matches_brute_force(spark, small):
     late = pdf[watermark >= window_end]
     got = {(r.partition, r.offset) for r in late_row_audit(log).collect()}
     assert got == set(zip(late.partition, late.offset))
+
+
+def test_leading_zeros_outside_texts_only(spark):
+    """Digits inside a quoted text stay; signed and decimal numbers are accepted like plain ones."""
+    rows = ['{"key":"user_count","value":{"code":0,"message":"at 1, 0905, 2","data":[0905, 0904]}}',
+            '{"key":"user_count","value":{"code":0,"message":"m","data":[-05, 00.5, 0.5, 10]}}']
+    feed = spark.createDataFrame([(0, i, v) for i, v in enumerate(rows)], "partition int, offset long, value string")
+    read = {r.offset: r for r in messages.read_messages(feed).collect()}
+    assert read[0].message == "at 1, 0905, 2" and read[0].data == '["0905","0904"]'
+    assert read[1].key == "user_count" and read[1].data == '["-05","00.5",0.5,10]'
+    assert {r.destination for r in messages.route_messages(feed).collect()} == {"/topic/live-msg-userCount"}

@@ -1,4 +1,4 @@
-"""Quarantine jobs keep rejected input apart and replace their tables on rerun."""
+"""Quarantine jobs keep rejected input apart and leave earlier results readable on rerun."""
 
 import uuid
 
@@ -9,19 +9,17 @@ from loglens.session import configure, scratch_path
 def test_line_validation_job_splits_and_reruns(spark, small):
     configure(spark)
     out = scratch_path(spark, "quarantine-tests", uuid.uuid4().hex)
-    first = quarantine.run_line_validation(spark, small, out).count()
+    first = quarantine.run_line_validation(spark, small, out)
     again = quarantine.run_line_validation(spark, small, out)
     checked = behavior.line_validation_split(spark, small)
-    assert again.count() == first == checked.count()
-    stored = spark.read.parquet(f"{out}/quarantine")
-    assert stored.filter("valid").count() == 0
-    assert stored.count() == checked.filter("NOT valid").count()
+    assert again.count() == first.count() == checked.count()
+    assert again.filter("accepted <> valid").count() == 0
+    assert again.filter("NOT accepted").count() == checked.filter("NOT valid").count()
 
 
 def test_legacy_ingest_job_quarantines(spark, small):
     configure(spark)
     out = scratch_path(spark, "quarantine-tests", uuid.uuid4().hex)
     result = quarantine.run_legacy_ingest(spark, small, out)
-    stored = spark.read.parquet(f"{out}/quarantine")
-    assert stored.filter("status = 'valid'").count() == 0
+    assert result.filter("accepted <> (status = 'valid')").count() == 0
     assert result.count() == spark.read.parquet(f"{small}/legacy_lines.parquet").count()
