@@ -8,9 +8,7 @@ jobs run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loglens.functions import clf
 from loglens.operators import cohorts, geo, messages, ranking, series, windows
 from loglens.operators.lateness import late_row_audit as audit_late_rows
 from loglens.operators.parse import BEHAVIOR_FIELDS, parse_behavior_lines, split_valid_lines
