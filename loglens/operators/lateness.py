@@ -21,9 +21,9 @@ from loglens.session import checkpoint_root
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
 
-def late_row_audit(log: DataFrame, delay: str = "60 seconds", size: str = "1 minute",
-                   chunks: int | None = None) -> DataFrame:
-    """Records whose watermark is at or after the end of their event-time window.
+def with_watermark(log: DataFrame, delay: str = "60 seconds", size: str = "1 minute", chunks: int | None = None,
+                   keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Timed records with their window (start and end) and the watermark they met.
 
     ``log`` needs the record ``timestamp``, ``partition``, ``offset`` and the
     parsed ``event_time``. ``chunks`` defaults to the shuffle partition count.
@@ -31,10 +31,10 @@ def late_row_audit(log: DataFrame, delay: str = "60 seconds", size: str = "1 min
     spark = log.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    # Chunk ids come from the range partitioning; the four narrow columns are
+    # Chunk ids come from the range partitioning; the few narrow columns are
     # checkpointed so both uses below see the same chunks, and a lost executor
     # re-reads them instead of re-parsing and re-sampling.
-    rows = (timed(log).select(*ARRIVAL_ORDER, "event_time")
+    rows = (timed(log).select(*dict.fromkeys((*ARRIVAL_ORDER, "event_time", *keep)))
             .repartitionByRange(n, *ARRIVAL_ORDER)
             .withColumn("_chunk", F.spark_partition_id())
             .checkpoint())
@@ -50,7 +50,22 @@ def late_row_audit(log: DataFrame, delay: str = "60 seconds", size: str = "1 min
     joined = running.join(F.broadcast(carried), "_chunk")
     highest = F.greatest(F.col("_before_chunk"), F.col("_before_in_chunk"))
     watermark = highest - F.expr(f"INTERVAL {delay}")
-    window_end = F.window("event_time", size).end
-    audited = joined.select("partition", "offset", "event_time", window_end.alias("window_end"),
-                            watermark.alias("watermark"))
-    return audited.filter(F.col("watermark") >= F.col("window_end"))
+    window = F.window("event_time", size)
+    return joined.select(*keep, "event_time", window.start.alias("window_start"), window.end.alias("window_end"),
+                         watermark.alias("watermark"))
+
+
+def late_row_audit(log: DataFrame, delay: str = "60 seconds", size: str = "1 minute",
+                   chunks: int | None = None) -> DataFrame:
+    """Records whose watermark is at or after the end of their event-time window."""
+    met = with_watermark(log, delay, size, chunks).drop("window_start")
+    return met.filter(F.col("watermark") >= F.col("window_end"))
+
+
+def live_and_final_orders(log: DataFrame, delay: str = "60 seconds", size: str = "1 minute") -> DataFrame:
+    """Rows and orders of every window: as a live job counts them, without late records, and with them."""
+    late = F.coalesce(F.col("watermark") >= F.col("window_end"), F.lit(False))
+    is_order = F.coalesce(F.col("user_event") == "order", F.lit(False))
+    return with_watermark(log, delay, size, keep=("user_event",)).groupBy("window_start", "window_end").agg(
+        F.count_if(~late).alias("live_rows"), F.count_if(late).alias("late_rows"), F.count("*").alias("final_rows"),
+        F.count_if(is_order & ~late).alias("live_orders"), F.count_if(is_order).alias("final_orders"))

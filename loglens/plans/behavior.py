@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import cohorts, geo, messages, ranking, series, windows
+from loglens.operators import cohorts, fleet, geo, messages, ranking, series, windows
 from loglens.operators.lateness import late_row_audit as audit_late_rows
 from loglens.operators.parse import BEHAVIOR_FIELDS, parse_behavior_lines, split_valid_lines
 from loglens.session import checkpoint_root, configure
@@ -180,3 +180,9 @@ def registration_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def device_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.device_retention(behavior_log(spark, root, (), fields=("event_time", "mid_id")))
+
+
+def device_fleet_status(spark: SparkSession, root: str) -> DataFrame:
+    log = behavior_log(spark, root, ("partition", "offset", "timestamp"),
+                       fields=("event_time", "event_instant", "mid_id", "device_status"))
+    return fleet.device_fleet_status(log.filter("event_time IS NOT NULL"))
