@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import clf
 from loglens.operators.parse import BEHAVIOR_FIELDS, behavior_field_map
+from loglens.sources.logs import PLACED_LINE, number_lines
 
 REPLACEMENT_CHAR = "�"
 
@@ -25,21 +26,14 @@ def decode_bytes(raw: Column, charset: str = "GB2312") -> Column:
 def read_encoded_logs(spark, path: str) -> DataFrame:
     """Lines of legacy-encoded log files below ``path``: file_path, line_no, raw.
 
-    Files are read whole as bytes (a rotated log file is bounded in size),
-    split on line feeds with the bytes kept intact, and numbered from 1, so
-    ``legacy_log_ingest`` can decode and check every line on its own. Carriage
-    returns stay on the line and are removed after decoding.
+    Lines end at a line feed, keep their bytes as they are and are numbered from
+    1, so ``legacy_log_ingest`` can decode and check every line on its own.
+    Carriage returns stay on the line and are removed after decoding. No charset
+    in use has a line feed inside a character, so large files are read in blocks.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-             .select(F.col("path").alias("file_path"), "content"))
-    # ISO-8859-1 maps every byte to one character and back, so splitting the
-    # text splits the bytes without decoding them.
-    parts = files.select("file_path", F.split(F.decode("content", "ISO-8859-1"), r"\n").alias("parts"))
-    lines = parts.select("file_path", F.size("parts").alias("n"), F.posexplode("parts").alias("pos", "text"))
-    # A final line feed ends the last line rather than starting an empty one.
-    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("text") == "")
-    return lines.filter(~trailing).select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                                          F.encode("text", "ISO-8859-1").alias("raw"))
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).selectExpr(*PLACED_LINE)
+    raw = lines.select("file_path", "block_start", F.col("value").cast("binary").alias("raw"))
+    return number_lines(raw).select("file_path", "line_no", "raw")
 
 
 def legacy_log_ingest(lines: DataFrame, charset: str = "GB2312", raw_col: str = "raw",

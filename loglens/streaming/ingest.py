@@ -1,8 +1,8 @@
 """Forwarding log lines from a watched folder, and routing the dashboard topic.
 
-Line forwarding reads landed line records ``(file_path, line_no, value)``
-with the file stream source, which remembers processed files in its
-checkpoint across restarts. Partial uploads and backup copies are skipped by
+Line forwarding reads a folder of log files (``stream_log_directory``) or landed
+line records ``(file_path, line_no, value)`` with the file stream source, which
+remembers processed files in its checkpoint across restarts. Partial uploads and backup copies are skipped by
 path. Every line is forwarded once. Files arrive whole, so a line can only
 repeat if its file was delivered before: each batch records the files it
 carried in a small file index (one row per file), looks up the earlier
@@ -21,6 +21,7 @@ from loglens.operators.messages import route_messages
 from loglens.operators.parse import is_eligible_file
 from loglens.sinks.batches import read_batches, table_exists, write_batch
 from loglens.sinks.topics import write_kafka
+from loglens.sources.logs import number_lines
 from loglens.streaming.emit import start_writer
 
 LINE_KEY = ["file_path", "line_no"]
@@ -28,10 +29,13 @@ LINE_KEY = ["file_path", "line_no"]
 
 def forward_new_lines(batch: DataFrame, batch_id: int, out: str, servers: str | None = None,
                       topic: str | None = None) -> None:
-    """Append the lines of ``batch`` not forwarded before to ``<out>/forwarded``."""
+    """Append the lines of ``batch`` not forwarded before to ``<out>/forwarded``.
+
+    Lines read from text files get their numbers here and can't repeat within a batch.
+    """
     spark = batch.sparkSession
     sink, index = f"{out}/forwarded", f"{out}/file_index"
-    lines = batch.dropDuplicates(LINE_KEY).persist()
+    lines = (batch.dropDuplicates(LINE_KEY) if "line_no" in batch.columns else number_lines(batch)).persist()
     try:
         files = lines.select("file_path").distinct()
         new = lines
@@ -53,8 +57,9 @@ def forward_new_lines(batch: DataFrame, batch_id: int, out: str, servers: str |
 def start_line_forwarding(lines: DataFrame, out: str, every: str | None = None,
                           servers: str | None = None, topic: str | None = None) -> StreamingQuery:
     """Forward the lines of finished live files to ``<out>/forwarded`` (and a topic)."""
+    place = "line_no" if "line_no" in lines.columns else "block_start"
     eligible = lines.filter(is_eligible_file(F.col("file_path"))).select(
-        "file_path", "line_no", F.col("value").alias("line"))
+        "file_path", place, F.col("value").alias("line"))
     writer = (eligible.writeStream.option("checkpointLocation", f"{out}/checkpoints/forward")
               .foreachBatch(lambda df, bid: forward_new_lines(df, bid, out, servers, topic)))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -9,6 +9,7 @@ from loglens.session import configure, scratch_path
 from loglens.sources.logs import read_log_lines, stream_log_directory
 from loglens.sources.regions import read_map_features, read_regions
 from loglens.sources.tables import read_table
+from loglens.streaming.ingest import forwarded_lines, start_line_forwarding
 
 
 def _dir(spark):
@@ -60,6 +61,33 @@ def test_log_folder_text_sources(spark, tmp_path):
     assert sorted(r.value for r in streamed) == ["d1", "l1", "l2"]
 
 
+def test_folder_lines_are_forwarded_once_with_their_numbers(spark, tmp_path):
+    # Made-up log folder; the long file is read in several blocks.
+    long = [f"line {i} {'x' * (i % 50)}" for i in range(1, 4001)]
+    files = {"a/long.log": long, "b/c/short.log": ["same", "", "same"], "backup/old.log": ["old"], "d.log.filepart": ["cut"]}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    out, size = _dir(spark), spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def forward():
+        start_line_forwarding(stream_log_directory(spark, str(tmp_path)), out).awaitTermination()
+        return sorted((r.file_path.split(str(tmp_path) + "/")[-1], r.line_no, r.line)
+                      for r in forwarded_lines(spark, out).collect())
+
+    def numbered(*names):
+        return [(name, i, line) for name in sorted(names) for i, line in enumerate(files[name], 1)]
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert forward() == numbered("a/long.log", "b/c/short.log")
+        files["e.log"] = ["new"]
+        (tmp_path / "e.log").write_text("new")
+        assert forward() == numbered("a/long.log", "b/c/short.log", "e.log")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_encoded_log_files(spark, tmp_path):
     from loglens.sources.legacy import legacy_log_ingest, read_encoded_logs
     configure(spark)
