@@ -30,10 +30,12 @@ REPORTS = {
 }
 
 
-def run_access_report(spark: SparkSession, root: str, target: str) -> DataFrame:
+def run_access_report(spark: SparkSession, root: str, target: str,
+                      jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Run the report over ``<root>/access_lines`` and store it under ``target``.
 
-    ``target`` is a folder or a ``jdbc:`` URL. Returns (report, row_count) of
+    ``target`` is a folder or a ``jdbc:`` URL, whose driver, user and password
+    ``jdbc_properties`` may give. Returns (report, row_count) of
     the stored tables; a rerun replaces every table.
     """
     staged = f"{target.rstrip('/')}/_parsed" if not target.startswith("jdbc:") else scratch_path(
@@ -45,8 +47,8 @@ def run_access_report(spark: SparkSession, root: str, target: str) -> DataFrame:
     jobs.update({name: build(cleaned) for name, build in REPORTS.items()})
 
     def store(name: str) -> tuple[str, int]:
-        write_report(jobs[name], target, name)
-        return name, _stored_rows(spark, target, name)
+        write_report(jobs[name], target, name, jdbc_properties=jdbc_properties)
+        return name, _stored_rows(spark, target, name, jdbc_properties)
 
     # The report tables are small, independent jobs; submitting them together
     # keeps the executors busy between their short stages.
@@ -56,9 +58,9 @@ def run_access_report(spark: SparkSession, root: str, target: str) -> DataFrame:
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
-def _stored_rows(spark: SparkSession, target: str, table: str) -> int:
+def _stored_rows(spark: SparkSession, target: str, table: str, jdbc_properties: dict[str, str] | None) -> int:
     if target.startswith("jdbc:"):
-        return spark.read.jdbc(target, table).count()
+        return spark.read.jdbc(target, table, properties=jdbc_properties or {}).count()
     return spark.read.parquet(f"{target.rstrip('/')}/{table}").count()
 
 

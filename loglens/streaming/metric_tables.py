@@ -24,6 +24,7 @@ from loglens.functions.labels import axis_label, endwindow, millis_range
 from loglens.operators.windows import (device_status_counts, order_conversion, order_window_counts,
                                        user_event_counts)
 from loglens.sinks.batches import latest_per_key, read_batches, table_exists, write_batch
+from loglens.sinks.reports import append_batch
 from loglens.streaming.emit import emit_early, emit_on_close, with_lateness
 from loglens.streaming.parsed import parsed_schema, read_parsed, start_parse_stage
 from loglens.streaming.state import distinct_devices_stream
@@ -66,36 +67,40 @@ def layout(table: str, metric: DataFrame) -> DataFrame:
     return metric.select(*cols)
 
 
-def _table_writer(out: str, table: str):
+def _table_writer(out: str, table: str, database: str | None, jdbc_properties: dict[str, str] | None):
     def on_batch(metric: DataFrame, batch_id: int) -> None:
         write_batch(layout(table, metric), f"{out}/{table}", batch_id, aggregated=True)
+        append_batch(metric.sparkSession, f"{out}/{table}", batch_id, database, table, jdbc_properties)
     return on_batch
 
 
 def start_metric_tables(records: DataFrame, out: str, delay: str | None = "60 seconds",
-                        every: str | None = None) -> list[StreamingQuery]:
+                        every: str | None = None, database: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None) -> list[StreamingQuery]:
     """A parse stage and one streaming query per table, each with its own checkpoint.
 
     The topic is parsed once (``loglens.streaming.parsed``) and the six table
     queries read the parsed rows. Without a ``delay`` no row is late and no window
     ever closes, so the minute tables get running results as well.
+    With ``database``, a ``jdbc:`` URL, each batch is also appended to its table there.
     """
     parse = start_parse_stage(records, out, every)
     if every is None:
         parse.awaitTermination()
     log = with_lateness(read_parsed(records.sparkSession, out, parsed_schema(records)), delay)
     ck = f"{out}/checkpoints"
+    store = lambda table: _table_writer(out, table, database, jdbc_properties)
     emit_minutes = emit_on_close if delay else emit_early
     return [
         parse,
-        emit_early(device_status_counts(log), f"{ck}/t_device", _table_writer(out, "t_device"), every),
-        emit_early(user_event_counts(log), f"{ck}/t_user", _table_writer(out, "t_user"), every),
+        emit_early(device_status_counts(log), f"{ck}/t_device", store("t_device"), every),
+        emit_early(user_event_counts(log), f"{ck}/t_user", store("t_user"), every),
         emit_early(distinct_devices_stream(log, "province"), f"{ck}/t_device_area",
-                   _table_writer(out, "t_device_area"), every),
-        emit_minutes(order_window_counts(log), f"{ck}/t_order_count", _table_writer(out, "t_order_count"), every),
+                   store("t_device_area"), every),
+        emit_minutes(order_window_counts(log), f"{ck}/t_order_count", store("t_order_count"), every),
         emit_early(distinct_devices_stream(log, "city"), f"{ck}/t_order_city",
-                   _table_writer(out, "t_order_city"), every),
-        emit_minutes(order_conversion(log), f"{ck}/t_order_ttl", _table_writer(out, "t_order_ttl"), every),
+                   store("t_order_city"), every),
+        emit_minutes(order_conversion(log), f"{ck}/t_order_ttl", store("t_order_ttl"), every),
     ]
 
 

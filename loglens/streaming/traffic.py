@@ -15,6 +15,7 @@ from loglens.functions import clf
 from loglens.operators.parse import access_fields, decode_records, parsed_once
 from loglens.operators.windows import traffic_counts
 from loglens.sinks.batches import latest_per_key, read_batches, snapshot_writer
+from loglens.sinks.reports import append_batch
 from loglens.streaming.emit import emit_early, with_lateness
 
 
@@ -25,12 +26,21 @@ def records_as_access_log(records: DataFrame) -> DataFrame:
 
 
 def start_traffic_windows(records: DataFrame, out: str, delay: str | None = "5 minutes",
-                          size: str = "5 minutes", every: str | None = None) -> StreamingQuery:
-    """Start the traffic query; snapshots go to ``<out>/snapshots``."""
+                          size: str = "5 minutes", every: str | None = None, database: str | None = None,
+                          jdbc_properties: dict[str, str] | None = None) -> StreamingQuery:
+    """Start the traffic query; snapshots go to ``<out>/snapshots``.
+
+    With ``database``, a ``jdbc:`` URL, each batch is also appended to the table ``snapshots`` there.
+    """
+    store = snapshot_writer(f"{out}/snapshots")
+
+    def on_batch(counts: DataFrame, batch_id: int) -> None:
+        store(counts, batch_id)
+        append_batch(counts.sparkSession, f"{out}/snapshots", batch_id, database, "snapshots", jdbc_properties)
+
     log = with_lateness(records_as_access_log(records), delay)
     metric = traffic_counts(log, size)
-    return emit_early(metric, f"{out}/checkpoints/traffic", snapshot_writer(f"{out}/snapshots"), every,
-                      name=None)
+    return emit_early(metric, f"{out}/checkpoints/traffic", on_batch, every, name=None)
 
 
 def traffic_snapshots(spark: SparkSession, out: str) -> DataFrame:
