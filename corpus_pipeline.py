@@ -16,7 +16,7 @@ from loglens.sources.tables import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Rejected documents go."""
-    return quality.judge(docs, read_table(spark, root, "labels")).filter("kept").select(*docs.columns)
+    return quality.keep_good(docs, read_table(spark, root, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

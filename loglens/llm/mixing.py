@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.text import SPACES, whole_text
+from loglens.llm.text import SPACES, put_back, set_aside, whole_text
 from loglens.session import checkpoint_root
 
 _SLICE_BITS = 12
+ADDED = ("size", "source_size", "target", "copies", "taken", "finish_time", "pass_time")
 
 
 def word_count(text: Column) -> Column:
@@ -58,8 +59,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: in
     Columns of ``docs`` with the added names are replaced.
     """
     checkpoint_root(docs.sparkSession)
-    queued = (docs.drop("size", "source_size", "target", "copies", "taken", "finish_time", "pass_time")
-              .withColumn("size", word_count(whole_text(text)))
+    docs, names = set_aside(docs, source, id_column, text)
+    queued = (docs.withColumn("size", word_count(whole_text(text)))
               .withColumn("_order", F.xxhash64(F.lit(seed), id_column, whole_text(text)))
               .withColumn("_slice", F.shiftright("_order", 64 - _SLICE_BITS)))
     # Running totals are taken within slices of a queue, so a large source is not one window.
@@ -81,13 +82,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: in
     return (given.withColumn("copies", copies.cast("int")).withColumn("taken", F.col("copies") * F.col("size"))
             .withColumn("finish_time", F.col("_upto") / F.col("weight"))
             .withColumn("pass_time", F.col("source_size") / F.col("weight"))
-            .drop("_order", "_slice", "_in_slice", "_source", "_before", "_upto", "weight"))
+            .select(*put_back(names, *ADDED), *ADDED))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row per copy taken, range-sorted by virtual finish time."""
+    used = {"source": "source", "id_column": "doc_id", "text": "text"}
+    docs, names = set_aside(docs, *(options.get(name, column) for name, column in used.items()))
     mixed = mix(docs, **options).filter("copies > 0")
     each = mixed.select(*docs.columns, F.explode(F.transform(
         F.sequence(F.lit(0), F.col("copies") - 1),
         lambda turn: F.col("finish_time") + turn * F.col("pass_time"))).alias("_finish"))
-    return each.repartitionByRange("_finish").sortWithinPartitions("_finish").drop("_finish")
+    return each.repartitionByRange("_finish").sortWithinPartitions("_finish").select(*put_back(names))

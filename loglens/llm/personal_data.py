@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.text import broadcast_if_small, document_frequency, letter_words, matches, text_key, whole_text
+from loglens.llm.text import (broadcast_if_small, document_frequency, letter_words, matches, put_back, set_aside,
+                              text_key, whole_text)
 from loglens.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -157,6 +158,7 @@ def sanitise(docs: DataFrame, text: str = "text", share_with: int = 20, **thresh
     the kind in brackets stands in. Of overlapping spans the first counts, and
     the rest of the others is removed with it.
     """
+    docs, names = set_aside(docs, text)
     found = find_personal_data(docs.select(F.lit(0).alias("_id"), text), "_id", text, **thresholds)
     each = (found.filter(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
             .select("text_key", F.inline("spans")).withColumn("general", _general(F.col("kind"), F.col("value"))))
@@ -177,4 +179,4 @@ def sanitise(docs: DataFrame, text: str = "text", share_with: int = 20, **thresh
         F.col(text), acc["upto"].cast("int") + 1, F.length(text)))
     cleaned = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.aggregate("_spans", start, step, rest))
     return (docs.join(per_text, text_key(text) == F.col("_key"), "left").withColumn(text, cleaned)
-            .select(*docs.columns))
+            .select(*put_back(names)))

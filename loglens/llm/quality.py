@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.text import SPACES, UPPER, count_chars, let, whole_text, words
+from loglens.llm.text import SPACES, UPPER, count_chars, let, put_back, set_aside, whole_text, words
 from loglens.session import checkpoint_root
 
 PHRASE = 5
@@ -146,9 +146,18 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column:
     Columns of ``docs`` named ``measures`` or ``kept`` are replaced. Texts are
     measured twice, for the cutoffs and for the verdict, and never shuffled.
     """
+    docs, names = set_aside(docs, id_column, stratum, text)
     measured = with_measures(docs, text)
     known = measured.select(id_column, stratum, "measures").join(_one_label(labels, id_column), id_column)
-    return with_verdict(measured, learn_cutoffs(known, stratum), stratum)
+    judged = with_verdict(measured, learn_cutoffs(known, stratum), stratum)
+    return judged.select(*put_back(names, "measures", "kept"), "measures", "kept")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id",
+              text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns only."""
+    docs, names = set_aside(docs, id_column, stratum, text)
+    return judge(docs, labels, stratum, id_column, text).filter("kept").select(*put_back(names))
 
 
 def verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id",

@@ -14,7 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.text import LOWER, UPPER, document_frequency, matches, text_key, whole_text
+from loglens.llm.text import (LOWER, UPPER, document_frequency, matches, put_back, set_aside, text_key,
+                              whole_text)
 from loglens.session import checkpoint_root
 
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}+"
@@ -143,6 +144,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFr
     Only texts with a candidate are shuffled; the others pass straight through.
     """
     text = options.get("text", "text")
+    docs, names = set_aside(docs, text, options.get("path", "source"))
     body = whole_text(text)
     has_candidate = F.regexp(body, F.lit(CANDIDATE))
     per_text = _per_text(judged_candidates(docs, **options)).withColumnRenamed("text_key", "_key")
@@ -152,4 +154,5 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFr
     values = F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0))
     shown = F.zip_with(values, F.col("_found"), lambda v, s: F.when(s["is_secret"], F.lit(mask)).otherwise(v))
     cleaned = F.array_join(F.flatten(F.zip_with(gaps, shown, lambda g, v: F.array(g, F.coalesce(v, F.lit(""))))), "")
-    return docs.filter(~has_candidate).unionByName(hit.withColumn(text, cleaned).select(*docs.columns))
+    masked = docs.filter(~has_candidate).unionByName(hit.withColumn(text, cleaned).select(*docs.columns))
+    return masked.select(*put_back(names))

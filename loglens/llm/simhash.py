@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
+from loglens.llm.text import put_back, set_aside
 from loglens.session import checkpoint_root
 
 _STEP = 1 << 16
@@ -134,6 +135,7 @@ def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column:
 
     Rows that repeat that id are reduced to one. A group without any id keeps one row.
     """
+    docs, names = set_aside(docs, id_column, text)
     groups = near_duplicates(docs, shingle, distance, id_column, text)
     firsts = (groups.filter(F.col(id_column).eqNullSafe(F.col("component_id")))
               .groupBy(F.col(id_column).alias("_id"), F.col("bits").alias("_bits"), "component_id")
@@ -144,4 +146,4 @@ def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column:
     nameless = firsts.filter(F.col("_id").isNull()).select("_bits")
     without = (docs.filter(F.col(id_column).isNull()).withColumn("_own", fingerprint(F.col(text), shingle))
                .join(nameless, F.col("_own") == F.col("_bits"), "left_semi").dropDuplicates(["_own"]).drop("_own"))
-    return stay.filter("_rows = 1").drop("_rows").unionAll(repeated).unionAll(without)
+    return stay.filter("_rows = 1").drop("_rows").unionAll(repeated).unionAll(without).select(*put_back(names))

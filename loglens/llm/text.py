@@ -94,6 +94,20 @@ def document_frequency(docs: DataFrame, terms: DataFrame, text: str = "text") ->
     return spoken.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms.select("term").distinct(), "term", "left_semi")
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with new names for the columns that an operator does not use, and the name of each column now.
+
+    So no column of the caller can clash with one that the operator adds on its way.
+    """
+    names = {c: c if c in used else f"_aside_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def put_back(names: dict[str, str], *replaced: str) -> list[Column]:
+    """The columns that ``set_aside`` was given, under their own names, without those that are ``replaced``."""
+    return [F.col(now).alias(own) for own, now in names.items() if own not in replaced]
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``most_rows`` rows; beyond that Spark joins by shuffle."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

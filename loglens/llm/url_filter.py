@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.text import LOWER, UPPER
+from loglens.llm.text import LOWER, UPPER, put_back, set_aside
 
 #: 64-bit blocks of the filter: 1 MB of bits and keys whatever the number of listings.
 BLOCKS = 1 << 16
@@ -64,6 +64,7 @@ def judge_urls(pages: DataFrame, listings: DataFrame, url: str = "url") -> DataF
               .withColumn("rank", F.struct("is_rule", F.length("key"), "key")))
     longest = listed.agg(F.max("host_length"), F.max("path_length")).first()
     most_host, most_path = longest[0] or 0, longest[1] or 0
+    pages, names = set_aside(pages, url)
     urls = with_canonical(pages, url)
     suffix = F.transform(F.sequence(F.lit(-1), -F.size(F.split("host", r"\."))),
                          lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), i))
@@ -83,5 +84,6 @@ def judge_urls(pages: DataFrame, listings: DataFrame, url: str = "url") -> DataF
                            & (F.col("bits").bitwiseAND(_mask(F.col("key"))) == _mask(F.col("key"))), "left_semi")
     decided = (possible.join(listed, ["key", "host_length"]).groupBy("host", "path")
                .agg(F.max_by(F.struct("verdict", F.when(F.col("is_rule"), F.col("key")).alias("rule")), "rank").alias("_hit")))
-    return (urls.join(decided, ["host", "path"], "left").withColumn("rule", F.col("_hit.rule"))
-            .withColumn("verdict", F.coalesce("_hit.verdict", F.lit("allow"))).drop("_hit"))
+    return urls.join(decided, ["host", "path"], "left").select(
+        *put_back(names, "host", "path", "rule", "verdict"), "host", "path", F.col("_hit.rule").alias("rule"),
+        F.coalesce("_hit.verdict", F.lit("allow")).alias("verdict"))
