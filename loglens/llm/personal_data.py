@@ -5,9 +5,8 @@ a word reveals it is estimated from co-occurrence: their pointwise mutual
 information as a share of the entity's own information content. A word that
 reaches ``disclosure`` of it is removed like the identifier itself, wherever it
 stands. To be counted, a word must stand near the entity in ``support``
-different passages. Near copies of one document are no evidence: passages are
-told apart by the least hash of their words, which copies share, and weighed by
-how evenly they occur.
+different passages. Near copies of one passage count once, however many there
+are; the word in question has no say in what is a copy.
 Identifiers are generalised to what many of them share (a mail domain, a
 network, a country code), or removed if too few do.
 """
@@ -17,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.text import (broadcast_if_small, document_frequency, letter_words, matches, put_back, set_aside,
+from loglens.llm.components import connected_components
+from loglens.llm.text import (broadcast_if_small, document_frequency, let, letter_words, matches, put_back, set_aside,
                               text_key, whole_text)
 from loglens.session import checkpoint_root
 
@@ -33,6 +33,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CARD_IN_RUN = r"(?<![0-9])[0-9]{13,19}+(?![0-9])"
 PHONE_IN_RUN = r"\+[0-9]{1,3}+\x20?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"
 WINDOW = 60
+_BANDS, _HASHES = 8, 8
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
@@ -78,28 +79,56 @@ def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", discl
     ``found`` has a row per document with ``spans`` and ``around``, the passage
     around each span. Without supported pairs there is nothing to count, and no rows.
     """
-    near = (found.select("text_key", F.inline(F.arrays_zip("spans", "around")))
-            .select("text_key", F.concat_ws(":", "spans.kind", F.lower("spans.value")).alias("entity"),
-                    F.col("spans.kind").alias("kind"), letter_words(F.col("around")).alias("w"))
-            .withColumn("passage", F.array_min(F.transform("w", lambda w: F.xxhash64(w)))))
-    n_entity = near.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
-    copies = F.col("copies")
-    pairs = (near.select("entity", "kind", "passage", "text_key", F.explode("w").alias("term"))
-             .groupBy("entity", "kind", "term", "passage").agg(F.count_distinct("text_key").cast("double").alias("copies"))
-             .groupBy("entity", "kind", "term")
-             .agg((F.sum(copies) * F.sum(copies) / F.sum(copies * copies)).alias("passages"), F.sum(copies).alias("n_both"))
-             .filter(F.col("passages") >= support).join(n_entity, "entity").checkpoint())
+    texts = found.groupBy("text_key").agg(F.first("spans").alias("spans"), F.first("around").alias("around"),
+                                          F.count("*").alias("copies"))
+    near = (texts.select("text_key", "copies", F.inline(F.arrays_zip("spans", "around")))
+            .select("text_key", "copies", F.concat_ws(":", "spans.kind", F.lower("spans.value")).alias("entity"),
+                    F.col("spans.kind").alias("kind"), letter_words(F.col("around")).alias("w")).checkpoint())
+    n_entity = (near.select("entity", "text_key", "copies").distinct()
+                .groupBy("entity").agg(F.sum("copies").alias("n_entity")))
+    pairs = (near.select("entity", "kind", "text_key", "copies", F.explode("w").alias("term"))
+             .groupBy("entity", "kind", "term", "text_key", "copies").agg(F.count("*").alias("n"))
+             .groupBy("entity", "kind", "term").agg(F.sum("copies").alias("n_both"), F.sum("n").alias("n"))
+             .filter(F.col("n") >= support).drop("n").join(n_entity, "entity").checkpoint())
     if pairs.isEmpty():
         return pairs.select("term", "kind", F.lit(0.0).alias("share"))
     total = F.lit(float(max(2, docs.count())))
     # Information in bits: of the pair beyond chance, and of the entity alone.
     mutual = F.log2(total * F.col("n_both") / (F.col("n_entity") * F.col("n_docs")))
     own = F.log2(total / F.col("n_entity"))
-    return (pairs.join(document_frequency(docs, pairs, text), "term").withColumn("share", F.try_divide(mutual, own))
-            .filter(F.col("share") >= disclosure)
+    likely = (pairs.join(document_frequency(docs, pairs, text), "term").withColumn("share", F.try_divide(mutual, own))
+              .filter(F.col("share") >= disclosure).select("entity", "term", "kind", "share").checkpoint())
+    passages = (near.select("entity", "w", F.explode("w").alias("term"))
+                .join(broadcast_if_small(likely.select("entity", "term")), ["entity", "term"], "left_semi"))
+    return (likely.join(different_passages(passages).filter(F.col("n_passages") >= support), ["entity", "term"])
             .groupBy("term").agg(F.max_by("kind", "share").alias("kind"), F.max("share").alias("share")))
 
 
+def different_passages(passages: DataFrame) -> DataFrame:
+    """(entity, term, n_passages): in how many passages each pair occurs, near copies counted once.
+
+    ``passages`` has a row per pair and passage, with its words ``w``. Passages
+    are compared without the term. Two are copies if all ``_HASHES`` least hashes
+    of one of ``_BANDS`` signatures agree, or if other copies connect them: so are
+    most that share nine words in ten, and hardly any that share a quarter.
+    """
+    def signatures(hashes: Column) -> Column:
+        least = lambda seed: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, seed)))
+        return F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), lambda band: F.xxhash64(
+            "entity", "term", band, F.transform(F.sequence(F.lit(0), F.lit(_HASHES - 1)),
+                                                lambda i: least(band * _HASHES + i))))
+
+    rest = F.array_sort(F.array_remove("w", F.col("term")))
+    each = (passages.select("entity", "term", rest.alias("rest")).distinct()
+            .withColumn("node", F.xxhash64("entity", "term", "rest")).checkpoint())
+    signed = each.select("node", F.explode(let(F.transform("rest", lambda w: F.xxhash64(w)), signatures)).alias("cell"))
+    signed = signed.checkpoint()
+    hubs = signed.groupBy("cell").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    links = signed.join(hubs, "cell").select("a", F.col("node").alias("b"))
+    return (each.join(connected_components(links), "node", "left").groupBy("entity", "term")
+            .agg(F.count_distinct(F.coalesce("component", "node")).alias("n_passages")))
+
+
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **thresholds) -> DataFrame:
     """(id, text_key, identifiers, spans) for every row of ``docs``.
 

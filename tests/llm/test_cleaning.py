@@ -100,6 +100,21 @@ def test_words_that_reveal_an_identifier_are_found_and_removed(spark):
     assert len(shown) == 372 and not any("Zarkov" in (r.text or "") or "@" in (r.text or "") for r in shown)
 
 
+def test_copies_neither_hide_nor_replace_independent_passages(spark):
+    random.seed(9)
+    vocabulary = [f"v{a}{b}x" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    say = lambda n: " ".join(random.choices(vocabulary, k=n))
+    one, other = say(16), say(16)
+    told = [f"{say(9)} Zarkov writes from z@ark.example {say(9)}" for _ in range(12)]
+    told += [f"{random.choice(vocabulary)} {one} Zarkov writes from z@ark.example" for _ in range(150)]
+    told += [f"{one} Zarkov writes from z@ark.example"] * 150
+    copied = [f"{random.choice(vocabulary)} {other[:40]} Quimby then q@uim.example" for _ in range(60)]
+    rows = texts(spark, told + copied + [say(40) for _ in range(500)])
+    found = {r.doc_id: {s.value for s in r.spans} for r in personal_data.find_personal_data(rows).collect()}
+    assert all("Zarkov" in found[i] for i in range(312))
+    assert all(found[i] == {"q@uim.example"} for i in range(312, 372))
+
+
 def test_places_of_many_matches(spark):
     text = "ab " * 700 + "é ab"
     row = spark.createDataFrame([(text,)], "t string").select(
