@@ -7,6 +7,10 @@ reaches ``disclosure`` of it is removed like the identifier itself, wherever it
 stands. To be counted, a word must stand near the entity in ``support``
 different passages. Near copies of one passage count once, however many there
 are; the word in question has no say in what is a copy.
+Most identifiers are too rare for that. So the same is estimated for the group
+that an identifier belongs to (its mail domain, network, country code or card
+issuer), from all passages with any member. A word that reveals the group points
+to its members if it stands near fewer than ``share_with`` of them.
 Identifiers are generalised to what many of them share (a mail domain, a
 network, a country code), or removed if too few do.
 """
@@ -73,7 +77,7 @@ def adjoining_identifiers(text: Column, known: Column) -> Column:
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", disclosure: float = 0.8,
-                    support: int = 5) -> DataFrame:
+                    support: int = 5, share_with: int = 20) -> DataFrame:
     """(term, kind, share): words of ``docs`` that reveal an identifier, with the most revealed kind.
 
     ``found`` has a row per document with ``spans`` and ``around``, the passage
@@ -81,9 +85,12 @@ def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", discl
     """
     texts = found.groupBy("text_key").agg(F.first("spans").alias("spans"), F.first("around").alias("around"),
                                           F.count("*").alias("copies"))
+    kind, value = F.col("spans.kind"), F.lower("spans.value")
+    group = F.coalesce(_general(kind, value), F.substring(_digits(value), 1, 6))
     near = (texts.select("text_key", "copies", F.inline(F.arrays_zip("spans", "around")))
-            .select("text_key", "copies", F.concat_ws(":", "spans.kind", F.lower("spans.value")).alias("entity"),
-                    F.col("spans.kind").alias("kind"), letter_words(F.col("around")).alias("w")).checkpoint())
+            .select("text_key", "copies", kind.alias("kind"), value.alias("value"), letter_words(F.col("around")).alias("w"),
+                    F.explode(F.array(F.concat_ws(":", kind, value), F.concat_ws(" group:", kind, group))).alias("entity"))
+            .checkpoint())
     n_entity = (near.select("entity", "text_key", "copies").distinct()
                 .groupBy("entity").agg(F.sum("copies").alias("n_entity")))
     pairs = (near.select("entity", "kind", "text_key", "copies", F.explode("w").alias("term"))
@@ -98,8 +105,13 @@ def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", discl
     own = F.log2(total / F.col("n_entity"))
     likely = (pairs.join(document_frequency(docs, pairs, text), "term").withColumn("share", F.try_divide(mutual, own))
               .filter(F.col("share") >= disclosure).select("entity", "term", "kind", "share").checkpoint())
-    passages = (near.select("entity", "w", F.explode("w").alias("term"))
+    if likely.isEmpty():
+        return likely.select("term", "kind", "share")
+    passages = (near.select("entity", "value", "w", F.explode("w").alias("term"))
                 .join(broadcast_if_small(likely.select("entity", "term")), ["entity", "term"], "left_semi"))
+    members = passages.groupBy("entity", "term").agg(F.count_distinct("value").alias("n"))
+    pointing = members.filter((F.col("n") == 1) | (F.col("n") < share_with)).drop("n").checkpoint()
+    passages = passages.join(broadcast_if_small(pointing), ["entity", "term"], "left_semi")
     return (likely.join(different_passages(passages).filter(F.col("n_passages") >= support), ["entity", "term"])
             .groupBy("term").agg(F.max_by("kind", "share").alias("kind"), F.max("share").alias("share")))
 
@@ -188,7 +200,7 @@ def sanitise(docs: DataFrame, text: str = "text", share_with: int = 20, **thresh
     the rest of the others is removed with it.
     """
     docs, names = set_aside(docs, text)
-    found = find_personal_data(docs.select(F.lit(0).alias("_id"), text), "_id", text, **thresholds)
+    found = find_personal_data(docs.select(F.lit(0).alias("_id"), text), "_id", text, share_with=share_with, **thresholds)
     each = (found.filter(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
             .select("text_key", F.inline("spans")).withColumn("general", _general(F.col("kind"), F.col("value"))))
     shared = (each.filter("general IS NOT NULL").groupBy("kind", "general")

@@ -115,6 +115,20 @@ def test_copies_neither_hide_nor_replace_independent_passages(spark):
     assert all(found[i] == {"q@uim.example"} for i in range(312, 372))
 
 
+def test_words_that_reveal_rare_identifiers_are_found_by_their_group(spark):
+    random.seed(10)
+    vocabulary = [f"u{a}{b}x" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    say = lambda n: " ".join(random.choices(vocabulary, k=n))
+    told = [f"{say(12)} {who} {say(12)}" for i in range(8) for who in (
+        f"Arkwerk m{i}@ark.example", f"Netzhaus 10.77.3.{i}", f"Vorwahl +49 30 555010{i}")]
+    many = [f"{say(12)} Postfach p{i}@big.example {say(12)}" for i in range(40)]
+    rows = texts(spark, told + many + [f"{say(9)} Arkwerk {say(9)}"] + [say(40) for _ in range(300)])
+    found = {r.doc_id: {s.value for s in r.spans} for r in personal_data.find_personal_data(rows).collect()}
+    assert found[0] == {"m0@ark.example", "Arkwerk"} and found[64] == {"Arkwerk"}
+    assert found[1] == {"10.77.3.0", "Netzhaus"} and found[2] == {"+49 30 5550100", "Vorwahl"}
+    assert found[24] == {"p0@big.example"}, "a word near very many identifiers points to none"
+
+
 def test_places_of_many_matches(spark):
     text = "ab " * 700 + "é ab"
     row = spark.createDataFrame([(text,)], "t string").select(
