@@ -30,7 +30,7 @@ _BUCKETS = 256
 def byte_level_encoder(vocabulary: bytes) -> tiktoken.Encoding:
     """Encoder for the contents of a byte-level BPE ``tokenizer.json`` whose ids follow its merges.
 
-    Special tokens are ordinary text. Such a file spells bytes as printable
+    Its added tokens keep their own ids. Such a file spells bytes as printable
     characters: those that print in Latin-1 stand for themselves, the others
     take the code points from 256 on.
     """
@@ -38,10 +38,10 @@ def byte_level_encoder(vocabulary: bytes) -> tiktoken.Encoding:
     spelled = {chr(b): b for b in printable}
     spelled |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
     described = json.loads(vocabulary)
-    special = {token["content"] for token in described.get("added_tokens", ())}
+    special = {token["content"]: token["id"] for token in described.get("added_tokens", ())}
     ranks = {bytes(spelled[c] for c in token): rank
              for token, rank in described["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, id_column: str = "doc_id",
@@ -59,7 +59,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0,
         for batch in batches:
             rows = []
             for name, body in zip(batch["id"], batch["text"]):
-                ids = np.append(encode(body or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(body or "", allowed_special="all"), end_id).astype("<u4")
                 ends = range((len(ids) - 1) % length + 1, len(ids) + 1, length)
                 for k, end in enumerate(ends):
                     start = ends[k - 1] if k else 0

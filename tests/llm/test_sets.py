@@ -89,7 +89,6 @@ def test_packed_sequences_hold_every_token_once(spark, small):
         spark.createDataFrame(odd, "doc_id long, text string"))
     packed = packing.pack(packing.pieces(docs, VOCABULARY)).cache()
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     want = sorted(zlib.crc32(np.array(tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0], "<u4").tobytes())
                   for r in docs.collect())
     pieces = defaultdict(list)
@@ -105,6 +104,13 @@ def test_packed_sequences_hold_every_token_once(spark, small):
     assert sum(map(len, joined.values())) == total and len(joined) <= 1.05 * total / 2048 + 1
 
 
+def test_added_tokens_keep_their_ids(spark):
+    text = "one <|endoftext|> two<|endoftext|><|endoftext|>\n<|endoftext"
+    cut = packing.pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), VOCABULARY).first()
+    assert cut.ids == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids + [0]
+    assert cut.ids[:4] == [505, 220, 50256, 734]
+
+
 def test_plan_fills_sequences_without_overlap():
     random.seed(7)
     counts = {size: random.randrange(1, 400) for size in random.sample(range(1, 129), 60)}
