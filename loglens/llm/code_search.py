@@ -22,9 +22,19 @@ BLOCK, CHUNK = 250_000, 500
 
 
 def sign_code(vector: str) -> Column:
-    """64 bits as a long: whether each of the first 64 elements is above 0. Null for a null vector."""
+    """64 bits as a long: whether each element is above 0. Null for a null vector.
+
+    Of a vector with more than 64 elements, the bits are the signs of 64 fixed
+    random projections, each a sum of all elements with signs drawn by hash.
+    """
+    def projection(i: Column) -> Column:
+        signed = F.transform(vector, lambda v, j: F.coalesce(F.nanvl(v.cast("double"), F.lit(0.0)), F.lit(0.0)) * (
+            1 - 2 * F.call_function("shiftrightunsigned", F.xxhash64(j), i).bitwiseAND(F.lit(1))))
+        return F.aggregate(signed, F.lit(0.0), lambda a, b: a + b)
+
     bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function(
-        "shiftleft", F.coalesce(F.get(vector, i) > 0, F.lit(False)).cast("long"), i))
+        "shiftleft", F.coalesce(F.when(F.size(vector) > 64, projection(i)).otherwise(F.get(vector, i)) > 0,
+                                F.lit(False)).cast("long"), i))
     return F.when(F.col(vector).isNotNull(), F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 
 

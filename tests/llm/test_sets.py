@@ -148,3 +148,15 @@ def test_nearest_codes_are_exact(spark):
         got[r.query_id].append((r.distance, r.neighbour_id))
     apart = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
     assert got == {i: sorted((apart(c, x), j) for j, x in rows if j != i)[:10] for i, c in rows if i % 20 == 0}
+
+
+def test_codes_of_long_vectors_use_every_element(spark):
+    random.seed(12)
+    base = [random.gauss(0, 1) for _ in range(256)]
+    near, far = [x + random.gauss(0, 0.1) for x in base], base[:64] + [-x for x in base[64:]]
+    rows = [(0, base), (1, near), (2, far), (3, base[:64]), (4, None)]
+    code = {r.i: r.c for r in spark.createDataFrame(rows, "i int, v array<double>").select(
+        "i", code_search.sign_code("v").alias("c")).collect()}
+    apart = lambda a, b: ((code[a] ^ code[b]) & (1 << 64) - 1).bit_count()
+    assert apart(0, 1) < 10 and apart(0, 2) > 25 and code[4] is None
+    assert code[3] & (1 << 64) - 1 == sum((x > 0) << i for i, x in enumerate(base[:64]))
