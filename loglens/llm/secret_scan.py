@@ -78,23 +78,25 @@ def with_features(found: DataFrame, docs: DataFrame, text: str = "text") -> Data
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """Findings whose nature their form settles, with ``label``: 1 for issued access keys and values
-    assigned to a secret's name, 0 for plain numbers and for words with a number attached."""
+    """``found`` with ``label``: 1 for issued access keys and values assigned to a secret's name, 0 for
+    plain numbers and for words with a number attached, null where the form doesn't settle it."""
     value, before = F.col("value"), F.col("before")
     is_key = F.regexp(value, F.lit(r"^(AKIA|ASIA)[A-Z0-9]{16}$")) | F.regexp(
         before, F.lit(SECRET_NAMES + r"[\"']?\s*[=:]\s*[\"']?$"))
     is_other = F.regexp(value, F.lit(r"^[0-9_/+-]+=*$|^[A-Za-z]{8,}[-_/]?[0-9]{1,4}$"))
-    return found.withColumn("label", F.when(is_key, 1.0).when(is_other, 0.0)).filter("label IS NOT NULL")
+    return found.withColumn("label", F.when(is_key, 1.0).when(is_other, 0.0))
 
 
 def train(findings: DataFrame, max_rows: int = 20_000) -> PipelineModel | None:
-    """A forest fitted to labelled findings with ``FEATURES``: all, or ``max_rows`` chosen by hash.
+    """A forest fitted to labelled findings with ``FEATURES``: all, or half of ``max_rows`` of either
+    label, chosen by hash, so that a rare label is never missed.
 
     None if they are all of one kind, as nothing can be told apart then.
     """
     checkpoint_root(findings.sparkSession)
-    sample = (findings.select("label", *FEATURES, F.xxhash64("text_key", "nth").alias("_order"))
-              .orderBy("_order").limit(max_rows).drop("_order").checkpoint())
+    ordered = findings.select("label", *FEATURES, F.xxhash64("text_key", "nth").alias("_order"))
+    some = lambda label: ordered.filter(F.col("label") == label).orderBy("_order").limit(max_rows // 2)
+    sample = some(0).unionAll(some(1)).drop("_order").checkpoint()
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20, maxDepth=5, seed=11)
@@ -106,13 +108,13 @@ def judged_candidates(docs: DataFrame, findings: DataFrame | None = None, path:
     """All distinct candidates of ``docs`` with ``score`` and ``is_secret``.
 
     ``findings`` are labelled findings with ``FEATURES``; by default, those of
-    ``docs`` that their format settles. Without a model every candidate counts.
+    ``docs`` that their format settles. If those are all of one kind, the format alone decides.
     """
     checkpoint_root(docs.sparkSession)
     found = with_features(candidates(docs, path, text).checkpoint(), docs, text).checkpoint()
     model = train(label_by_format(found) if findings is None else findings)
     if model is None:
-        scored = found.withColumn("score", F.lit(1.0))
+        scored = label_by_format(found).withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select(*found.columns, "score", (F.col("score") >= threshold).alias("is_secret")).checkpoint()

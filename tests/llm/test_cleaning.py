@@ -151,3 +151,13 @@ def test_secrets_are_told_from_numbers_and_masked(spark):
     masked = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
     assert masked[0] == "please use [SECRET] for it" and masked[60] == "set password=[SECRET] now"
     assert all(masked[i] == rows[i] for i in range(120, 243))
+
+
+def test_numbers_stay_where_keys_are_rare_or_missing(spark):
+    random.seed(13)
+    numbers = [f"order {random.randrange(10**15, 10**16)} was sent" for _ in range(300)]
+    docs = texts(spark, numbers).withColumn("source", F.lit("s"))
+    assert secret_scan.find_secrets(docs).filter("n_secrets > 0").count() == 0
+    rare = texts(spark, [*numbers, "set password=0a1b2c3d4e5f60718 now"]).withColumn("source", F.lit("s"))
+    found = secret_scan.with_features(secret_scan.candidates(rare), rare)
+    assert secret_scan.train(secret_scan.label_by_format(found), max_rows=20) is not None
