@@ -1,7 +1,7 @@
 """Secrets in documents: wide candidate search, then a random forest that removes false positives.
 
-A candidate is any run of 16 or more key characters with a digit in it. The
-forest judges it by its length and character make-up, the share of its letters
+A candidate is any value assigned to a secret's name, and any run of 16 or more
+key characters with a digit in it. The forest judges it by its length and character make-up, the share of its letters
 that are words of the corpus, the document's path and the words before it.
 """
 
@@ -18,10 +18,16 @@ from loglens.llm.text import (LOWER, UPPER, document_frequency, matches, put_bac
                               whole_text)
 from loglens.session import checkpoint_root
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}+"
-CONTEXT = 32
 #: Words that name a secret in an assignment.
 SECRET_NAMES = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|credential|bearer|auth)"
+# The short look behind comes first, as it rules out nearly every place at little cost.
+_ASSIGNED = r"(?<=[=:]\s{0,9}%s)(?<=" + SECRET_NAMES.replace("(?i)(", "(?i:") + r"[\"']?\s{0,9}[=:]\s{0,9}%s)"
+_QUOTED = "|".join(f"(?<={q}){_ASSIGNED % (q, q)}" + rf"(?:[^{q}\\\r\n]|\\.)++(?={q})" for q in "\"'")
+_BARE = r"(?<=[=:\s\"'])" + _ASSIGNED % ("[\"']?", "[\"']?") + r"(?![\s\"'])\S*[^\s\"',;.)}\]]"
+_RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}+"
+#: A value in quotes reaches to the closing one, any other to the next white space.
+CANDIDATE = f"{_QUOTED}|{_BARE}|{_RUN}"
+CONTEXT = 32
 #: Path parts of material that holds made-up keys.
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|demo|docs?)([/._-]|$)"
 FEATURES = ["length", "transition_rate", "digit_share", "upper_share", "hex_share", "word_share", "example_path",
@@ -79,12 +85,15 @@ def with_features(found: DataFrame, docs: DataFrame, text: str = "text") -> Data
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """``found`` with ``label``: 1 for issued access keys and values assigned to a secret's name, 0 for
-    plain numbers and for words with a number attached, null where the form doesn't settle it."""
+    plain numbers, for words with a number attached and for common words after a colon, as in
+    "password: required", null where the form doesn't settle it. Needs ``word_share``."""
     value, before = F.col("value"), F.col("before")
     is_key = F.regexp(value, F.lit(r"^(AKIA|ASIA)[A-Z0-9]{16}$")) | F.regexp(
         before, F.lit(SECRET_NAMES + r"[\"']?\s*[=:]\s*[\"']?$"))
     is_other = F.regexp(value, F.lit(r"^[0-9_/+-]+=*$|^[A-Za-z]{8,}[-_/]?[0-9]{1,4}$"))
-    return found.withColumn("label", F.when(is_key, 1.0).when(is_other, 0.0))
+    is_prose = (F.regexp(value, F.lit(r"^\p{L}\p{Ll}*$")) & F.regexp(before, F.lit(r":\s+$"))
+                & ((F.length(value) < 3) | (F.col("word_share") == 1)))
+    return found.withColumn("label", F.when(is_prose, 0.0).when(is_key, 1.0).when(is_other, 0.0))
 
 
 def train(findings: DataFrame, max_rows: int = 20_000) -> PipelineModel | None:

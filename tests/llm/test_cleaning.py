@@ -161,3 +161,16 @@ def test_numbers_stay_where_keys_are_rare_or_missing(spark):
     rare = texts(spark, [*numbers, "set password=0a1b2c3d4e5f60718 now"]).withColumn("source", F.lit("s"))
     found = secret_scan.with_features(secret_scan.candidates(rare), rare)
     assert secret_scan.train(secret_scan.label_by_format(found), max_rows=20) is not None
+
+
+def test_assigned_passwords_of_any_form_are_masked(spark):
+    random.seed(14)
+    secrets = ['password = "Summer2024"', "pwd: 'two words, and more!'", "api_key=abcdefGHIJKLmnopqrst", "secret=a;b.c!",
+               '"token": "x\\"y"', "PASSWD=\u00fcber#1."]
+    masked = ['password = "[SECRET]"', "pwd: '[SECRET]'", "api_key=[SECRET]", "secret=[SECRET]", '"token": "[SECRET]"',
+              "PASSWD=[SECRET]."]
+    plain = [f"order {random.randrange(10**15, 10**16)} was sent" for _ in range(60)] + ["password: required here"] * 9
+    rows = [f"set {s} now" for s in secrets] * 5 + plain
+    docs = texts(spark, rows).withColumn("source", F.lit("s"))
+    shown = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    assert [shown[i] for i in range(len(rows))] == [f"set {m} now" for m in masked] * 5 + plain
