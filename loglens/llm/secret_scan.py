@@ -2,7 +2,7 @@
 
 A candidate is any value assigned to a secret's name, and any run of 16 or more
 key characters with a digit in it. The forest judges it by its length and character make-up, the share of its letters
-that are words of the corpus, the document's path and the words before it.
+that are words of the corpus, the document's path and the words before and after it.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ CONTEXT = 32
 #: Path parts of material that holds made-up keys.
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|demo|docs?)([/._-]|$)"
 FEATURES = ["length", "transition_rate", "digit_share", "upper_share", "hex_share", "word_share", "example_path",
-            "named_before", "assigned", "quoted", "known_words_before"]
+            "named_before", "assigned", "quoted", "known_words_before", "named_after", "known_words_after"]
 COMMON = 5
 
 
@@ -46,7 +46,7 @@ def candidates(docs: DataFrame, path: str = "source", text: str = "text") -> Dat
     before = F.substring(F.col("body"), F.greatest(start - CONTEXT, F.lit(0)).cast("int") + 1,
                          F.least(start, F.lit(CONTEXT)).cast("int"))
     return (found.select("text_key", "nth", "path", start.alias("start"), end.alias("end"), "found.value",
-                         before.alias("before"), F.substring(F.col("body"), end.cast("int") + 1, F.lit(1)).alias("after"))
+                         before.alias("before"), F.substring(F.col("body"), end.cast("int") + 1, F.lit(CONTEXT)).alias("after"))
             .groupBy("text_key", "nth", "start", "end", "value", "before", "after").agg(F.min("path").alias("path")))
 
 
@@ -56,16 +56,17 @@ def _letters(value: Column) -> Column:
 
 def with_features(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds the columns ``FEATURES``. A word is known if it occurs in at least ``COMMON`` of all documents."""
-    spelled = found.withColumn("inside", _letters(F.col("value"))).withColumn(
-        "around", F.filter(F.split(F.lower("before"), r"[^\p{L}]+"), lambda w: F.length(w) >= 3))
-    asked = spelled.select(F.explode(F.concat("inside", "around")).alias("term"))
+    spoken = lambda part: F.filter(F.split(F.lower(part), r"[^\p{L}]+"), lambda w: F.length(w) >= 3)
+    spelled = found.withColumns({"inside": _letters(F.col("value")), "ahead": spoken("before"), "behind": spoken("after")})
+    asked = spelled.select(F.explode(F.concat("inside", "ahead", "behind")).alias("term"))
     known = document_frequency(docs, asked, text).filter(F.col("n_docs") >= COMMON).select("term")
     # Word by word, so that no list of known words is needed in one place.
-    each = (spelled.select("text_key", "nth", F.explode(F.concat(
-        F.transform("inside", lambda w: F.struct(w.alias("term"), F.length(w).alias("inside"), F.lit(0).alias("around"))),
-        F.transform("around", lambda w: F.struct(w.alias("term"), F.lit(0).alias("inside"), F.lit(1).alias("around")))
-    )).alias("w")).select("text_key", "nth", "w.*").join(known, "term")
-        .groupBy("text_key", "nth").agg(F.sum("inside").alias("_inside"), F.sum("around").alias("_around")))
+    counted = lambda part: F.transform(part, lambda w: F.struct(
+        w.alias("term"), *((F.lit(0) if p != part else F.length(w) if p == "inside" else F.lit(1)).alias(p) for p in parts)))
+    parts = ("inside", "ahead", "behind")
+    each = (spelled.select("text_key", "nth", F.explode(F.concat(*map(counted, parts))).alias("w"))
+            .select("text_key", "nth", "w.*").join(known, "term")
+            .groupBy("text_key", "nth").agg(*(F.sum(p).alias(f"_{p}") for p in parts)))
     value = F.col("value")
     length = F.length(value)
     kinds = F.translate(value, LOWER + UPPER + "0123456789", "a" * 26 + "A" * 26 + "0" * 10)
@@ -80,7 +81,9 @@ def with_features(found: DataFrame, docs: DataFrame, text: str = "text") -> Data
         flag(F.regexp(F.col("before"), F.lit(SECRET_NAMES))).alias("named_before"),
         flag(F.regexp(F.col("before"), F.lit(r"[=:]\s*[\"']?$"))).alias("assigned"),
         flag(F.regexp(F.col("before"), F.lit("[\"']$"))).alias("quoted"),
-        F.coalesce("_around", F.lit(0)).cast("double").alias("known_words_before"))
+        F.coalesce("_ahead", F.lit(0)).cast("double").alias("known_words_before"),
+        flag(F.regexp(F.col("after"), F.lit(SECRET_NAMES.replace("_?", "[_ ]?")))).alias("named_after"),
+        F.coalesce("_behind", F.lit(0)).cast("double").alias("known_words_after"))
 
 
 def label_by_format(found: DataFrame) -> DataFrame:

@@ -174,3 +174,10 @@ def test_assigned_passwords_of_any_form_are_masked(spark):
     docs = texts(spark, rows).withColumn("source", F.lit("s"))
     shown = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
     assert [shown[i] for i in range(len(rows))] == [f"set {m} now" for m in masked] * 5 + plain
+
+
+def test_words_after_a_candidate_are_evidence(spark):
+    rows = ["0a1b2c3d4e5f60718 is the api key", "0a1b2c3d4e5f60719 was sent today"] * 5
+    docs = texts(spark, rows).withColumn("source", F.lit("s"))
+    found = secret_scan.with_features(secret_scan.candidates(docs), docs).collect()
+    assert {(r.value[-1], r.named_after, r.known_words_after) for r in found} == {("8", 1.0, 3.0), ("9", 0.0, 3.0)}
