@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loglens.session import checkpoint_root
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BUCKETS = 256
+#: Token ids that a task gathers before it hands rows on.
+_HELD = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -44,34 +48,71 @@ def byte_level_encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, for the contents of a byte-level BPE ``tokenizer.json``.
+
+    The expression that splits words gives up on a run of about a million blanks.
+    Such a text is left to the slower ``tokenizers``, which knows no such limit.
+    """
+    encoding = byte_level_encoder(vocabulary)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            slower = Tokenizer.from_str(vocabulary.decode())
+            return np.array(slower.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, id_column: str = "doc_id",
            text: str = "text", with_ids: bool = True) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of at most ``length`` ids.
 
     Returns the id, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and,
     if wanted, ``ids``. A document that fits is one piece; of a longer one, all
-    pieces but the first are full. A null text counts as empty.
+    pieces but the first are full. A null or empty text has ``end_id`` only; no
+    documents give no pieces.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_bytes())
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_level_encoder(vocabulary.value).encode_to_numpy
+    def as_rows(names: pa.Array, tokenized: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        """Rows for the pieces of some documents, each given by its place in ``names`` and its ids."""
+        sizes = [len(ids) for _, ids in tokenized]
+        cuts = [np.append(0, np.arange((size - 1) % length + 1, size + 1, length)) for size in sizes]
+        counts = [len(cut) - 1 for cut in cuts]
+        starts = np.concatenate([cut[:-1] for cut in cuts])
+        lengths = np.concatenate([np.diff(cut) for cut in cuts])
+        ids = np.concatenate([ids for _, ids in tokenized])
+        ends = np.cumsum(lengths)
+        columns = [names.take(pa.array(np.repeat([row for row, _ in tokenized], counts))),
+                   pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int32()),
+                   pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
+                   pa.array([zlib.crc32(ids[end - size:end]) for end, size in zip(ends, lengths)], pa.int64())]
+        if with_ids:
+            columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.view("<i4"))))
+        return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in fields])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(vocabulary.value)
         for batch in batches:
-            rows = []
-            for name, body in zip(batch["id"], batch["text"]):
-                ids = np.append(encode(body or "", allowed_special="all"), end_id).astype("<u4")
-                ends = range((len(ids) - 1) % length + 1, len(ids) + 1, length)
-                for k, end in enumerate(ends):
-                    start = ends[k - 1] if k else 0
-                    part = ids[start:end]
-                    rows.append((name, k, start, end - start, zlib.crc32(part.tobytes()),
-                                 *([part.astype("int32")] if with_ids else [])))
-            yield pd.DataFrame(rows, columns=names, dtype=object)
-
-    names = ["id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+            names, texts = batch.columns
+            tokenized, held = [], 0
+            for row, body in enumerate(texts):
+                ids = np.append(encode(body.as_py() or ""), end_id).astype("<u4")
+                tokenized.append((row, ids))
+                held += len(ids)
+                # Few ids are held at a time, however many texts a batch has.
+                if held >= _HELD:
+                    yield as_rows(names, tokenized)
+                    tokenized, held = [], 0
+            if tokenized:
+                yield as_rows(names, tokenized)
+
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).mapInPandas(cut, schema)
+    fields = [f"id {kind}", "piece int", "start long", "length long", "ids_crc32 long", *(["ids array<int>"] if with_ids else [])]
+    return (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).mapInArrow(cut, ", ".join(fields))
             .withColumnRenamed("id", id_column))
 
 

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import code_search, language, mixing, packing, personal_data, quality, secret_scan, simhash, url_filter
+from loglens.llm import (code_search, language, mixing, packing, personal_data, quality, secret_scan, simhash, toxicity,
+                         url_filter)
 from loglens.sources.tables import read_table
 
 
@@ -79,6 +80,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix(read_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a model that a fifth of the documents is held out from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, root, "documents").withColumn("held_out", held_out)
+    weights = toxicity.learn_toxicity(docs.filter(~F.col("held_out")), read_table(spark, root, "labels"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity_scorer(weights)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Each document's quality measures and whether it is kept."""
     judged = quality.verdicts(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

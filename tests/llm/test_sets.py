@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -111,6 +112,36 @@ def test_added_tokens_keep_their_ids(spark):
     assert cut.ids[:4] == [505, 220, 50256, 734]
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \n\t"])
+def test_long_runs_of_white_space(blank):
+    with open(VOCABULARY, "rb") as file:
+        encode = packing.text_encoder(file.read())
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    for size in (1, 2, 1000, 2_000_000 // len(blank)):
+        run = blank * size
+        for text in (f"a{run}b", f"{run}b c", f"a{run}", f"a {run} 'll", f"{run}<|endoftext|>{run}x"):
+            if size > 1000 and not text.endswith("b"):
+                continue
+            assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_of_any_length_are_cut_alike(spark):
+    texts = ["w" + " x" * 500_000, "", None, "a" + " " * 1_100_000 + "b", "short"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("piece", F.lit("own"))
+    rows = packing.pieces(docs, VOCABULARY, with_ids=False).collect()
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    for i, text in enumerate(texts):
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
+        own = sorted(r for r in rows if r.doc_id == i)
+        assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start:r.start + r.length]) for r in own]
+        assert sum(r.length for r in own) == len(ids) and all(r.length == 2048 for r in own[1:])
+
+
+def test_no_documents_give_no_pieces(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert packing.pack(packing.pieces(none, VOCABULARY)).isEmpty()
+
+
 def test_plan_fills_sequences_without_overlap():
     random.seed(7)
     counts = {size: random.randrange(1, 400) for size in random.sample(range(1, 129), 60)}
