@@ -10,7 +10,7 @@ prefix is more than one edit away, all words that share it are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, groupby
 from os.path import commonprefix
 
@@ -18,25 +18,26 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.text import LOWER, UPPER, whole_text
+from loglens.llm.text import ascii_lower, whole_text
 from loglens.session import checkpoint_root
 
-#: What separates words: anything but A-Z, a-z and the letters from U+00C0 to U+00FF.
-_BETWEEN = r"[^A-Za-zÀ-ÿ]+"
+#: A word: A-Z, a-z and the letters from U+00C0 to U+00FF. Java finds such runs several times faster than it
+#: splits a text at anything else.
+WORD = "[A-Za-zÀ-ÿ]++"
 #: Groups with more words get narrower windows. In a window of one place, words differ by two letters at most.
-MOST_WORDS = 2_000
+MOST_WORDS = 500
 
 
 def count_words(docs: DataFrame, text: str = "text", least_length: int = 6, least_count: int = 5) -> DataFrame:
     """(word, n) of all texts: runs of letters, A-Z in lower case, that are long and frequent enough."""
-    runs = docs.select(F.explode(F.split(whole_text(text), _BETWEEN)).alias("run"))
+    runs = docs.select(F.explode(F.regexp_extract_all(whole_text(text), F.lit(WORD), F.lit(0))).alias("run"))
     # Counted as written first, so that only distinct runs are put in lower case.
     written = runs.filter(F.length("run") >= least_length).groupBy("run").agg(F.count("*").alias("n"))
-    words = written.groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n"))
+    words = written.groupBy(ascii_lower("run").alias("word")).agg(F.sum("n").alias("n"))
     return words.filter(F.col("n") >= least_count)
 
 
-def near_places(word: str, others: list[str], shared: list[int]) -> list[int]:
+def near_places(word: str, others: Sequence[str], shared: list[int]) -> list[int]:
     """Places in the sorted list ``others`` of the words one edit away from ``word``.
 
     ``others`` are as long as ``word`` or one letter longer; ``shared`` is how many
@@ -53,9 +54,13 @@ def near_places(word: str, others: list[str], shared: list[int]) -> list[int]:
         fewer, equal, more = rows[depth]
         while depth < len(other):
             letter = other[depth]
-            fewer = min(fewer + (letter != letters[depth - 1]), equal + 1)
-            equal = min(equal + (letter != letters[depth]), more + 1, fewer + 1)
-            more = min(more + (letter != letters[depth + 1]), equal + 1)
+            # Each is the least of a replaced letter and of one edit more than its neighbours.
+            replaced = fewer + (letter != letters[depth - 1])
+            fewer = replaced if replaced <= equal else equal + 1
+            replaced, least = equal + (letter != letters[depth]), fewer if fewer < more else more
+            equal = replaced if replaced <= least else least + 1
+            replaced = more + (letter != letters[depth + 1])
+            more = replaced if replaced <= equal else equal + 1
             if fewer > 1 and equal > 1 and more > 1:
                 break
             depth += 1
@@ -71,20 +76,21 @@ def near_places(word: str, others: list[str], shared: list[int]) -> list[int]:
 
 
 def _near_in_group(rows: list[tuple]) -> Iterator[tuple[str, int, int, str]]:
-    """For each word of a group that has near words there: their number, and count and name of the most common."""
-    _, words, counts, short, start, end = zip(*rows)
-    short, start, end = short[0], start[0], end[0]
-    shared = [0, *(len(commonprefix(pair)) for pair in zip(words, words[1:]))]
+    """For each word of a group that has near words there: their number, and count and name of the most common.
+
+    The words have all letters outside their window in common, so only the ``parts`` inside are compared.
+    """
+    _, parts, words, counts, width, is_last = zip(*rows)
+    shared = [0, *(len(commonprefix(pair)) for pair in zip(parts, parts[1:]))]
     near: dict[int, list[int]] = {}
-    for place, word in enumerate(words):
-        if len(word) != short:
+    for place, part in enumerate(parts):
+        if len(part) > width[0]:
             continue
-        for other in near_places(word, words, shared):
+        for other in near_places(part, parts, shared):
             # Each pair counts in one group only, by the first letter that differs.
-            differs = len(commonprefix((word, words[other])))
-            if differs < end or end == short:
+            if is_last[0] or parts[other][:len(part)] != part:
                 near.setdefault(place, []).append(other)
-                if len(words[other]) > short:
+                if len(parts[other]) > len(part):
                     near.setdefault(other, []).append(place)
     for place, others in near.items():
         best = min(others, key=lambda other: (-counts[other], words[other]))
@@ -117,8 +123,8 @@ def near_words(known: DataFrame) -> DataFrame:
     """
     # A word may be the shorter of a pair, or as long, or the longer one.
     lengths = known.withColumn("short", F.explode(F.array(F.length("word"), F.length("word") - 1)))
-    rows = _grouped(lengths.filter("short > 0"), "transform(sequence(0, 2), i -> named_struct("
-                    "'start', int(i * short div 3), 'end', int((i + 1) * short div 3)))").filter("start < end").checkpoint()
+    rows = _grouped(lengths.filter("short > 0"), "transform(sequence(0, 3), i -> named_struct("
+                    "'start', int(i * short div 4), 'end', int((i + 1) * short div 4)))").filter("start < end").checkpoint()
     while True:
         crowded = (rows.filter("end - start > 1").groupBy("key").agg(F.count("*").alias("size"))
                    .filter(F.col("size") > MOST_WORDS).select("key").checkpoint())
@@ -127,8 +133,10 @@ def near_words(known: DataFrame) -> DataFrame:
         halves = _grouped(rows.join(crowded, "key", "left_semi").withColumnsRenamed({"start": "from", "end": "to"}),
                           "array(struct(from AS start, (from + to) div 2 AS end), struct((from + to) div 2 AS start, to AS end))")
         rows = rows.join(crowded, "key", "left_anti").unionByName(halves).checkpoint()
-    lists = (rows.select("key", "word", "n", "short", "start", "end").repartition("key")
-             .sortWithinPartitions("key", "word"))
+    part = F.expr("substring(word, start + 1, length(word) - short + end - start)")
+    lists = (rows.select("key", part.alias("part"), "word", "n", (F.col("end") - F.col("start")).alias("width"),
+                         (F.col("end") == F.col("short")).alias("is_last"))
+             .repartition("key").sortWithinPartitions("key", "part"))
     found = lists.mapInPandas(_near_words, "word string, n_near long, near_n long, near string")
     first = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), first.alias("best")).select(

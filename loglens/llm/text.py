@@ -27,6 +27,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def ascii_lower(word: str) -> Column:
+    """A column of short texts with A-Z in lower case. Only a text that is not in lower case is gone through by letter."""
+    return F.when(F.lower(word) == F.col(word), F.col(word)).otherwise(F.translate(word, UPPER, LOWER))
+
+
 def count_chars(text: Column, chars: str) -> Column:
     """How many characters of ``text`` are among ``chars``."""
     return (F.length(text) - F.length(F.translate(text, chars, ""))).cast("long")

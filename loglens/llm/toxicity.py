@@ -52,14 +52,19 @@ def _probability(total: np.ndarray | float) -> np.ndarray | float:
 
 
 class Leader:
-    """Weights that follow from two sums for each feature: what pulls at it, and its squared errors."""
+    """Weights that follow from two sums for each feature: what pulls at it, and its squared errors.
+
+    The constant feature pays no penalty.
+    """
 
     def __init__(self):
         self.pull, self.seen = np.zeros(PLACES + 1), np.zeros(PLACES + 1)
+        self.penalty = np.append(np.full(PLACES, PENALTY), 0)
 
     def weights(self, places: np.ndarray | slice = slice(None)) -> np.ndarray:
         pull = self.pull[places]
-        return -np.sign(pull) * np.maximum(np.abs(pull) - PENALTY, 0) * RATE / (1 + np.sqrt(self.seen[places]))
+        return -np.sign(pull) * np.maximum(np.abs(pull) - self.penalty[places], 0) * RATE / (
+            1 + np.sqrt(self.seen[places]))
 
     def learn(self, places: np.ndarray, label: int) -> None:
         weights, seen = self.weights(places), self.seen[places]
@@ -80,8 +85,6 @@ def _learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for example in held:
             leader.learn(*example)
     weights = leader.weights()
-    if not held:
-        weights[PLACES] = -30
     place = np.flatnonzero(weights)
     yield pd.DataFrame({"place": place, "weight": weights[place]})
 
@@ -108,7 +111,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
     # The order of learning is fixed, so that a task that runs again learns the same.
     in_order = examples.repartition(1).sortWithinPartitions(F.xxhash64("id", F.lit(1)), "id", "label", "places")
     weights = in_order.select("label", "places").mapInPandas(_learned, "place int, weight double")
-    return {row["place"]: row["weight"] for row in weights.collect()}
+    return {row["place"]: row["weight"] for row in weights.collect()} or {PLACES: -30.0}
 
 
 def toxicity_scorer(weights: dict[int, float]) -> Callable[[str | Column], Column]:
