@@ -10,6 +10,9 @@ Watermarks, triggers and sinks are applied by the caller (see
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,8 +56,24 @@ def traffic_counts(log: DataFrame, size: str = "5 minutes") -> DataFrame:
     return _windowed(timed(log), size, aggs=[_count("page_views"), _count_eq("status", 404, "not_found")])
 
 
+def pane_of(size: str, slide: str) -> str:
+    """The longest stretch that windows of this ``size`` and ``slide`` are all made of."""
+    microseconds = [int(pd.Timedelta(length) / pd.Timedelta(microseconds=1)) for length in (size, slide)]
+    return f"{math.gcd(*microseconds)} microseconds"
+
+
 def sliding_page_views(log: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
-    return _windowed(timed(log), size, slide=slide, aggs=[_count("page_views")])
+    """Rows in each of the overlapping windows.
+
+    A table is counted once per pane, and only the panes are copied to the
+    windows that cover them. A stream is counted by window at once, as Spark
+    can't aggregate twice in update mode.
+    """
+    if log.isStreaming:
+        return _windowed(timed(log), size, slide=slide, aggs=[_count("page_views")])
+    panes = _windowed(timed(log), pane_of(size, slide), aggs=[_count("views")])
+    return _windowed(panes.withColumnRenamed("window_start", "event_time"), size, slide=slide,
+                     aggs=[F.sum("views").alias("page_views")])
 
 
 def device_status_counts(log: DataFrame, size: str = "1 day") -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from loglens.functions import clf
 from loglens.functions.labels import endwindow, millis_range
-from loglens.operators import cohorts, quality, report, windows
+from loglens.operators import cohorts, quality, report, sketches, windows
 from loglens.operators.parse import ACCESS_FIELDS, eligible_lines, parse_access_log
-from loglens.session import configure
+from loglens.session import configure, scratch_path
 from loglens.sources.tables import read_table, spread
 
 KEY = ("file_path", "line_no")
@@ -186,3 +186,14 @@ def window_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     return cohorts.visit_sessions(access_log(spark, root, (), ("host", "event_instant", "path")), gap_minutes)
+
+
+def visitor_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Common visitors of any two days, from one stored summary for each day."""
+    path = scratch_path(spark, "daily_visitors", fresh=True)
+    sketches.daily_visitors(access_log(spark, root, (), TIME_HOST)).write.parquet(path)
+    return sketches.visitor_overlap(spark.read.parquet(path))
+
+
+def response_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.size_percentiles(sketches.response_sizes(cleaned_log(spark, root, (), ("event_time", "path", "content_size"))))

@@ -7,20 +7,18 @@ failed load left behind is never read, and the next load starts afresh.
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.parse import eligible_lines, parse_access_log
+from loglens.operators.parse import parse_access_log
 from loglens.plans.access_logs import KEY, raw_lines
 from loglens.session import configure, scratch_path
-from loglens.sinks.batches import table_exists
+from loglens.sinks.loads import FILES, add_rows, finish_load, lines_of_new_files, new_load
 
 LINES = ("file_path string, line_no bigint, host string, event_time timestamp, path string, status int, "
          "content_size bigint, day date, load string")
-FILES = "file_path string, load string"
 COLUMNS = ["file_path", "line_no", "day", "host", "event_time", "path", "status", "content_size"]
 
 
@@ -30,15 +28,11 @@ def load_files(lines: DataFrame, table: str) -> None:
     Lines without a time are kept under the null day.
     """
     spark = configure(lines.sparkSession)
-    new = eligible_lines(lines)
-    if table_exists(spark, f"{table}/files"):
-        known = spark.read.schema(FILES).parquet(f"{table}/files").select("file_path")
-        new = new.join(known, "file_path", "left_anti")
-    load = F.lit(uuid.uuid4().hex).alias("load")
-    parsed = parse_access_log(new, keep=KEY).select("*", F.to_date("event_time").alias("day"), load)
+    new, load = lines_of_new_files(lines, table), new_load()
+    parsed = parse_access_log(new, keep=KEY).select("*", F.to_date("event_time").alias("day"))
     # Rows of a day go to few files, while Spark splits a day that is too large for one task.
-    parsed.hint("rebalance", "day").write.mode("append").partitionBy("day", "load").parquet(f"{table}/lines")
-    new.select("file_path").distinct().select("file_path", load).write.mode("append").parquet(f"{table}/files")
+    add_rows(parsed.hint("rebalance", "day"), table, "lines", load, "day")
+    finish_load(new, table, load)
 
 
 def daily_log(spark: SparkSession, table: str, first: date | None = None, last: date | None = None) -> DataFrame:

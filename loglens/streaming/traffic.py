@@ -15,6 +15,7 @@ from loglens.functions import clf
 from loglens.operators.parse import access_fields, decode_records, parsed_once
 from loglens.operators.windows import traffic_counts
 from loglens.sinks.batches import latest_per_key, read_batches, snapshot_writer
+from loglens.sinks.compacted import CompactedTable, newest
 from loglens.sinks.reports import append_batch
 from loglens.streaming.emit import emit_early, with_lateness
 
@@ -47,3 +48,18 @@ def traffic_snapshots(spark: SparkSession, out: str) -> DataFrame:
     """Latest snapshot of every window."""
     rows = latest_per_key(read_batches(spark, f"{out}/snapshots"), ["window_start"])
     return rows.select("window_start", "window_end", "page_views", "not_found")
+
+
+def traffic_history(out: str, slots: int = 16) -> CompactedTable:
+    """The windows of a long-running traffic query, folded into day files."""
+    return CompactedTable(f"{out}/traffic", F.to_date("window_start"), newest("window_start"), slots)
+
+
+def start_traffic_history(records: DataFrame, out: str, size: str = "5 minutes", every: str | None = None,
+                          slots: int = 16) -> StreamingQuery:
+    """Like ``start_traffic_windows``, but the number of stored files does not grow with the number of batches.
+
+    No row is dropped for lateness: a late one corrects its window, folded or not.
+    """
+    metric = traffic_counts(records_as_access_log(records), size)
+    return emit_early(metric, f"{out}/checkpoints/traffic_history", traffic_history(out, slots).write, every, name=None)
