@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import clf
 from loglens.functions.labels import endwindow, millis_range
-from loglens.operators import cohorts, quality, report, sketches, windows
+from loglens.operators import cohorts, quality, report, sequences, sketches, windows
 from loglens.operators.parse import ACCESS_FIELDS, eligible_lines, parse_access_log
 from loglens.session import configure, scratch_path
 from loglens.sources.tables import read_table, spread
@@ -197,3 +197,11 @@ def visitor_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def response_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.size_percentiles(sketches.response_sizes(cleaned_log(spark, root, (), ("event_time", "path", "content_size"))))
+
+
+def page_transitions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    return sequences.page_transitions(access_log(spark, root, KEY, ("host", "event_instant", "path")), gap_minutes)
+
+
+def failure_rate_watch(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.failure_rate_watch(access_log(spark, root, (), ("event_instant", "status")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import cohorts, fleet, geo, messages, ranking, series, windows
+from loglens.operators import cohorts, fleet, geo, messages, ranking, sequences, series, windows
 from loglens.operators.lateness import late_row_audit as audit_late_rows
 from loglens.operators.parse import BEHAVIOR_FIELDS, parse_behavior_lines, split_valid_lines
 from loglens.session import checkpoint_root, configure
@@ -186,3 +186,18 @@ def device_fleet_status(spark: SparkSession, root: str) -> DataFrame:
     log = behavior_log(spark, root, ("partition", "offset", "timestamp"),
                        fields=("event_time", "event_instant", "mid_id", "device_status"))
     return fleet.device_fleet_status(log.filter("event_time IS NOT NULL"))
+
+
+def device_outages(spark: SparkSession, root: str) -> DataFrame:
+    log = behavior_log(spark, root, ("partition", "offset", "timestamp"),
+                       fields=("event_time", "event_instant", "mid_id", "device_status"))
+    return sequences.device_outages(log.filter("event_time IS NOT NULL"))
+
+
+def active_users_trailing(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.active_users_trailing(behavior_log(spark, root, (), fields=("event_time", "user_id")))
+
+
+def regional_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.regional_event_report(
+        behavior_log(spark, root, (), fields=("event_time", "user_event", "user_id", "province", "city")))
