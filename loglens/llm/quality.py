@@ -95,11 +95,13 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def learn_cutoffs(labelled: DataFrame, stratum: str = "lang", quality: str = "quality",
-                  false_rejections: float = 0.01, level: float = 0.05) -> DataFrame:
+                  false_rejections: float = 0.05, level: float = 0.05) -> DataFrame:
     """One row per stratum with a cutoff for each rule (null: the rule is off there).
 
     ``labelled`` has ``measures``, the stratum and 1 for a good document, 0 for
-    a bad one. Of the cutoffs that pass the test, the one that rejects the most
+    a bad one. All rules of a stratum together reject at most the share
+    ``false_rejections`` of its good documents, with probability ``1 - level`` for all
+    strata at once: each rule gets an equal part of the share. Of the cutoffs that pass the test, the one that rejects the most
     bad documents for the fewest good ones is taken, the most lenient on a tie.
     """
     m = F.col("measures")
@@ -113,7 +115,7 @@ def learn_cutoffs(labelled: DataFrame, stratum: str = "lang", quality: str = "qu
               .agg(F.sum(good.cast("long")).alias("n_good"), F.array(*tried).alias("tried")))
     tests = F.count("*").over(Window.partitionBy()) * len(CUTOFFS)
     each = counts.withColumn("tests", tests).select("stratum", "n_good", "tests", F.inline("tried"))
-    passed = binomial_tail(F.col("good_out"), F.col("n_good"), false_rejections) <= level / F.col("tests")
+    passed = binomial_tail(F.col("good_out"), F.col("n_good"), false_rejections / len(CUTOFFS)) <= level / F.col("tests")
     so_far = Window.partitionBy("stratum", "rule").orderBy("step")
     gain = F.struct((F.col("bad_out") - F.col("good_out")).alias("gain"), (-F.col("step")).alias("lenient"))
     best = (each.withColumn("passed", F.min(passed).over(so_far)).filter("passed AND bad_out > good_out")

@@ -30,8 +30,9 @@ CANDIDATE = f"{_QUOTED}|{_BARE}|{_RUN}"
 CONTEXT = 32
 #: Path parts of material that holds made-up keys.
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|demo|docs?)([/._-]|$)"
+#: What the forest judges by. The names and signs that lead format labels are left out: it would only repeat them.
 FEATURES = ["length", "transition_rate", "digit_share", "upper_share", "hex_share", "word_share", "example_path",
-            "named_before", "assigned", "quoted", "known_words_before", "named_after", "known_words_after"]
+            "known_words_before", "named_after", "known_words_after"]
 COMMON = 5
 
 
@@ -78,9 +79,6 @@ def with_features(found: DataFrame, docs: DataFrame, text: str = "text") -> Data
         share("0123456789").alias("digit_share"), share(UPPER).alias("upper_share"),
         share("0123456789abcdef").alias("hex_share"), (F.coalesce("_inside", F.lit(0)) / length).alias("word_share"),
         flag(F.regexp(F.col("path"), F.lit(EXAMPLE_PATHS))).alias("example_path"),
-        flag(F.regexp(F.col("before"), F.lit(SECRET_NAMES))).alias("named_before"),
-        flag(F.regexp(F.col("before"), F.lit(r"[=:]\s*[\"']?$"))).alias("assigned"),
-        flag(F.regexp(F.col("before"), F.lit("[\"']$"))).alias("quoted"),
         F.coalesce("_ahead", F.lit(0)).cast("double").alias("known_words_before"),
         flag(F.regexp(F.col("after"), F.lit(SECRET_NAMES.replace("_?", "[_ ]?")))).alias("named_after"),
         F.coalesce("_behind", F.lit(0)).cast("double").alias("known_words_after"))
@@ -119,16 +117,19 @@ def judged_candidates(docs: DataFrame, findings: DataFrame | None = None, path:
                       threshold: float = 0.5) -> DataFrame:
     """All distinct candidates of ``docs`` with ``score`` and ``is_secret``.
 
-    ``findings`` are labelled findings with ``FEATURES``; by default, those of
-    ``docs`` that their format settles. If those are all of one kind, the format alone decides.
+    ``findings`` are labelled findings with ``FEATURES``, as from reviewers: the
+    forest then judges every candidate. By default it learns from the candidates that
+    their format settles and judges the others. If those are all of one kind, the
+    others count as no secrets.
     """
     checkpoint_root(docs.sparkSession)
     found = with_features(candidates(docs, path, text).checkpoint(), docs, text).checkpoint()
-    model = train(label_by_format(found) if findings is None else findings)
-    if model is None:
-        scored = label_by_format(found).withColumn("score", F.coalesce("label", F.lit(0.0)))
-    else:
-        scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
+    settled = label_by_format(found)
+    model = train(settled if findings is None else findings)
+    scored = settled if model is None else model.transform(settled)
+    judged = F.lit(0.0) if model is None else vector_to_array("probability")[1]
+    certain = F.col("label") if findings is None or model is None else F.lit(None)
+    scored = scored.withColumn("score", F.coalesce(certain, judged))
     return scored.select(*found.columns, "score", (F.col("score") >= threshold).alias("is_secret")).checkpoint()
 
 

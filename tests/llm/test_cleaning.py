@@ -181,3 +181,18 @@ def test_words_after_a_candidate_are_evidence(spark):
     docs = texts(spark, rows).withColumn("source", F.lit("s"))
     found = secret_scan.with_features(secret_scan.candidates(docs), docs).collect()
     assert {(r.value[-1], r.named_after, r.known_words_after) for r in found} == {("8", 1.0, 3.0), ("9", 0.0, 3.0)}
+
+
+def test_reviewed_findings_overrule_the_format(spark):
+    random.seed(9)
+    # Made-up keys, and placeholders that are assigned to the same names.
+    key = lambda: "".join(random.choices("0123456789abcdef", k=40))
+    holder = lambda: "-".join(random.choices(["your", "value", "goes", "here", "please", "change"], k=7)) + str(random.randrange(9))
+    rows = [(i, f"set token = '{key() if i % 2 else holder()}' and then go", "src") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    reviewed, others = docs.filter("doc_id < 200"), docs.filter("doc_id >= 200")
+    found = secret_scan.with_features(secret_scan.candidates(reviewed), reviewed)
+    assert secret_scan.label_by_format(found).filter("label = 0").isEmpty()
+    labelled = found.withColumn("label", F.regexp("value", F.lit("^[0-9a-f]{40}$")).cast("double"))
+    judged = secret_scan.find_secrets(others, findings=labelled).collect()
+    assert all(r.n_candidates == 1 and r.n_secrets == r.doc_id % 2 for r in judged)
