@@ -48,8 +48,8 @@ def device_retention(log: DataFrame) -> DataFrame:
 def visit_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each host's visits from (host, event_instant, path): runs of requests with no pause over ``gap_minutes``.
 
-    Sessions are merged per task before the shuffle, so a busy host costs a row
-    per visit and task. Of several requests at the first or last moment, the
+    Requests of a host at the same moment are one row before the shuffle; its visits
+    are then put together in one task. Of several requests at the first or last moment, the
     smallest path is the entry or exit page.
     """
     at, path = F.col("event_instant"), F.col("path")

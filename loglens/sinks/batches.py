@@ -9,8 +9,6 @@ batch per key and never sum snapshots.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -56,13 +54,3 @@ def snapshot_writer(path: str, partition_cols: tuple[str, ...] = ()):
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, path, batch_id, partition_cols, aggregated=True)
     return write
-
-
-def local_dir(path: str) -> str:
-    """Strip a ``file:`` scheme for local paths; other schemes pass through."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_dir(path), exist_ok=True)
