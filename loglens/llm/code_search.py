@@ -1,24 +1,25 @@
 """Exact nearest neighbours among 64-bit codes by multi-index hashing.
 
-A code is cut into four segments of 16 bits, each with an index by value. If
-two codes differ in fewer than ``4 * (r + 1)`` bits, some segment differs in ``r``
-or fewer. So the search probes values at distance 0, 1, 2, ... of the query's
-segments, one segment after another, and stops once everything as near as the
-k-th neighbour found so far must have been seen.
+A code is cut into segments, and the index lists it under the value of each. If
+two codes differ in fewer than ``segments * (r + 1)`` bits, some segment differs in
+``r`` or fewer. So the search runs in rounds: round ``r`` looks up all values that are ``r``
+bits from the segments of the codes still asked for, keeps the best of what it
+meets, and lets go of those whose k-th neighbour is near enough that none can be missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from math import log2
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS, WIDTH = 4, 16
-BLOCK, CHUNK = 250_000, 500
+from loglens.llm.text import broadcast_if_small
+from loglens.session import checkpoint_root
+
+#: Rows of the index up to which it is broadcast: about 60 bytes each.
+BROADCAST_ROWS = 500_000
 
 
 def sign_code(vector: str) -> Column:
@@ -38,71 +39,79 @@ def sign_code(vector: str) -> Column:
     return F.when(F.col(vector).isNotNull(), F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 
 
-class SegmentIndex:
-    """Codes with their ids, listed by the value of each segment."""
-
-    def __init__(self, codes: np.ndarray, ids: np.ndarray):
-        self.codes, self.ids = codes.astype(np.int64).view(np.uint64), ids
-        self.listed = []
-        for s in range(SEGMENTS):
-            value = (self.codes >> np.uint64(s * WIDTH)).astype(np.uint16)
-            self.listed.append((np.argsort(value, kind="stable"),
-                                np.concatenate(([0], np.cumsum(np.bincount(value, minlength=1 << WIDTH))))))
-        self.flips = [np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), r)], np.int64)
-                      for r in range(WIDTH + 1)]
-
-    def nearest(self, code: int, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the ``k`` nearest codes but the one with ``own_id``; ties by id."""
-        code = np.int64(code).view(np.uint64)
-        best, distances = np.empty(0, np.int64), np.empty(0, np.int64)
-        for radius in range(WIDTH + 1):
-            for s, (order, first) in enumerate(self.listed):
-                values = self.flips[radius] ^ int((code >> np.uint64(s * WIDTH)) & np.uint64(0xFFFF))
-                start, size = first[values], first[values + 1] - first[values]
-                at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-                seen = order[at]
-                apart = np.bitwise_count(self.codes[seen] ^ code)
-                near = (self.ids[seen] != own_id) & (apart <= (distances[-1] if len(best) == k else 64))
-                if near.any():
-                    best = np.union1d(best, seen[near])
-                    distances = np.bitwise_count(self.codes[best] ^ code).astype(np.int64)
-                    first_k = np.lexsort((self.ids[best], distances))[:k]
-                    best, distances = best[first_k], distances[first_k]
-                if len(best) == k and distances[-1] <= SEGMENTS * radius + s:
-                    return self.ids[best], distances
-        return self.ids[best], distances
+def _segments(n_codes: int) -> list[tuple[int, int]]:
+    """(first bit, width) of each segment. The more codes, the wider, so that a value lists few of them."""
+    count = round(64 / min(32.0, max(4.0, log2(max(1, n_codes)) - 2)))
+    edges = [i * 64 // count for i in range(count + 1)]
+    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+
+
+def _with_slots(rows: DataFrame, code: str, segments: list[tuple[int, int]]) -> DataFrame:
+    """Each row once for each segment: ``slot`` is the segment's value and, in the lowest six bits, its number."""
+    slots = [F.struct(
+        (F.shiftrightunsigned(code, low).bitwiseAND(F.lit((1 << width) - 1)) * 64 + i).alias("slot"),
+        F.lit(width).alias("width")) for i, (low, width) in enumerate(segments)]
+    return rows.select("*", F.inline(F.array(*slots)))
+
+
+def _one_bit_further(lookups: DataFrame) -> DataFrame:
+    """Every slot with one more bit changed, above the ``last`` one changed, so that no value comes twice."""
+    each = lookups.filter("last + 1 < width").withColumn(
+        "last", F.explode(F.sequence(F.col("last") + 1, F.col("width") - 1)))
+    return each.withColumn("slot", F.col("slot").bitwiseXOR(F.call_function("shiftleft", F.lit(64).cast("long"), F.col("last"))))
+
+
+def _nearest_by_code(codes: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(asked, best) for every distinct code ``asked``: the ``k`` nearest ids as a list of (distance, id)."""
+    spark = codes.sparkSession
+    same = Window.partitionBy("code").orderBy("id")
+    listed = (codes.withColumn("_n", F.row_number().over(same)).filter(F.col("_n") <= k)
+              .groupBy("code").agg(F.collect_list("id").alias("ids")).checkpoint())
+    segments = _segments(listed.count())
+    index = broadcast_if_small(_with_slots(listed, "code", segments).drop("width"), BROADCAST_ROWS)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    none = F.array().cast("array<struct<distance:int,id:bigint>>")
+    left, done = asked.withColumn("best", none), []
+    for radius in range(max(width for _, width in segments) + 1):
+        # A few codes stand for many lookups, so they are spread before they multiply.
+        limit = F.when(F.size("best") == k, F.element_at("best", -1)["distance"]).otherwise(64)
+        lookups = _with_slots(left.select("asked", limit.alias("limit")).repartition(tasks, "asked"), "asked", segments)
+        lookups = lookups.withColumn("last", F.lit(-1))
+        for _ in range(radius):
+            lookups = _one_bit_further(lookups)
+        distance = F.bit_count(F.col("asked").bitwiseXOR(F.col("code")))
+        met = lookups.join(index, "slot").filter(distance <= F.col("limit")).select(
+            "asked", distance.alias("distance"), F.explode("ids").alias("id"))
+        rank = F.row_number().over(Window.partitionBy("asked").orderBy("distance", "id"))
+        best = (met.unionByName(left.select("asked", F.inline("best")))
+                .groupBy("asked", "id").agg(F.min("distance").alias("distance"))
+                .withColumn("_n", rank).filter(F.col("_n") <= k)
+                .groupBy("asked").agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("best")))
+        covered = (F.size("best") == k) & (F.element_at("best", -1)["distance"] < len(segments) * (radius + 1))
+        state = (left.select("asked").join(best, "asked", "left").withColumn("best", F.coalesce("best", none))
+                 .withColumn("covered", F.coalesce(covered, F.lit(False))).checkpoint())
+        done.append(state.filter("covered").drop("covered"))
+        left = state.filter("NOT covered").drop("covered")
+        if left.isEmpty():
+            break
+    # What is left after the widest radius has met every code.
+    return reduce(DataFrame.unionAll, done, left)
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, neighbour_id, distance): the ``k`` nearest of ``codes`` for each of ``queries``.
 
-    Both have ``id`` (long) and ``code``; rows without either are left out. A row is no
-    neighbour of its own id. Ties go to the smaller id. Equal codes beyond the
-    first ``k + 1`` ids can't be among the results, so a very common code costs no more.
-    The codes are indexed in blocks, and every chunk of queries meets every block.
+    Both have ``id`` (long) and ``code``; rows without either are left out, other columns are
+    ignored, and an empty table gives no rows. A row is no neighbour of its own id. Ties go to the smaller
+    id. An id with several codes counts by the nearest. Equal codes are searched
+    and listed once, with their smallest ids, so a very common code costs no more.
     """
-    spark = codes.sparkSession
-    same = Window.partitionBy("code").orderBy("id")
-    kept = (codes.filter("id IS NOT NULL AND code IS NOT NULL").select("id", "code").distinct()
-            .withColumn("_n", F.row_number().over(same)).filter(F.col("_n") <= k + 1).drop("_n"))
-    asked = queries.filter("id IS NOT NULL AND code IS NOT NULL").select("id", "code").distinct()
-
-    def grouped(rows: DataFrame, size: int, name: str) -> DataFrame:
-        groups = -(-max(1, rows.count()) // size)
-        each = rows.groupBy(F.pmod(F.xxhash64("code", "id"), F.lit(groups)).alias("group"))
-        return each.agg(F.collect_list("id").alias(f"{name}_ids"), F.collect_list("code").alias(f"{name}_codes"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                index = SegmentIndex(np.asarray(row.block_codes), np.asarray(row.block_ids))
-                for query, code in zip(row.query_ids, row.query_codes):
-                    ids, distances = index.nearest(code, query, k)
-                    yield pd.DataFrame({"query_id": query, "neighbour_id": ids, "distance": distances})
-
-    tasks = spark.sparkContext.defaultParallelism
-    chunks = grouped(asked, CHUNK, "query").repartition(tasks, "group").drop("group")
-    blocks = grouped(kept, BLOCK, "block").drop("group")
-    found = chunks.crossJoin(blocks).mapInPandas(search, "query_id long, neighbour_id long, distance long")
+    checkpoint_root(codes.sparkSession)
+    whole = lambda rows: rows.filter("id IS NOT NULL AND code IS NOT NULL").select("id", "code").distinct()
+    asking = whole(queries).select(F.col("id").alias("query_id"), F.col("code").alias("asked"))
+    # One more than k, as the asking row itself is among them.
+    best = _nearest_by_code(whole(codes), asking.select("asked").distinct().checkpoint(), k + 1)
+    found = (asking.join(best, "asked").select("query_id", F.inline("best")).filter("id <> query_id")
+             .groupBy("query_id", F.col("id").alias("neighbour_id")).agg(F.min("distance").cast("long").alias("distance")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")

@@ -181,6 +181,28 @@ def test_nearest_codes_are_exact(spark):
     assert got == {i: sorted((apart(c, x), j) for j, x in rows if j != i)[:10] for i, c in rows if i % 20 == 0}
 
 
+def test_nearest_codes_of_odd_tables(spark):
+    random.seed(9)
+    # Ids with several codes, more asking rows than codes, one code in half of the rows, and a clashing column.
+    rows = [(i % 70, random.choice([7, random.getrandbits(64) - (1 << 63)]), "x") for i in range(90)]
+    df = spark.createDataFrame(rows, "id long, code long, best string")
+    apart = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+    for k, kept in ((3, rows), (200, rows[:12])):
+        expected = []
+        for asking in {i for i, _, _ in rows}:
+            near = {}
+            for _, code, _ in (r for r in rows if r[0] == asking):
+                for j, other, _ in kept:
+                    if j != asking:
+                        near[j] = min(near.get(j, 64), apart(code, other))
+            ranked = sorted((d, j) for j, d in near.items())[:k]
+            expected += [(asking, rank, j, d) for rank, (d, j) in enumerate(ranked, 1)]
+        among = spark.createDataFrame(kept, df.schema)
+        assert sorted(tuple(r) for r in code_search.nearest_codes(among, df, k).collect()) == sorted(expected)
+    none = df.limit(0)
+    assert code_search.nearest_codes(none, df).isEmpty() and code_search.nearest_codes(df, none).isEmpty()
+
+
 def test_codes_of_long_vectors_use_every_element(spark):
     random.seed(12)
     base = [random.gauss(0, 1) for _ in range(256)]
