@@ -27,6 +27,7 @@ _BARE = r"(?<=[=:\s\"'])" + _ASSIGNED % ("[\"']?", "[\"']?") + r"(?![\s\"'])\S*[
 _RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}+"
 #: A value in quotes reaches to the closing one, any other to the next white space.
 CANDIDATE = f"{_QUOTED}|{_BARE}|{_RUN}"
+_NAMED = r"[=:](?<=" + SECRET_NAMES.replace("(?i)(", "(?i:") + r"[\"']?\s{0,9}[=:])"
 CONTEXT = 32
 #: Path parts of material that holds made-up keys.
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|demo|docs?)([/._-]|$)"
@@ -36,11 +37,16 @@ FEATURES = ["length", "transition_rate", "digit_share", "upper_share", "hex_shar
 COMMON = 5
 
 
+def has_candidate(body: Column) -> Column:
+    """Whether ``CANDIDATE`` is found. Assigned values are looked for only in texts that assign to a secret's name."""
+    return F.regexp(body, F.lit(_RUN)) | (F.regexp(body, F.lit(_NAMED)) & F.regexp(body, F.lit(f"{_QUOTED}|{_BARE}")))
+
+
 def candidates(docs: DataFrame, path: str = "source", text: str = "text") -> DataFrame:
     """Distinct candidates: ``text_key``, ``nth`` in the text, ``start``, ``end``, ``value``, ``before``, ``after``
     and ``path``. Documents with the same text share them; the path is then the smallest."""
     body = whole_text(text)
-    found = docs.filter(F.regexp(body, F.lit(CANDIDATE))).select(
+    found = docs.filter(has_candidate(body)).select(
         text_key(text).alias("text_key"), F.col(path).cast("string").alias("path"), body.alias("body"),
         F.posexplode(matches(body, CANDIDATE)).alias("nth", "found"))
     start, end = F.col("found.start"), F.col("found.end")
@@ -161,13 +167,13 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFr
     text = options.get("text", "text")
     docs, names = set_aside(docs, text, options.get("path", "source"))
     body = whole_text(text)
-    has_candidate = F.regexp(body, F.lit(CANDIDATE))
+    touched = has_candidate(body)
     per_text = _per_text(judged_candidates(docs, **options)).withColumnRenamed("text_key", "_key")
-    hit = docs.filter(has_candidate).join(per_text, text_key(text) == F.col("_key"), "left")
+    hit = docs.filter(touched).join(per_text, text_key(text) == F.col("_key"), "left")
     # The text between candidates, each followed by the candidate itself or the mask.
     gaps = F.split(body, CANDIDATE)
     values = F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0))
     shown = F.zip_with(values, F.col("_found"), lambda v, s: F.when(s["is_secret"], F.lit(mask)).otherwise(v))
     cleaned = F.array_join(F.flatten(F.zip_with(gaps, shown, lambda g, v: F.array(g, F.coalesce(v, F.lit(""))))), "")
-    masked = docs.filter(~has_candidate).unionByName(hit.withColumn(text, cleaned).select(*docs.columns))
+    masked = docs.filter(~touched).unionByName(hit.withColumn(text, cleaned).select(*docs.columns))
     return masked.select(*put_back(names))
