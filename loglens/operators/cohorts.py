@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,18 +48,27 @@ def device_retention(log: DataFrame) -> DataFrame:
 def visit_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each host's visits from (host, event_instant, path): runs of requests with no pause over ``gap_minutes``.
 
-    Requests of a host at the same moment are one row before the shuffle; its visits
-    are then put together in one task. Of several requests at the first or last moment, the
+    Visits are first built within each hour of a host, so the requests of a busy host are
+    spread over many tasks; the few parts are then joined where the pause between
+    them is short enough. Of several requests at the first or last moment, the
     smallest path is the entry or exit page.
     """
     at, path = F.col("event_instant"), F.col("path")
-    micros = F.unix_micros(at)
+    micros, gap = F.unix_micros(at), gap_minutes * 60_000_000
     # A pause of exactly the gap still belongs to the visit.
-    visit = F.session_window(at, F.lit(f"{gap_minutes * 60_000_000 + 1} microseconds"))
-    page = lambda time: F.min(F.struct(time.alias("t"), path.isNull().alias("no_path"), path.alias("path")))["path"]
-    visits = log.filter("host IS NOT NULL AND event_instant IS NOT NULL").groupBy("host", visit.alias("visit")).agg(
-        F.min(at).alias("visit_start"), F.max(at).alias("visit_end"), F.count("*").alias("page_views"),
-        page(micros).alias("entry_path"), page(-micros).alias("exit_path"))
+    part = F.session_window(at, F.lit(f"{gap + 1} microseconds"))
+    page = lambda time: F.min(F.struct(time.alias("t"), path.isNull().alias("no_path"), path.alias("path")))
+    parts = log.filter("host IS NOT NULL AND event_instant IS NOT NULL").groupBy(
+        "host", F.floor(micros / 3_600_000_000).alias("hour"), part.alias("part")).agg(
+        F.min(at).alias("start"), F.max(at).alias("end"), F.count("*").alias("views"),
+        page(micros).alias("entry"), page(-micros).alias("exit"))
+    in_order = Window.partitionBy("host").orderBy("start")
+    pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_order))
+    visits = (parts.withColumn("begins", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+              .withColumn("visit", F.sum("begins").over(in_order))
+              .groupBy("host", "visit").agg(
+                  F.min("start").alias("visit_start"), F.max("end").alias("visit_end"), F.sum("views").alias("page_views"),
+                  F.min("entry")["path"].alias("entry_path"), F.min("exit")["path"].alias("exit_path")))
     seconds = (F.unix_micros("visit_end") - F.unix_micros("visit_start")) / 1_000_000
     return visits.select("host", "visit_start", "visit_end", seconds.cast("bigint").alias("duration_seconds"),
                          "page_views", "entry_path", "exit_path")

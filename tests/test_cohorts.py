@@ -1,6 +1,7 @@
 """Funnel, retention and visits on small hand-made logs."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 from loglens.operators.cohorts import device_retention, registration_funnel, visit_sessions
 
@@ -34,3 +35,22 @@ def test_visits_end_after_a_pause_longer_than_the_gap(spark):
     got = sorted((tuple(r) for r in visit_sessions(log).collect()), key=str)
     assert got == [("h", at(1), at(1, 0, 30), 1800, 4, "/a", "/c"), ("h", at(1, 1, 0, 1), at(1, 1, 0, 1), 0, 1, None, None),
                    ("i", at(1), at(1), 0, 1, "/x", "/x")]
+
+
+def test_visits_of_a_busy_host_equal_a_plain_reading(spark):
+    random.seed(4)
+    seconds = sorted(random.randrange(5 * 86400) for _ in range(600)) + [7200, 7200 + 1800, 7200 + 3600]
+    rows = [("busy" if random.random() < 0.8 else f"h{i % 5}", at(1) + timedelta(seconds=s), random.choice(["/a", "/b", None]))
+            for i, s in enumerate(seconds)]
+    expected = []
+    for host in {r[0] for r in rows}:
+        visit = []
+        for row in [*sorted((r for r in rows if r[0] == host), key=lambda r: r[1]), None]:
+            if visit and (row is None or row[1] - visit[-1][1] > timedelta(minutes=30)):
+                first, last = visit[0][1], visit[-1][1]
+                page = lambda t: min((r[2] for r in visit if r[1] == t), key=lambda p: (p is None, p or ""))
+                expected.append((host, first, last, int((last - first).total_seconds()), len(visit), page(first), page(last)))
+                visit = []
+            visit.append(row)
+    log = spark.createDataFrame(rows, "host string, event_instant timestamp, path string")
+    assert sorted((tuple(r) for r in visit_sessions(log).collect()), key=str) == sorted(expected, key=str)
