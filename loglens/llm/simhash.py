@@ -4,14 +4,16 @@ A fingerprint has 64 bits; two documents are linked if theirs differ in few.
 To find the links, each fingerprint is embedded by the number of bits set in
 its 32 two-bit segments. The Manhattan distance of two embeddings is never more
 than the Hamming distance of the fingerprints. The segments are dealt to
-``distance + 3`` bands: a link changes ``distance`` of them at most, so its ends
-agree on three whole bands and meet in a grid cell of those three. Pairs
-that meet are checked by the embedding's distance, then by the exact one.
+``distance + shared`` bands: a link changes ``distance`` of them at most, so its ends
+agree on ``shared`` whole bands and meet in a grid cell of those. Pairs
+that meet are checked by the embedding's distance, then by the exact one. The more
+fingerprints, the more shared bands: cells stay small as the input grows.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,8 @@ from loglens.session import checkpoint_root
 
 _STEP = 1 << 16
 _LOW = 0x5555555555555555
-_SHARED = 3
+#: Comparisons that take about as long as placing a fingerprint in one more cell.
+_CELL_COST = 50
 
 
 def fingerprint_of(text: str | None, shingle: int) -> int:
@@ -73,16 +76,26 @@ def segment_counts(bits: Column) -> Column:
     return either.bitwiseOR(F.shiftleft(both, 1))
 
 
-def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
+def shared_bands(n_prints: int, distance: int = 4) -> int:
+    """How many bands a cell should span for the least work. Links are the same for any number."""
+    def work(shared: int) -> float:
+        bands = distance + shared
+        # Two random segments have the same count with a chance of 3/8.
+        return comb(bands, shared) * (_CELL_COST + n_prints * 0.375 ** (32 * shared / bands))
+
+    return min(range(3, 33 - distance), key=work)
+
+
+def fingerprint_links(prints: DataFrame, distance: int = 4, shared: int = 3) -> DataFrame:
     """Links (a, b) that connect every two of the distinct fingerprints ``bits`` that differ in
     ``distance`` bits or fewer, directly or through others at most that far apart.
 
     In each cell, fingerprints close to the cell's smallest one are linked to it
     only, not to each other, so a dense group of copies costs a link per member.
     """
-    bands = _bands(distance + _SHARED)
+    bands = _bands(distance + shared)
     cells = []
-    for chosen in combinations(range(len(bands)), _SHARED):
+    for chosen in combinations(range(len(bands)), shared):
         cells.append(F.struct(
             F.lit(sum(1 << b for b in chosen)).alias("bands"), F.lit((2 << chosen[-1]) - 1).alias("upto"),
             F.col("counts").bitwiseAND(_signed(sum(bands[b] for b in chosen))).alias("cell")))
@@ -121,7 +134,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
     checkpoint_root(docs.sparkSession)
     prints = docs.select(id_column, fingerprint(F.col(text), shingle).alias("bits")).checkpoint()
     classes = prints.groupBy("bits").agg(F.min(id_column).alias("first_id"))
-    found = connected_components(fingerprint_links(classes, distance))
+    shared = shared_bands(prints.agg(F.approx_count_distinct("bits")).first()[0], distance)
+    found = connected_components(fingerprint_links(classes, distance, shared))
     grouped = classes.join(found, F.col("bits") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "bits"))
     first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -1,8 +1,10 @@
 """Languages, URLs and chat formatting. Texts and chat turns are made up for the tests."""
 
 import hashlib
+import itertools
 import re
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -78,3 +80,16 @@ def test_conversations_keep_order_texts_and_loss(spark):
     assert {c: (r.n_turns, r.loss_chars, r.in_order) for c, r in found.items()} == {
         1: (2, len(attack), True), 2: (2, 0, False), None: (1, 0, True), 3: (2, 0, False)}
     assert chat.read_back(chat.format_conversations(turns.limit(0))).count() == 0
+
+
+def test_labels_of_words_are_the_best_of_all_sequences():
+    rng = np.random.default_rng(3)
+    scores = rng.normal(0, 4, (3, language.BUCKETS + 1)).astype(np.float32)
+    scores[:, -1] = 0
+    model = language.LanguageModel(["a", "b", "c"], scores, np.ones((language.N_SCRIPTS, 3), bool), switch=5.0)
+    texts = ["one", "some words in here", "a b c d e f", "", "the last of them 12 ends"]
+    for labels, words in model.label(texts):
+        each = model.emissions(words)
+        total = lambda path: sum(each[i, x] for i, x in enumerate(path)) - 5.0 * sum(a != b for a, b in zip(path, path[1:]))
+        best = max(map(total, itertools.product(range(3), repeat=len(labels))))
+        assert len(labels) == len(words.starts) and abs(total(list(labels)) - best) < 1e-3

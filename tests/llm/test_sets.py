@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -38,17 +39,34 @@ def test_components_are_named_by_their_smallest_node(spark):
     assert found == {n: c for n, c in want.items() if any(n in link and link[0] != link[1] for link in links)}
 
 
-def test_links_connect_all_near_fingerprints(spark):
+@pytest.mark.parametrize("shared", [3, 5])
+def test_links_connect_all_near_fingerprints(spark, shared):
     random.seed(4)
     bits = [random.getrandbits(64) for _ in range(150)]
     bits += [b ^ sum(1 << i for i in random.sample(range(64), random.randrange(1, 7))) for b in bits for _ in range(4)]
     bits = sorted({b - (1 << 64) if b >> 63 else b for b in bits} | {0, 1, 3, 7, 15, 31, -1})
     near = [(a, b) for i, a in enumerate(bits) for b in bits[:i] if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4]
-    links = [tuple(r) for r in simhash.fingerprint_links(spark.createDataFrame([(b,) for b in bits], "bits long")).collect()]
+    prints = spark.createDataFrame([(b,) for b in bits], "bits long")
+    links = [tuple(r) for r in simhash.fingerprint_links(prints, shared=shared).collect()]
     assert {tuple(sorted(x)) for x in links} <= {tuple(sorted(x)) for x in near}
     assert grouped(links, bits) == grouped(near, bits)
 
 
+def test_cells_span_more_bands_as_fingerprints_grow():
+    spans = [simhash.shared_bands(10 ** n) for n in range(13)]
+    assert spans == sorted(spans) and spans[5] == 3 and spans[9] > 3 and simhash.shared_bands(10 ** 9, 12) <= 20
+
+
+def test_fingerprint_bits_follow_the_majority_of_shingles():
+    random.seed(5)
+    for n_words in (1, 3, 4, 5, 40):
+        tokens = [random.choice(["A", "b", "\u00c9x", "word,"]) for _ in range(n_words)]
+        shingles = [" ".join(tokens[i:i + 4]).translate({65: 97}) for i in range(max(1, n_words - 3))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum((2 * sum(h >> i & 1 for h in hashes) > len(hashes)) << i for i in range(64))
+        assert simhash.fingerprint_of("\t".join(tokens) + "\n", 4) & (1 << 64) - 1 == bits
+
+
 def test_fingerprints_and_groups_of_odd_texts(spark):
     long = " ".join(f"w{i}" for i in range(400))
     rows = [(1, "A b\tC"), (2, "a B c"), (3, None), (4, " \n"), (5, long), (5, long), (9, long + " end"), (None, "only x")]
