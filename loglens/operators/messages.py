@@ -39,6 +39,8 @@ LEADING_ZERO_NUMBER = (r'\G((?:[^"\[,:]|"(?:[^"\\]|\\.)*+"|[\[,:](?!\s*-?0[0-9])
                        r'(-?0[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]}])')
 
 DEVICE_COUNT_COLUMNS = ("ttl_count", "online_count", "offline_count", "warn_count")
+# Lists that label the entries of the other lists in a trailing series.
+AXES = ("dateList", "category")
 USER_COUNT_COLUMNS = ("ttl_count", "follow_count", "reg_count", "order_count", "common_count")
 
 
@@ -170,3 +172,47 @@ def numeric_readings(feed: DataFrame, keep: tuple[str, ...] = ("partition", "off
     numbers = feed.filter(is_bare_number(F.col("value")))
     return numbers.select(*keep, F.col("timestamp").alias("received_at"),
                           clf.strip(F.col("value")).try_cast("double").alias("reading"))
+
+
+def _members(v: Column) -> Column:
+    """Names and values of a JSON object; NULL for anything else."""
+    return F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+
+
+def _items(v: Column) -> Column:
+    """Entries of a JSON list; NULL for anything else."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
+def _entry(series: Column, position: Column, label: Column, value: Column) -> Column:
+    return F.struct(series.alias("series"), position.alias("position"), label.cast("string").alias("label"),
+                    F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)").alias("is_number"),
+                    F.try_variant_get(value, "$", "double").alias("value"))
+
+
+def metric_history(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Every number that dashboard messages carry, as one row of a long table.
+
+    Counts are named by their member. Rankings give the series ``value``, with the
+    place in the list and the region as label. Each list of a trailing series is a
+    series of its own, labelled by the entries of its axis. A message sent again is
+    listed again; entries that are not JSON numbers, and data of another shape than its key
+    promises, have no row.
+    """
+    v = parse_message(F.col("value"))
+    data = F.try_variant_get(v, "$.value.data", "variant")
+    parsed = feed.select(*keep, F.col("timestamp").alias("sent_at"), _typed(v, "$.key", ("STRING",), "string").alias("metric"),
+                         data.alias("_data"))
+    metric, data = F.col("metric"), F.col("_data")
+    counts = F.transform(_members(data), lambda m: _entry(m["key"], F.lit(1), F.lit(None), m["value"]))
+    ranking = F.when(metric == "device_area", F.try_variant_get(data, "$.dataList", "variant")).otherwise(data)
+    ranked = F.transform(_items(ranking), lambda x, i: _entry(
+        F.lit("value"), i + 1, F.try_variant_get(x, "$.name", "string"), F.try_variant_get(x, "$.value", "variant")))
+    axis = F.coalesce(*(F.try_variant_get(data, f"$.{name}", "array<string>") for name in AXES))
+    lists = F.filter(_members(data), lambda m: ~m["key"].isin(*AXES) & _items(m["value"]).isNotNull())
+    series = F.flatten(F.transform(lists, lambda m: F.transform(
+        _items(m["value"]), lambda x, i: _entry(m["key"], i + 1, F.get(axis, i), x))))
+    entries = (F.when(metric.isin("device_count", "user_count"), counts)
+               .when(metric.isin("device_area", "device_city"), ranked)
+               .when(metric.isin("order_window_count", "order_window_ttl_count"), series))
+    return (parsed.select(*keep, "sent_at", "metric", F.inline(entries)).filter("is_number").drop("is_number"))

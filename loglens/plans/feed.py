@@ -24,3 +24,7 @@ def numeric_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def routed_messages(spark: SparkSession, root: str) -> DataFrame:
     return messages.route_messages(feed(spark, root))
+
+
+def dashboard_metric_history(spark: SparkSession, root: str) -> DataFrame:
+    return messages.metric_history(feed(spark, root))

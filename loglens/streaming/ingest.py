@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.operators.messages import route_messages
+from loglens.operators.messages import metric_history, route_messages
 from loglens.operators.parse import is_eligible_file
 from loglens.sinks.batches import read_batches, table_exists, write_batch
 from loglens.sinks.topics import write_kafka
@@ -85,3 +85,20 @@ def start_feed_router(feed: DataFrame, out: str, every: str | None = None) -> St
 
 def routed_feed(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/routed").select("partition", "offset", "destination", "payload")
+
+
+def start_metric_history(feed: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
+    """Add the values of new dashboard messages to the table ``<out>/metric_history``, a folder for each day and metric.
+
+    Each message is unpacked once, also over restarts.
+    """
+    values = metric_history(feed).withColumn("day", F.to_date("sent_at"))
+    writer = (values.writeStream.format("parquet").partitionBy("day", "metric")
+              .option("path", f"{out}/metric_history").option("checkpointLocation", f"{out}/checkpoints/metric_history"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return start_writer(feed.sparkSession, writer)
+
+
+def stored_metric_history(spark: SparkSession, out: str) -> DataFrame:
+    """The stored values; filters on ``day`` and ``metric`` read only their folders."""
+    return spark.read.parquet(f"{out}/metric_history")
