@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from loglens.llm.text import LOWER, UPPER, put_back, set_aside
 
-#: 64-bit blocks of the filter: 1 MB of bits and keys whatever the number of listings.
-BLOCKS = 1 << 16
+#: Listings for each 64-bit block of the filter, and the most blocks it may have: 16 MB of bits and keys. Beyond
+#: four million listings more false positives reach the join, which removes them as before.
+PER_BLOCK, MOST_BLOCKS = 4, 1 << 20
 _BITS = 5
 #: Words of a host's name that list the host.
 BANNED = r"(^|[.-])(spam|casino|porn|xxx|warez|phishing)([.-]|$)"
@@ -36,13 +37,13 @@ def _mask(key: Column) -> Column:
     return mask
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BLOCKS))
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def bloom_filter(keys: DataFrame) -> DataFrame:
-    """(block, bits) of the column ``key``: at most ``BLOCKS`` rows."""
-    return keys.groupBy(_block(F.col("key")).alias("block")).agg(F.bit_or(_mask(F.col("key"))).alias("bits"))
+def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
+    """(block, bits) of the column ``key``: at most ``blocks`` rows."""
+    return keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_mask(F.col("key"))).alias("bits"))
 
 
 def banned_hosts(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -56,14 +57,14 @@ def judge_urls(pages: DataFrame, listings: DataFrame, url: str = "url") -> DataF
 
     ``listings``: ``host``, ``path`` (empty, ending in a slash, or a whole path),
     ``verdict`` and ``is_rule``. Of the rules that fit, the longest decides;
-    without one, any other listing that fits; else the URL is allowed. Only rules
-    show in ``rule``. Columns of ``pages`` with the added names are replaced.
+    without one, any other listing that fits; else the URL is allowed, as all are
+    without listings. No pages give no rows. Only rules show in ``rule``. Columns of ``pages`` with the added names are replaced.
     """
     listed = (listings.select(F.concat("host", "path").alias("key"), F.length("host").alias("host_length"),
                               F.length("path").alias("path_length"), "verdict", "is_rule")
               .withColumn("rank", F.struct("is_rule", F.length("key"), "key")))
-    longest = listed.agg(F.max("host_length"), F.max("path_length")).first()
-    most_host, most_path = longest[0] or 0, longest[1] or 0
+    most_host, most_path, n = listed.agg(F.max("host_length"), F.max("path_length"), F.count("*")).first()
+    most_host, most_path, n_blocks = most_host or 0, most_path or 0, min(n // PER_BLOCK + 1, MOST_BLOCKS)
     pages, names = set_aside(pages, url)
     urls = with_canonical(pages, url)
     suffix = F.transform(F.sequence(F.lit(-1), -F.size(F.split("host", r"\."))),
@@ -79,8 +80,8 @@ def judge_urls(pages: DataFrame, listings: DataFrame, url: str = "url") -> DataF
               .withColumn("_prefix", F.explode(F.filter(prefix, lambda p: F.length(p) <= most_path)))
               .select("host", "path", F.concat("_suffix", "_prefix").alias("key"),
                       F.length("_suffix").alias("host_length")))
-    blocks = F.broadcast(bloom_filter(listed))
-    possible = sought.join(blocks, (_block(F.col("key")) == F.col("block"))
+    blocks = F.broadcast(bloom_filter(listed, n_blocks))
+    possible = sought.join(blocks, (_block(F.col("key"), n_blocks) == F.col("block"))
                            & (F.col("bits").bitwiseAND(_mask(F.col("key"))) == _mask(F.col("key"))), "left_semi")
     decided = (possible.join(listed, ["key", "host_length"]).groupBy("host", "path")
                .agg(F.max_by(F.struct("verdict", F.when(F.col("is_rule"), F.col("key")).alias("rule")), "rank").alias("_hit")))

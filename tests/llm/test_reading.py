@@ -54,7 +54,7 @@ def test_urls_match_a_plain_reading(spark, small):
 
 
 def test_false_positives_of_the_filter_are_removed(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "BLOCKS", 1)  # one full block passes nearly everything
+    monkeypatch.setattr(url_filter, "MOST_BLOCKS", 1)  # one full block passes nearly everything
     listed = spark.createDataFrame([(f"h{i}.test", "/", "block", False) for i in range(200)],
                                    "host string, path string, verdict string, is_rule boolean")
     pages = spark.createDataFrame([(f"http://h{i}.test/a",) for i in range(400)], "url string")
@@ -62,6 +62,26 @@ def test_false_positives_of_the_filter_are_removed(spark, monkeypatch):
         f"h{i}.test" for i in range(200)}
 
 
+def test_filter_grows_with_the_listings(spark):
+    """Few other keys pass, however many are listed; none that is listed is held back."""
+    keys = spark.range(120_000).select(F.concat(F.lit("host"), "id").alias("key"))
+    for n in (40, 60_000):
+        blocks = n // url_filter.PER_BLOCK + 1
+        bits = url_filter.bloom_filter(keys.limit(n), blocks).withColumnRenamed("bits", "set")
+        mask = url_filter._mask(F.col("key"))
+        passed = keys.withColumn("block", url_filter._block(F.col("key"), blocks)).join(bits, "block").filter(
+            F.col("set").bitwiseAND(mask) == mask)
+        assert passed.join(keys.limit(n), "key", "left_semi").count() == n
+        assert passed.count() - n < 0.03 * (120_000 - n)
+
+
+def test_urls_without_pages_or_listings(spark):
+    pages = spark.createDataFrame([("http://a.test/x",), (None,)], "url string")
+    none = spark.createDataFrame([], "host string, path string, verdict string, is_rule boolean")
+    assert [(r.rule, r.verdict) for r in url_filter.judge_urls(pages, none).collect()] == [(None, "allow")] * 2
+    assert url_filter.judge_urls(pages.limit(0), none).count() == 0
+
+
 @given(st.lists(st.tuples(st.text("ab\\\n|<"), st.text("<|>\\im_end\n start")), max_size=5))
 def test_formatted_turns_read_back_unchanged(turns):
     template = chat.Template()
