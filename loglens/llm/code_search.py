@@ -15,11 +15,10 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.text import broadcast_if_small
 from loglens.session import checkpoint_root
 
-#: Rows of the index up to which it is broadcast: about 60 bytes each.
-BROADCAST_ROWS = 500_000
+#: Rows of the index up to which it is broadcast. Spark's driver holds it about three times over, anew in each round.
+BROADCAST_ROWS = 50_000
 
 
 def sign_code(vector: str) -> Column:
@@ -54,6 +53,13 @@ def _with_slots(rows: DataFrame, code: str, segments: list[tuple[int, int]]) ->
     return rows.select("*", F.inline(F.array(*slots)))
 
 
+def _index(listed: DataFrame, segments: list[tuple[int, int]]) -> DataFrame:
+    """Every code under the value of each segment. A large index is joined by shuffle, each task holding its part."""
+    index = _with_slots(listed, "code", segments).drop("width")
+    small = index.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(index) if small else index.hint("shuffle_hash")
+
+
 def _one_bit_further(lookups: DataFrame) -> DataFrame:
     """Every slot with one more bit changed, above the ``last`` one changed, so that no value comes twice."""
     each = lookups.filter("last + 1 < width").withColumn(
@@ -68,7 +74,7 @@ def _nearest_by_code(codes: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     listed = (codes.withColumn("_n", F.row_number().over(same)).filter(F.col("_n") <= k)
               .groupBy("code").agg(F.collect_list("id").alias("ids")).checkpoint())
     segments = _segments(listed.count())
-    index = broadcast_if_small(_with_slots(listed, "code", segments).drop("width"), BROADCAST_ROWS)
+    index = _index(listed, segments)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     none = F.array().cast("array<struct<distance:int,id:bigint>>")
     left, done = asked.withColumn("best", none), []

@@ -231,3 +231,12 @@ def test_codes_of_long_vectors_use_every_element(spark):
     apart = lambda a, b: ((code[a] ^ code[b]) & (1 << 64) - 1).bit_count()
     assert apart(0, 1) < 10 and apart(0, 2) > 25 and code[4] is None
     assert code[3] & (1 << 64) - 1 == sum((x > 0) << i for i, x in enumerate(base[:64]))
+
+
+def test_only_a_small_index_of_codes_is_broadcast(spark):
+    """Spark's driver would have to hold the whole index."""
+    def join_of(n):
+        listed = spark.range(n).select(F.col("id").alias("code"), F.array("id").alias("ids"))
+        return code_search._index(listed, code_search._segments(n))._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" in join_of(1_000)
+    assert "strategy=shuffle_hash" in join_of(100_000)
