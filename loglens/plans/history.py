@@ -60,7 +60,8 @@ def load_history(lines: DataFrame, table: str) -> None:
 
 
 def _of_whole_loads(spark: SparkSession, table: str, part: str, schema: str) -> DataFrame:
-    loads = spark.read.schema(TAKEN).parquet(f"{table}/taken").select("load").distinct()
+    # Few loads hold all lines: joined by shuffle, each would go to a single task.
+    loads = F.broadcast(spark.read.schema(TAKEN).parquet(f"{table}/taken").select("load").distinct())
     return spark.read.schema(schema).parquet(f"{table}/{part}").join(loads, "load", "left_semi")
 
 

@@ -23,3 +23,19 @@ def test_loads_in_any_order_and_again_give_the_same_history(spark, small):
     assert at_once.count() == at_once.select("line").distinct().count() == lines.distinct().count()
     assert at_once.filter("source = 'topic'").count() == topic.filter("state = 'valid'").select("line").distinct().count()
     assert history.quarantine(spark, table).count() == topic.union(files).filter("state <> 'valid'").count() > 0
+
+
+def test_a_load_is_not_gathered_in_one_task(spark):
+    """All lines of a load have the same value of ``load``, so a shuffle by it would deal them to one task."""
+    table = scratch_path(spark, "test-history", fresh=True)
+    lines = [("topic/0", i, "topic", "rejected", f"line {i}") for i in range(20)]
+    history.load_history(spark.createDataFrame(lines, "origin string, position bigint, source string, state string, line string"),
+                         table)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as for a history of any real size
+    try:
+        kept = history.quarantine(spark, table)
+        assert "BroadcastHashJoin [load" in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
