@@ -209,3 +209,25 @@ def test_merge_moves_a_line_out_of_an_emptied_day(spark):
     rows = merge.merged_table(spark, target).collect()
     assert [(r.file_name, r.line_no, str(r.day), r.status) for r in rows] == [
         ("/srv/logs/a/access.log.1", 1, "2026-03-05", 200)]
+
+
+def test_merge_writes_only_days_that_lose_a_line_again(spark):
+    configure(spark)
+    target = f"{_run(spark)}/merged"
+
+    def merged(*lines):
+        """Merge made-up lines: (file, day of March 2026, size)."""
+        rows = [(path, 1, f'10.0.0.1 - - [{day:02}/Mar/2026:09:04:01 +0800] "GET / HTTP/1.1" 200 {size}')
+                for path, day, size in lines]
+        merge.merge_parsed_lines(spark, spark.createDataFrame(rows, "file_path string, line_no long, value string"), target)
+        return set(spark.read.parquet(target).inputFiles())
+
+    first = merged(("/logs/backup/a.log", 5, 1), ("/logs/b.log", 6, 2))
+    second = merged(("/logs/c.log", 5, 3), ("/logs/d.log", 6, 4))
+    assert first < second
+    assert merged(("/logs/c.log", 5, 3), ("/logs/backup/a.log", 5, 1)) == second
+    kept = {path for path in second if "day=2026-03-06" in path}
+    assert merged(("/logs/a.log", 5, 5)) & second == kept
+    rows = merge.merged_table(spark, target).collect()
+    assert sorted((r.file_name, r.day.day, r.content_size) for r in rows) == [
+        ("/logs/a.log", 5, 5), ("/logs/b.log", 6, 2), ("/logs/c.log", 5, 3), ("/logs/d.log", 6, 4)]
