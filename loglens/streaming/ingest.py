@@ -13,6 +13,8 @@ forwards nothing twice.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,14 @@ from loglens.sources.logs import number_lines
 from loglens.streaming.emit import start_writer
 
 LINE_KEY = ["file_path", "line_no"]
+#: Lines that one task sorts to find repeated ones, give or take.
+TASK_LINES = 250_000
+
+
+def _distinct_lines(batch: DataFrame) -> DataFrame:
+    """One row for each line, in more tasks the larger the batch is."""
+    tasks = max(batch.sparkSession.sparkContext.defaultParallelism, ceil(batch.count() / TASK_LINES))
+    return batch.repartition(tasks, *LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def forward_new_lines(batch: DataFrame, batch_id: int, out: str, servers: str | None = None,
@@ -35,7 +45,7 @@ def forward_new_lines(batch: DataFrame, batch_id: int, out: str, servers: str |
     """
     spark = batch.sparkSession
     sink, index = f"{out}/forwarded", f"{out}/file_index"
-    lines = (batch.dropDuplicates(LINE_KEY) if "line_no" in batch.columns else number_lines(batch)).persist()
+    lines = (_distinct_lines(batch) if "line_no" in batch.columns else number_lines(batch)).persist()
     try:
         files = lines.select("file_path").distinct()
         new = lines

@@ -231,3 +231,13 @@ def test_merge_writes_only_days_that_lose_a_line_again(spark):
     rows = merge.merged_table(spark, target).collect()
     assert sorted((r.file_name, r.day.day, r.content_size) for r in rows) == [
         ("/logs/a.log", 5, 5), ("/logs/b.log", 6, 2), ("/logs/c.log", 5, 3), ("/logs/d.log", 6, 4)]
+
+
+def test_a_large_batch_of_lines_is_forwarded_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_LINES", 100)
+    run = _run(spark)
+    lines = spark.range(2000).selectExpr("concat('logs/', id % 3) AS file_path", "id AS line_no", "'text' AS line")
+    for batch_id in (0, 1):  # the second brings the same files again
+        ingest.forward_new_lines(lines.unionByName(lines), batch_id, run)
+    files = spark.read.parquet(f"{run}/forwarded").groupBy(F.input_file_name()).count()
+    assert files.agg(F.sum("count"), F.max("count") < 200).first() == (2000, True)
