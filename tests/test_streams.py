@@ -1,6 +1,7 @@
 """Streaming jobs: replays agree with batch, restarts neither lose nor double rows."""
 
 import json
+import re
 import uuid
 
 import pytest
@@ -241,3 +242,9 @@ def test_a_large_batch_of_lines_is_forwarded_by_more_tasks(spark, monkeypatch):
         ingest.forward_new_lines(lines.unionByName(lines), batch_id, run)
     files = spark.read.parquet(f"{run}/forwarded").groupBy(F.input_file_name()).count()
     assert files.agg(F.sum("count"), F.max("count") < 200).first() == (2000, True)
+
+
+def test_fields_of_a_record_are_not_parsed_under_a_condition(spark, records):
+    from loglens.streaming.parsed import checked_records
+    plan = checked_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"CASE WHEN valid#\d+ THEN (?!line#)", plan) is None
