@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from loglens.operators.parse import behavior_fields, parsed_once, split_valid_lines
+from loglens.operators.parse import behavior_fields, split_valid_lines, with_rest
 from loglens.streaming.emit import start_writer
 
 RECORD_KEY = ("partition", "offset", "timestamp")
@@ -26,12 +26,13 @@ def checked_records(records: DataFrame) -> DataFrame:
     """Record key, ``valid``, the rejected line (NULL when valid) and the parsed
     fields (NULL when rejected).
 
-    The check runs once for a record. Fields are read from a line that is NULL when
-    rejected, not under a condition, where Spark would repeat what they share."""
-    line, valid = F.col("line"), F.col("valid")
-    checked = parsed_once(split_valid_lines(records, keep=RECORD_KEY), RECORD_KEY,
-                          [valid, F.when(~valid, line).alias("line"), F.when(valid, line).alias("valid_line")])
-    return checked.select(*RECORD_KEY, valid, line, *behavior_fields(F.col("valid_line")))
+    One search checks a record and finds its fields. They are read from a line that is NULL
+    when rejected, not under a condition, where Spark would repeat what they share."""
+    line, rest = F.col("line"), F.col("rest")
+    valid = rest.isNotNull()
+    fields = behavior_fields(F.when(valid, line), rest=rest)
+    return with_rest(split_valid_lines(records, keep=RECORD_KEY), RECORD_KEY).select(
+        *RECORD_KEY, valid.alias("valid"), F.when(~valid, line).alias("line"), *fields)
 
 
 def start_parse_stage(records: DataFrame, out: str, every: str | None = None) -> StreamingQuery:

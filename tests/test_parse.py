@@ -109,3 +109,22 @@ def test_legacy_lines_decode_or_quarantine(spark):
     assert rows[1].status == "valid" and rows[1].city == "深圳市" and rows[1].http_status == 200
     assert rows[2].status == "undecodable" and rows[2].line is None
     assert rows[3].status == "rejected" and rows[3].line == "not a log line" and rows[3].host is None
+
+
+def test_trailing_fields_are_found_by_one_search(spark):
+    """Checking a line and reading its fields takes one search for its prefix, not one each."""
+    log = parse_behavior_log(_records(spark), fields=("event_time", "mid_id", "device_status", "content_size"))
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("HTTP") == 1
+
+
+def test_behavior_line_with_broken_bytes_and_odd_blanks(spark):
+    """Made-up lines: a host that ends in half a character, a size that runs into text, blanks of all kinds."""
+    configure(spark)
+    line = b'h\xe6 - - [05/Mar/2024:09:04:01 +0800] "GET /"a HTTP/1.1" 200 12ab\t\x0bmid_1 \x0c user_1 reg " 7'
+    df = spark.createDataFrame([(0, 0, bytearray(line))], "partition int, offset long, value binary")
+    r = parse_behavior_log(df, fields=("host", "event_time", "event_instant", "status", "content_size", "mid_id",
+                                       "user_id", "user_event", "device_status", "province")).first()
+    assert (r.host, r.event_time, r.event_instant) == ("h�", T(2024, 3, 5, 9, 4, 1), T(2024, 3, 5, 1, 4, 1))
+    assert (r.status, r.content_size, r.mid_id, r.user_id, r.user_event) == (7, 12, "ab", "mid_1", "user_1")
+    assert (r.device_status, r.province) == ("reg", '"')
