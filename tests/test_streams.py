@@ -248,3 +248,9 @@ def test_fields_of_a_record_are_not_parsed_under_a_condition(spark, records):
     from loglens.streaming.parsed import checked_records
     plan = checked_records(records)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"CASE WHEN valid#\d+ THEN (?!line#)", plan) is None
+
+
+def test_writing_state_does_not_look_rows_up_to_count_them(spark):
+    from loglens.session import configure_streaming
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    assert configure_streaming(spark.newSession()).conf.get(key) == "false"
