behavior_history_load: send lines to their days before they are parsed

Symptom: behavior_history_load shuffled every line together with all its parsed fields to write the history by day, and searched each line again for every trailing field.
Evidence: over 0.05 GB it wrote and read 534 MB of shuffle and took 1,435 CPU seconds a GB; the stage that parses and sends rows to their days wrote 225 MB.
Fix: only the line, its copies and its time are sent to the days. The other fields are read there, after one search of the line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1274 -> 682 s, shuffle 5.24 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 4897 -> 2932 s, shuffle 31.57 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 9.64 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 906 -> 639 s, shuffle 5.24 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import clf
 from loglens.operators.parse import BEHAVIOR_FIELDS, behavior_fields, parsed_once, split_valid_lines
 from loglens.plans import behavior, legacy
 from loglens.session import checkpoint_root, configure, scratch_path
@@ -52,9 +53,13 @@ def load_history(lines: DataFrame, table: str) -> None:
     # Copies are counted before the parse. Of the two sources, the later name counts: the topic.
     counted = new.filter("state = 'valid'").groupBy("line").agg(
         F.max("source").alias("source"), F.count("*").alias("copies"))
-    parsed = parsed_once(counted, ("line", "source", "copies"), behavior_fields(F.col("line")))
-    (parsed.select("*", F.to_date("event_time").alias("day"), load).hint("rebalance", "day")
-     .write.mode("append").partitionBy("day", "load").parquet(f"{table}/lines"))
+    # Lines go to their days with no field but their time: the others repeat what a line says.
+    timed = parsed_once(counted, ("line", "source", "copies"), behavior_fields(F.col("line"), ("event_time",)))
+    by_day = timed.withColumn("day", F.to_date("event_time")).hint("rebalance", "day").sortWithinPartitions("day")
+    others = tuple(name for name in BEHAVIOR_FIELDS if name != "event_time")
+    parsed = by_day.withColumn("rest", clf.behavior_rest(F.col("line"))).select(
+        *by_day.columns, *behavior_fields(F.col("line"), others, F.col("rest")), load)
+    parsed.write.mode("append").partitionBy("day", "load").parquet(f"{table}/lines")
     new.filter("state <> 'valid'").write.mode("append").partitionBy("load").parquet(f"{table}/quarantine")
     new.select("origin", "position", "load").write.mode("append").partitionBy("load").parquet(f"{table}/taken")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from loglens.operators.parse import BEHAVIOR_FIELDS, behavior_fields
 from loglens.plans import behavior, history, legacy
 from loglens.session import scratch_path
 
@@ -39,3 +40,23 @@ def test_a_load_is_not_gathered_in_one_task(spark):
         assert kept.count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+#: Input of a load.
+INPUT = "origin string, position bigint, source string, state string, line string"
+
+
+def line_of(day: str, n: int, tail: str = "mid_1 user_1 order online 北京 海淀") -> str:
+    """A behaviour line made up for these tests."""
+    return f'10.0.0.{n} - - [{day}/2024:10:00:00 +0800] "GET /p{n} HTTP/1.1" 200 {n} {tail}'.rstrip()
+
+
+def test_stored_fields_are_those_of_the_line(spark):
+    table = scratch_path(spark, "test-history", fresh=True)
+    lines = [line_of("01/May", 1), line_of("31/Feb", 2), line_of("01/May", 3, ""), line_of("02/May", 4, "mid_2  user_2\tfollow"),
+             line_of("02/May", 5, "mid_3 user_3 reg warn 上海 浦东 more"), None]
+    rows = [("topic/0", i, "topic", "valid", line) for i, line in enumerate(lines)]
+    history.load_history(spark.createDataFrame(rows, INPUT), table)
+    found = history.history(spark, table).select("line", "day", *BEHAVIOR_FIELDS)
+    want = spark.createDataFrame([(line,) for line in lines], "line string").select("line", *behavior_fields(F.col("line")))
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.withColumn("day", F.to_date("event_time")).select(*found.columns).collect()))
