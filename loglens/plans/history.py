behavior_history_load: merge only days that several loads have written

Symptom: reading the behaviour history shuffled all of its rows with all their fields to add up the copies of a line.
Evidence: a load writes each line once, so a day that one load has written has nothing to add up; still, over 0.05 GB behavior_history_load shuffled 222 of its 406 MB for that.
Fix: the folders of the table tell which days several loads have written. Only those are shuffled; the others are read as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1274 -> 682 s, shuffle 5.24 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 4897 -> 2932 s, shuffle 31.57 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 9.64 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 906 -> 639 s, shuffle 5.24 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -8,10 +8,12 @@ written last and makes a load count; what a failed load left behind is never rea
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import clf
@@ -25,6 +27,8 @@ LINES = ("line string, source string, copies bigint, host string, event_time tim
          "content_size bigint, user_id string, mid_id string, user_event string, device_status string, province string, "
          "city string, day date, load string")
 REJECTED = "origin string, position bigint, source string, state string, line string, load string"
+#: Spark's name for the folder of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def topic_lines(records: DataFrame) -> DataFrame:
@@ -70,6 +74,13 @@ def _of_whole_loads(spark: SparkSession, table: str, part: str, schema: str) ->
     return spark.read.schema(schema).parquet(f"{table}/{part}").join(loads, "load", "left_semi")
 
 
+def _in_several_loads(lines: DataFrame) -> Column:
+    """Whether more than one load has written lines of a row's day, going by the folders of the table."""
+    folders = {found.groups() for file in lines.inputFiles() if (found := re.search(r"/day=([^/]+)/load=([^/]+)/[^/]+$", file))}
+    loads = Counter(day for day, _ in folders)
+    return F.coalesce(F.col("day").cast("string"), F.lit(NO_DAY)).isin([day for day, n in loads.items() if n > 1])
+
+
 def history(spark: SparkSession, table: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """A row per distinct line, of all days or of those from ``first`` to ``last``. Impossible dates have a null day."""
     lines = _of_whole_loads(spark, table, "lines", LINES)
@@ -77,9 +88,12 @@ def history(spark: SparkSession, table: str, first: date | None = None, last: da
         lines = lines.filter(F.col("day") >= F.lit(first))
     if last is not None:
         lines = lines.filter(F.col("day") <= F.lit(last))
-    merged = lines.groupBy("day", "line").agg(F.max("source").alias("source"), F.sum("copies").alias("copies"),
-                                              F.any_value(F.struct(*BEHAVIOR_FIELDS)).alias("fields"))
-    return merged.select("line", "day", "source", "copies", "fields.*")
+    # A load writes each line once: only days that several loads have written are shuffled to add up copies.
+    several = _in_several_loads(lines)
+    merged = lines.filter(several).groupBy("day", "line").agg(
+        F.max("source").alias("source"), F.sum("copies").alias("copies"), F.any_value(F.struct(*BEHAVIOR_FIELDS)).alias("fields"))
+    columns = ("line", "day", "source", "copies")
+    return lines.filter(~several).select(*columns, *BEHAVIOR_FIELDS).union(merged.select(*columns, "fields.*"))
 
 
 def quarantine(spark: SparkSession, table: str) -> DataFrame:

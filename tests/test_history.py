@@ -1,5 +1,7 @@
 """The history of behaviour lines: copies, repeated loads and the quarantine."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from loglens.operators.parse import BEHAVIOR_FIELDS, behavior_fields
@@ -51,6 +53,27 @@ def line_of(day: str, n: int, tail: str = "mid_1 user_1 order online 北京 海
     return f'10.0.0.{n} - - [{day}/2024:10:00:00 +0800] "GET /p{n} HTTP/1.1" 200 {n} {tail}'.rstrip()
 
 
+def test_only_days_of_several_loads_are_shuffled(spark):
+    table = scratch_path(spark, "test-history", fresh=True)
+
+    def load(*lines):
+        rows = [(f"topic/{i}", len(loaded) + i, "topic", "valid", line) for i, line in enumerate(lines)]
+        history.load_history(spark.createDataFrame(rows, INPUT), table)
+        loaded.extend(lines)
+        found = history.history(spark, table)
+        assert {r.line: r.copies for r in found.collect()} == {line: loaded.count(line) for line in loaded}
+        assert found.count() == len(set(loaded))
+        return found
+
+    loaded = []
+    shuffled = lambda found: "Exchange hashpartitioning(day" in found._jdf.queryExecution().executedPlan().toString()
+    first, second, never = line_of("01/May", 1), line_of("02/May", 2), line_of("31/Feb", 3)
+    assert not shuffled(load(first, first, second, never))
+    assert not shuffled(load(line_of("03/May", 4)))
+    assert shuffled(load(second, never, line_of("02/May", 5)))
+    assert {r.line for r in history.history(spark, table, last=date(2024, 5, 1)).collect()} == {first}
+
+
 def test_stored_fields_are_those_of_the_line(spark):
     table = scratch_path(spark, "test-history", fresh=True)
     lines = [line_of("01/May", 1), line_of("31/Feb", 2), line_of("01/May", 3, ""), line_of("02/May", 4, "mid_2  user_2\tfollow"),
