page_transitions: find the next request of a host in one pass over the log

Symptom: page_transitions parsed the access log twice and shuffled it twice, once to order the requests within each hour and once to find the first request of each hour, and then joined the two.
Evidence: over 0.06 GB it read 4.9 million rows for a log of 2.5 million, wrote and read 421 MB of shuffle and took 1,079 CPU seconds a GB.
Fix: the pass that orders an hour also notes its first request. Only the last request of each hour is shuffled again, to find the next hour of its host. Paths no longer go through the shuffle twice in each row.
Effect: at 1 GB of input CPU 713 -> 563 s, shuffle 4.38 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.57 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 436 -> 306 MB; at 6 GB of input CPU 3387 -> 2294 s, shuffle 26.49 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 3.45 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 738 -> 340 MB; with hot keys, at 1 GB of input CPU 815 -> 587 s, shuffle 4.38 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.57 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 436 -> 306 MB.

@@ -15,15 +15,17 @@ def with_neighbour(rows: DataFrame, key: str, time: str, order: list[str], carri
 
     It is null where there is none. Rows are ordered by ``time``, then ``order``; neither key nor time may be null.
     """
-    placed = rows.withColumn("_hour", F.date_trunc("hour", time)).withColumn("_carried", F.struct(*carried))
-    within = F.lead("_carried", step).over(Window.partitionBy(key, "_hour").orderBy(time, *order))
-    ends = F.min if step == 1 else F.max
-    edges = placed.groupBy(key, "_hour").agg(ends(F.struct(time, *(F.col(c).alias(f"_{c}") for c in order),
-                                                           "_carried"))["_carried"].alias("_edge"))
-    beyond = F.lead("_edge", step).over(Window.partitionBy(key).orderBy("_hour"))
-    hours = edges.select(key, "_hour", beyond.alias("_beyond"))
-    return (placed.withColumn("_within", within).join(hours, [key, "_hour"])
-            .withColumn("neighbour", F.coalesce("_within", "_beyond")).drop("_hour", "_carried", "_within", "_beyond"))
+    onwards = lambda column: F.col(column).asc() if step == 1 else F.col(column).desc()
+    hour = Window.partitionBy(key, "_hour").orderBy(*map(onwards, [time, *order]))
+    so_far = hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Columns are taken one by one: a struct of them would be shuffled beside them.
+    following = F.struct(*(F.lead(c).over(hour).alias(c) for c in carried))
+    first = F.struct(*(F.first(c).over(so_far).alias(c) for c in carried))
+    ordered = rows.withColumn("_hour", F.date_trunc("hour", time)).select(
+        "*", F.when(F.lead(time).over(hour).isNotNull(), following).alias("neighbour"), first.alias("_first"))
+    beyond = F.lead("_first").over(Window.partitionBy(key).orderBy(onwards("_hour")))
+    across = ordered.filter("neighbour IS NULL").withColumn("neighbour", beyond)
+    return ordered.filter("neighbour IS NOT NULL").union(across).drop("_hour", "_first")
 
 
 def page_transitions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -1,11 +1,12 @@
 """Transitions, outages, trailing users and failure shares against plain Python."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from loglens.operators import fleet
+from loglens.operators import fleet, sequences
 from loglens.plans import access_logs, behavior
 
 
@@ -29,6 +30,24 @@ def test_transitions_follow_visits(spark, small):
     assert sum(want.values()) == visits
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_neighbours_are_found_across_hours_in_one_pass(spark, step):
+    start = datetime(2024, 5, 1, 10)
+    minutes = {"a": [0, 5, 5, 59, 60, 61, 300, 2000], "b": [30], "c": [59, 119, 179], "": [10, 70]}
+    rows = [(key, start + timedelta(minutes=m), n, None if n % 3 == 0 else f"/{key}{n}")
+            for key, own in minutes.items() for n, m in enumerate(own)]
+    log = spark.createDataFrame(rows[::-1], "host string, at timestamp, n int, path string")
+    found = sequences.with_neighbour(log, "host", "at", ["n"], ["at", "path"], step)
+    want = set()
+    for key in minutes:
+        own = [r for r in rows if r[0] == key][::step]
+        want |= {(*r, after and (after[1], after[3])) for r, after in zip(own, [*own[1:], None])}
+    got = found.collect()
+    assert {(*r[:4], r.neighbour and tuple(r.neighbour)) for r in got} == want and len(got) == len(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == 1  # the rows are computed and shuffled once
+
+
 def test_outages(spark, small):
     log = behavior.behavior_log(spark, small, ("partition", "offset", "timestamp"),
                                 fields=("event_time", "event_instant", "mid_id", "device_status")).filter("event_time IS NOT NULL").cache()
